@@ -268,3 +268,100 @@ def pillar_status(scores: DataFrame) -> DataFrame:
     status = status.otherwise(F.lit(LOWEST_PILLAR_STATUS))
     return long.select("DATABASE_NAME", "SCHEMA_NAME", pillar.alias("PILLAR"), "SCORE",
                        status.alias("STATUS"))
+
+
+def _scoring_sql() -> str:
+    from .catalog import DOC_COVERAGE_SQL, TABLE_INVENTORY_SQL, half_even_sql
+    from .grants import PRIVILEGED_USERS_SQL, PUBLIC_GRANTS_SQL
+    from .pii import PII_COLUMNS_SQL
+    from .policies import POLICY_COVERAGE_SQL
+    inv = TABLE_INVENTORY_SQL.split("ORDER BY")[0]
+    in_scope = "{t}.TABLE_CATALOG = s.DB AND (s.SCH IS NULL OR {t}.TABLE_SCHEMA = s.SCH)"
+    return f"""
+WITH live AS (SELECT * FROM catalog_tables WHERE DELETED IS NULL
+              AND TABLE_SCHEMA <> 'INFORMATION_SCHEMA' AND TABLE_CATALOG IS NOT NULL),
+scopes AS (SELECT DISTINCT TABLE_CATALOG AS DB, CAST(NULL AS VARCHAR) AS SCH FROM live
+           UNION SELECT DISTINCT TABLE_CATALOG, TABLE_SCHEMA FROM live),
+pii AS ({PII_COLUMNS_SQL}), cov AS ({POLICY_COVERAGE_SQL}), doc AS ({DOC_COVERAGE_SQL}),
+inv AS ({inv}),
+pii_names AS (SELECT s.DB, s.SCH, upper(p.COLUMN_NAME) AS U FROM scopes s JOIN pii p
+              ON {in_scope.format(t="p")}),
+cov_names AS (SELECT DISTINCT s.DB, s.SCH, upper(c.COLUMN_NAME) AS U FROM scopes s JOIN cov c
+              ON {in_scope.format(t="c")} WHERE c.COLUMN_NAME IS NOT NULL),
+pii_s AS (SELECT pn.DB, pn.SCH, count(*) AS N,
+                 count(DISTINCT CASE WHEN cn.U IS NOT NULL THEN pn.U END) AS M
+          FROM pii_names pn LEFT JOIN cov_names cn
+            ON cn.DB = pn.DB AND cn.SCH IS NOT DISTINCT FROM pn.SCH AND cn.U = pn.U GROUP BY ALL),
+doc_s AS (SELECT s.DB, s.SCH, sum(d.DOCUMENTED_COLUMNS)::BIGINT AS D, sum(d.TOTAL_COLUMNS)::BIGINT AS T
+          FROM scopes s JOIN doc d ON {in_scope.format(t="d")} GROUP BY ALL),
+pol_t AS (SELECT s.DB, s.SCH, count(*) FILTER (WHERE i.TABLE_TYPE = 'BASE TABLE') AS T
+          FROM scopes s JOIN inv i ON {in_scope.format(t="i")} GROUP BY ALL),
+pol_c AS (SELECT s.DB, s.SCH, count(DISTINCT (c.TABLE_SCHEMA, c.TABLE_NAME)) AS C, count(*) AS K
+          FROM scopes s JOIN cov c ON {in_scope.format(t="c")} GROUP BY ALL),
+rb AS (SELECT (SELECT count(*) FROM ({PRIVILEGED_USERS_SQL}) WHERE ROLE_NAME = 'ACCOUNTADMIN') AS A,
+              (SELECT count(*) FROM ({PUBLIC_GRANTS_SQL})) AS P),
+parts AS (
+  SELECT s.DB, s.SCH, coalesce(pii_s.N, 0) AS N, coalesce(pii_s.M, 0) AS M, doc_s.D, doc_s.T AS DT,
+         coalesce(pol_t.T, 0) AS PT, coalesce(pol_c.C, 0) AS PC, coalesce(pol_c.K, 0) AS PK,
+         rb.A, rb.P
+  FROM scopes s CROSS JOIN rb
+  LEFT JOIN pii_s ON pii_s.DB = s.DB AND pii_s.SCH IS NOT DISTINCT FROM s.SCH
+  LEFT JOIN doc_s ON doc_s.DB = s.DB AND doc_s.SCH IS NOT DISTINCT FROM s.SCH
+  LEFT JOIN pol_t ON pol_t.DB = s.DB AND pol_t.SCH IS NOT DISTINCT FROM s.SCH
+  LEFT JOIN pol_c ON pol_c.DB = s.DB AND pol_c.SCH IS NOT DISTINCT FROM s.SCH),
+scored AS (
+  SELECT DB AS DATABASE_NAME, coalesce(SCH, 'ALL') AS SCHEMA_NAME, N, M, D, DT, PT, PC, PK, A, P,
+    CASE WHEN N = 0 THEN 25.0 ELSE {half_even_sql("M * 25", "N")} END AS PII_SCORE,
+    CASE WHEN DT IS NULL THEN 0.0 ELSE {half_even_sql("D * 25", "greatest(DT, 1)")} END AS DOC_SCORE,
+    greatest(250 - CASE WHEN A > 3 THEN least(150, (A - 3) * 30) ELSE 0 END
+                 - CASE WHEN P > 5 THEN 50 ELSE 0 END, 0) / 10.0 AS RBAC_SCORE,
+    CASE WHEN PT = 0 THEN 0.0 ELSE {half_even_sql("least(PC, PT) * 25", "PT")} END AS POLICY_SCORE
+  FROM parts)
+SELECT *, round(PII_SCORE * 10 + DOC_SCORE * 10 + RBAC_SCORE * 10 + POLICY_SCORE * 10) / 10.0 AS TOTAL
+FROM scored
+"""
+
+
+SCORED_SCOPES_SQL = _scoring_sql()
+
+GOVERNANCE_SCORE_SQL = f"""
+SELECT DATABASE_NAME, SCHEMA_NAME, PII_SCORE, DOC_SCORE, RBAC_SCORE, POLICY_SCORE, TOTAL,
+       CASE WHEN TOTAL >= 90 THEN 'A' WHEN TOTAL >= 75 THEN 'B' WHEN TOTAL >= 60 THEN 'C'
+            WHEN TOTAL >= 40 THEN 'D' ELSE 'F' END AS GRADE
+FROM ({SCORED_SCOPES_SQL})
+"""
+
+SCORE_PII_SQL = f"""
+SELECT DATABASE_NAME, SCHEMA_NAME, PII_SCORE AS SCORE,
+       CASE WHEN N = 0 THEN 'No PII columns detected' ELSE M || '/' || N || ' PII columns masked' END AS NOTE
+FROM ({SCORED_SCOPES_SQL})
+"""
+
+SCORE_DOCS_SQL = f"""
+SELECT DATABASE_NAME, SCHEMA_NAME, DOC_SCORE AS SCORE,
+       CASE WHEN DT IS NULL THEN 'No tables found' ELSE D || '/' || DT || ' columns documented' END AS NOTE
+FROM ({SCORED_SCOPES_SQL})
+"""
+
+SCORE_POLICY_SQL = f"""
+SELECT DATABASE_NAME, SCHEMA_NAME, POLICY_SCORE AS SCORE,
+       CASE WHEN PT = 0 THEN 'No tables found' ELSE PC || '/' || PT || ' tables have policies' END AS NOTE
+FROM ({SCORED_SCOPES_SQL})
+"""
+
+SCORE_RBAC_SQL = f"""
+SELECT DISTINCT RBAC_SCORE AS SCORE,
+  CASE WHEN A > 3 AND P > 5 THEN A || ' ACCOUNTADMIN users; ' || P || ' PUBLIC role grants'
+       WHEN A > 3 THEN A || ' ACCOUNTADMIN users' WHEN P > 5 THEN P || ' PUBLIC role grants'
+       ELSE 'RBAC looks healthy' END AS NOTE
+FROM ({SCORED_SCOPES_SQL})
+"""
+
+PILLAR_STATUS_SQL = f"""
+WITH g AS ({GOVERNANCE_SCORE_SQL}),
+l AS (SELECT DATABASE_NAME, SCHEMA_NAME, 'pii' AS PILLAR, PII_SCORE AS SCORE FROM g
+      UNION ALL SELECT DATABASE_NAME, SCHEMA_NAME, 'docs', DOC_SCORE FROM g
+      UNION ALL SELECT DATABASE_NAME, SCHEMA_NAME, 'rbac', RBAC_SCORE FROM g
+      UNION ALL SELECT DATABASE_NAME, SCHEMA_NAME, 'policy', POLICY_SCORE FROM g)
+SELECT *, CASE WHEN SCORE >= 20 THEN 'good' WHEN SCORE >= 12 THEN 'ok' ELSE 'bad' END AS STATUS FROM l
+"""
