@@ -17,7 +17,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 
-from .operators import access, catalog, grants, pii, policies, scoring
+from .operators import access, catalog, grants, lineage, pii, policies, remediation, scoring
+from .plans import remediate, scan
+from .session import scratch_path
 from .sources.tables import Relations
 
 EXPORT_AS_OF = datetime(2026, 12, 1)
@@ -231,3 +233,89 @@ def estate_overview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 
+
+
+# Lineage -----------------------------------------------------------------------
+
+def object_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
+    return lineage.object_lineage(_r(spark, data_dir).lineage_edges, "RAW.LANDING.EVENTS_RAW",
+                                  "TABLE", "DOWNSTREAM", 2)
+
+
+def column_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
+    return lineage.column_lineage(_r(spark, data_dir).lineage_edges, "ANALYTICS", "REPORTING",
+                                  "V_CUSTOMER_360", "EMAIL", "UPSTREAM", 3)
+
+
+def lineage_impact_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return lineage.lineage_impact_counts(_r(spark, data_dir).lineage_edges)
+
+
+def pii_lineage_propagation(spark: SparkSession, data_dir: str) -> DataFrame:
+    r = _r(spark, data_dir)
+    return lineage.pii_lineage_propagation(pii.pii_columns(r.catalog_columns), r.lineage_edges,
+                                           r.policy_refs)
+
+
+def ingestion_edges(spark: SparkSession, data_dir: str) -> DataFrame:
+    return lineage.load_edges(_r(spark, data_dir).load_history).select(
+        "STAGE_LOCATION", "DATABASE_NAME", "SCHEMA_NAME", "TABLE_NAME", "TARGET", "LOADS")
+
+
+def lineage_graph(spark: SparkSession, data_dir: str) -> DataFrame:
+    r = _r(spark, data_dir)
+    return lineage.lineage_graph(r.lineage_edges, r.load_history, "RAW.LANDING.EVENTS_RAW")
+
+
+# Remediation -----------------------------------------------------------------
+
+def masking_fixes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return remediation.masking_fixes(unmasked_pii(spark, data_dir)).select(
+        "COLUMN_ID", "DATABASE_NAME", "PRIORITY", "TYPE", "TARGET", "PII_CATEGORY", "POLICY_NAME",
+        "VALUE_TYPE")
+
+
+def documentation_fixes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return remediation.documentation_fixes(underdocumented_tables(spark, data_dir)).select(
+        "DATABASE_NAME", "TABLE_SCHEMA", "TABLE_NAME", "PRIORITY", "TYPE", "TARGET", "PII_CATEGORY",
+        "UNDOCUMENTED_COLUMNS")
+
+
+def privilege_fixes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return remediation.privilege_fixes(grants.privileged_users(_r(spark, data_dir).user_grants))
+
+
+def _plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    r = _r(spark, data_dir)
+    return remediate.plan_with_actions(r.catalog_tables, r.catalog_columns, r.policy_refs,
+                                       r.user_grants)
+
+
+def remediation_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _plan(spark, data_dir).select(*remediation.PLAN_COLUMNS)
+
+
+def remediation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return remediation.remediation_summary(_plan(spark, data_dir))
+
+
+def apply_remediations(spark: SparkSession, data_dir: str) -> DataFrame:
+    r = _r(spark, data_dir)
+    out = remediate.apply_remediations(spark, _plan(spark, data_dir), r.catalog_tables,
+                                       r.policy_refs, r.user_grants, EXPORT_AS_OF,
+                                       scratch_path(spark, "apply_remediations"))
+    return out["policy_refs"]
+
+
+def fix_and_rescan(spark: SparkSession, data_dir: str) -> DataFrame:
+    r = _r(spark, data_dir)
+    return remediate.fix_and_rescan(spark, r.catalog_tables, r.catalog_columns, r.policy_refs,
+                                    r.user_grants, r.role_grants, EXPORT_AS_OF,
+                                    scratch_path(spark, "fix_and_rescan"))
+
+
+def governance_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    r = _r(spark, data_dir)
+    return scan.run_scan(spark, r.catalog_tables, r.catalog_columns, r.policy_refs,
+                         r.user_grants, r.role_grants, datetime.utcnow().replace(microsecond=0),
+                         scratch_path(spark, "scan_history"))
