@@ -15,9 +15,12 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
-from .operators import access, catalog, grants, lineage, pii, policies, remediation, scoring
+from .operators import (access, catalog, classify, grants, lineage, masking, pii, policies, quality,
+                        remediation, scoring)
+from .sources.tables import GOVERNANCE_RELATIONS
 from .plans import remediate, scan
 from .session import scratch_path
 from .sources.tables import Relations
@@ -319,3 +322,120 @@ def governance_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return scan.run_scan(spark, r.catalog_tables, r.catalog_columns, r.policy_refs,
                          r.user_grants, r.role_grants, datetime.utcnow().replace(microsecond=0),
                          scratch_path(spark, "scan_history"))
+
+
+# Governed table: masking ------------------------------------------------------
+
+GOVERNED_TABLE = ("CRM", "CORE", "PERSON_RECORDS")
+DEFAULT_ROLE = "DATA_ANALYST"
+
+
+def mask_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    return masking.mask_by_category(_r(spark, data_dir).person_records, DEFAULT_ROLE)
+
+
+def publish_masked_copy(spark: SparkSession, data_dir: str, role: str = DEFAULT_ROLE) -> DataFrame:
+    r = _r(spark, data_dir)
+    db, schema, table = GOVERNED_TABLE
+    cats = (pii.pii_columns(r.catalog_columns, db, schema)
+            .filter(F.col("TABLE_NAME") == F.lit(table))
+            .select("COLUMN_NAME", "PII_CATEGORY").collect())
+    categories = masking.column_categories(r.person_records)
+    categories.update({row["COLUMN_NAME"]: row["PII_CATEGORY"] for row in cats})
+    masked = masking.mask_by_category(r.person_records, role, categories)
+    path = scratch_path(spark, "masked_copies", role)
+    masked.write.parquet(path)
+    return spark.read.schema(masked.schema).parquet(path)
+
+
+def mask_by_policy(spark: SparkSession, data_dir: str) -> DataFrame:
+    r = _r(spark, data_dir)
+    bindings = masking.table_policy_bindings(r.policy_refs, *GOVERNED_TABLE)
+    return masking.mask_by_policy(r.person_records, bindings, DEFAULT_ROLE)
+
+
+def mask_by_tag(spark: SparkSession, data_dir: str) -> DataFrame:
+    r = _r(spark, data_dir)
+    tagged = masking.table_tagged_columns(r.tag_refs, *GOVERNED_TABLE)
+    return masking.mask_by_tag(r.person_records, tagged, DEFAULT_ROLE)
+
+
+def masked_view(spark: SparkSession, data_dir: str, role: str = DEFAULT_ROLE) -> DataFrame:
+    r = _r(spark, data_dir)
+    bindings = masking.table_policy_bindings(r.policy_refs, *GOVERNED_TABLE)
+    view = masking.register_masked_view(
+        masking.mask_by_policy(r.person_records, bindings, role), f"person_records_{role.lower()}")
+    return masking.email_exposure_by_source(spark, view)
+
+
+# Classification ----------------------------------------------------------------
+
+def classify_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    return classify.classify_values(_r(spark, data_dir).person_records)
+
+
+def classification_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    return classify.classification_results(_r(spark, data_dir).classification_latest)
+
+
+def latest_classification(spark: SparkSession, data_dir: str) -> DataFrame:
+    return classify.latest_classification(_r(spark, data_dir).classification_latest)
+
+
+def classification_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return classify.classification_summary(latest_classification(spark, data_dir))
+
+
+def reclassify_queue(spark: SparkSession, data_dir: str) -> DataFrame:
+    r = _r(spark, data_dir)
+    return classify.reclassify_queue(r.catalog_tables, r.classification_latest)
+
+
+# Quality metrics -----------------------------------------------------------------
+
+def metric_null_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.metric_null_count(_r(spark, data_dir).person_records)
+
+
+def metric_null_percent(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.metric_null_percent(_r(spark, data_dir).person_records)
+
+
+def metric_duplicate_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.metric_duplicate_count(_r(spark, data_dir).person_records)
+
+
+def metric_unique_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.metric_unique_count(_r(spark, data_dir).person_records)
+
+
+def metric_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    r = _r(spark, data_dir)
+    return quality.metric_row_count({name: r.get(name) for name in GOVERNANCE_RELATIONS})
+
+
+def metric_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    r = _r(spark, data_dir)
+    return quality.metric_freshness({
+        "person_records": (r.person_records, "UPDATED_AT"),
+        "access_history": (r.access_history, "QUERY_START_TIME"),
+        "load_history": (r.load_history, "LAST_LOAD_TIME"),
+    }, EXPORT_AS_OF)
+
+
+def metric_references(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.metric_references(_r(spark, data_dir).metric_refs)
+
+
+def metric_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    r = _r(spark, data_dir)
+    return quality.metric_coverage(r.metric_refs, r.catalog_tables)
+
+
+def run_attached_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    r = _r(spark, data_dir)
+    results = quality.run_attached_metrics(r.metric_refs, r.person_records, *GOVERNED_TABLE,
+                                           EXPORT_AS_OF)
+    path = scratch_path(spark, "metric_results")
+    results.write.mode("append").parquet(path)
+    return spark.read.schema(results.schema).parquet(path)
