@@ -18,10 +18,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-from .operators import (access, catalog, classify, grants, lineage, masking, pii, policies, quality,
-                        remediation, scoring)
-from .sources.tables import GOVERNANCE_RELATIONS
-from .plans import remediate, scan
+from .operators import (access, catalog, classify, descriptions, findings, grants, lineage, masking,
+                        models, pii, policies, quality, remediation, scoring, stewardship, tags)
+from . import schemas
+from .sources import harvest, metadata
+from .sources.tables import GOVERNANCE_RELATIONS, relation_path
+from .plans import audit, classify_tags, remediate, scan
 from .session import scratch_path
 from .sources.tables import Relations
 
@@ -439,3 +441,179 @@ def run_attached_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     path = scratch_path(spark, "metric_results")
     results.write.mode("append").parquet(path)
     return spark.read.schema(results.schema).parquet(path)
+
+
+def pii_in_free_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pii.pii_in_free_text(_r(spark, data_dir).person_records)
+
+
+def pii_access_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    r = _r(spark, data_dir)
+    exposed = pii.unmasked_pii(pii.pii_mask_status(pii.pii_columns(r.catalog_columns), r.policy_refs,
+                                                   match="qualified"))
+    return access.pii_access_exposure(r.access_history, exposed, EXPORT_AS_OF, days=30)
+
+
+def access_audit_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audit.access_audit_report(spark, _r(spark, data_dir).access_history, EXPORT_AS_OF,
+                                     scratch_path(spark, "access_audit"), days=7)
+
+
+# Tags, contacts, scanners, descriptions ------------------------------------------------
+
+def tag_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tags.tag_inventory(_r(spark, data_dir).tag_refs)
+
+
+def tag_references(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tags.tag_references(_r(spark, data_dir).tag_refs)
+
+
+def assign_tags(spark: SparkSession, data_dir: str) -> DataFrame:
+    r = _r(spark, data_dir)
+    requests = tags.pii_tag_requests(pii.pii_columns_with_table_id(r.catalog_columns))
+    definitions = tags.tag_definitions(r.tag_refs, tags.DEFAULT_TAG_VALUES)
+    results, new_refs = tags.assign_tags(requests, r.tag_refs, definitions)
+    out = scratch_path(spark, "assign_tags")
+    definitions.write.parquet(f"{out}/tag_definitions")
+    new_refs.write.parquet(f"{out}/tag_refs")
+    return results.select("COLUMN_ID", "OBJECT_DATABASE", "OBJECT_SCHEMA", "OBJECT_NAME", "COLUMN_NAME",
+                          "TAG_NAME", "TAG_VALUE", "RESULT")
+
+
+def auto_classify(spark: SparkSession, data_dir: str) -> DataFrame:
+    r = _r(spark, data_dir)
+    rows, new_refs = classify_tags.auto_classify(r.person_records, r.catalog_tables, r.tag_refs,
+                                                 *GOVERNED_TABLE, EXPORT_AS_OF, min_age_days=0)
+    new_refs.write.parquet(scratch_path(spark, "auto_classify", "tag_refs"))
+    return rows.select("OBJECT_DATABASE", "OBJECT_SCHEMA", "OBJECT_NAME", "COLUMN_NAME", "TAG_DATABASE",
+                       "TAG_SCHEMA", "TAG_NAME", "TAG_VALUE", "DOMAIN", "APPLY_METHOD")
+
+
+def contact_references(spark: SparkSession, data_dir: str) -> DataFrame:
+    r = _r(spark, data_dir)
+    return stewardship.contact_references(r.catalog_tables, r.tag_refs)
+
+
+def contact_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    r = _r(spark, data_dir)
+    return stewardship.contact_inventory(r.catalog_tables, r.tag_refs)
+
+
+def stewardship_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    r = _r(spark, data_dir)
+    return stewardship.stewardship_summary(stewardship.contact_inventory(r.catalog_tables, r.tag_refs),
+                                           stewardship.contact_references(r.catalog_tables, r.tag_refs))
+
+
+def assign_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Owning roles become SUPPORT contacts of their live tables (purpose given loosely)."""
+    r = _r(spark, data_dir)
+    existing = stewardship.steward_references(r.catalog_tables, r.tag_refs).unionByName(
+        stewardship.approver_references(r.catalog_tables))
+    requests = (r.catalog_tables.filter(F.col("DELETED").isNull() & F.col("TABLE_OWNER").isNotNull())
+                .select(F.col("TABLE_CATALOG").alias("OBJECT_DATABASE"),
+                        F.col("TABLE_SCHEMA").alias("OBJECT_SCHEMA"),
+                        F.col("TABLE_NAME").alias("OBJECT_NAME"), F.lit("TABLE").alias("OBJECT_DOMAIN"),
+                        F.col("TABLE_CATALOG").alias("CONTACT_DATABASE"),
+                        F.lit(stewardship.CONTACT_SCHEMA).alias("CONTACT_SCHEMA"),
+                        F.col("TABLE_OWNER").alias("CONTACT_NAME"), F.lit(" support ").alias("PURPOSE")))
+    new_refs, created = stewardship.assign_contacts(existing, requests)
+    out = scratch_path(spark, "assign_contacts")
+    created.write.parquet(f"{out}/contacts_created")
+    new_refs.write.parquet(f"{out}/contact_refs")
+    return spark.read.parquet(f"{out}/contact_refs")
+
+
+def _findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    r = _r(spark, data_dir)
+    return findings.run_scanners(r.user_grants, r.role_grants, EXPORT_AS_OF)
+
+
+def recent_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return findings.recent_findings(_findings(spark, data_dir))
+
+
+def findings_by_severity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return findings.findings_by_severity(findings.recent_findings(_findings(spark, data_dir)))
+
+
+def scanner_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    return findings.scanner_inventory(_findings(spark, data_dir))
+
+
+def suggest_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return descriptions.suggest_descriptions(_r(spark, data_dir).catalog_columns)
+
+
+def apply_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
+    cols = _r(spark, data_dir).catalog_columns
+    suggested = descriptions.suggest_descriptions(cols).select(
+        "COLUMN_ID", F.col("SUGGESTED_DESCRIPTION").alias("DESCRIPTION"))
+    updated = descriptions.apply_descriptions(cols, suggested)
+    path = scratch_path(spark, "apply_descriptions", "catalog_columns")
+    updated.write.parquet(path)
+    return spark.read.schema(updated.schema).parquet(path)
+
+
+# Learned column categories ---------------------------------------------------------------
+
+def column_category_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    r = _r(spark, data_dir)
+    labelled = models.labelled_columns(r.classification_latest, r.catalog_columns)
+    model, evaluation = models.train_column_model(labelled)
+    out = scratch_path(spark, "column_category_model")
+    model.write().save(f"{out}/model")
+    evaluation.write.parquet(f"{out}/evaluation")
+    return models.predict_column_categories(model, r.catalog_columns, labelled)
+
+
+# Loading and harvesting ------------------------------------------------------------------
+
+def load_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = metadata.load_metadata(spark, relation_path(data_dir, "catalog_tables"),
+                                 relation_path(data_dir, "catalog_columns"),
+                                 scratch_path(spark, "load_metadata"))
+    return out["catalog_columns"]
+
+
+def _governance_datasets(data_dir: str, names) -> list:
+    return [(relation_path(data_dir, n), "GOVERNANCE", "RAW", n.upper()) for n in names]
+
+
+def harvest_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    rows = harvest.harvest_tables(spark, _governance_datasets(data_dir, GOVERNANCE_RELATIONS))
+    path = scratch_path(spark, "harvest_tables")
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def harvest_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    return harvest.harvest_columns(spark, _governance_datasets(
+        data_dir, ["catalog_tables", "access_history", "person_records"]))
+
+
+# Streaming monitors ----------------------------------------------------------------------
+
+def monitor_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    from .streaming import monitors
+    return monitors.monitor_metrics(spark, data_dir, scratch_path(spark, "monitor_metrics"),
+                                    schemas.PERSON_RECORDS, file_glob="person_records.parquet")
+
+
+def access_stream_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    from .streaming import monitors
+    return monitors.access_stream_hourly(spark, data_dir, scratch_path(spark, "access_stream_hourly"),
+                                         schemas.ACCESS_HISTORY, file_glob="access_history.parquet")
+
+
+def off_hours_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    from .streaming import monitors
+    return monitors.off_hours_stream(spark, data_dir, scratch_path(spark, "off_hours_stream"),
+                                     schemas.ACCESS_HISTORY, file_glob="access_history.parquet")
+
+
+def load_stream_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+    from .streaming import monitors
+    return monitors.load_stream_monitor(spark, data_dir, scratch_path(spark, "load_stream_monitor"),
+                                        schemas.LOAD_HISTORY, file_glob="load_history.parquet")

@@ -215,3 +215,35 @@ WHERE NOT EXISTS (SELECT 1 FROM tag_refs t WHERE t.OBJECT_DELETED IS NULL
                     AND t.TAG_NAME = 'SENSITIVITY' AND t.OBJECT_ID = pii.TABLE_ID
                     AND upper(t.COLUMN_NAME) = upper(pii.COLUMN_NAME))
 """
+
+
+FREE_TEXT_EMAIL = r"[^@\s]+@[^@\s]+\.[A-Za-z]{2,}"
+FREE_TEXT_PHONE = r"\+[0-9](?:[0-9 \-]*[0-9])?"
+
+
+def pii_in_free_text(records: DataFrame, text_col: str = "NOTES",
+                     key_col: str = "RECORD_ID") -> DataFrame:
+    """Records whose free text embeds email addresses or phone numbers, with counts.
+
+    Emails are non-overlapping matches of ``local@domain.tld``; phones are
+    maximal runs that start with ``+`` and a digit, hold only digits, spaces
+    and hyphens, end with a digit and contain 7-15 digits. Whole texts are
+    scanned with built-in regex functions.
+    """
+    text = F.col(text_col)
+    emails = F.size(F.regexp_extract_all(text, F.lit(FREE_TEXT_EMAIL), 0))
+    runs = F.regexp_extract_all(text, F.lit(FREE_TEXT_PHONE), 0)
+    phones = F.size(F.filter(runs, lambda r: F.length(F.regexp_replace(r, "[^0-9]", "")).between(7, 15)))
+    return (records.filter(text.isNotNull())
+            .select(key_col, emails.cast("long").alias("EMAILS"), phones.cast("long").alias("PHONES"))
+            .filter((F.col("EMAILS") + F.col("PHONES")) > 0))
+
+
+PII_IN_FREE_TEXT_SQL = f"""
+SELECT RECORD_ID, EMAILS, PHONES FROM (
+  SELECT RECORD_ID, len(regexp_extract_all(NOTES, '{FREE_TEXT_EMAIL}')) AS EMAILS,
+         len(list_filter(regexp_extract_all(NOTES, '{FREE_TEXT_PHONE}'),
+                         lambda r: length(regexp_replace(r, '[^0-9]', '', 'g')) BETWEEN 7 AND 15)) AS PHONES
+  FROM person_records WHERE NOTES IS NOT NULL)
+WHERE EMAILS + PHONES > 0
+"""
