@@ -19,9 +19,10 @@ from ..functions.scope import (SCOPE_DB, SCOPE_SCHEMA, expand_scopes, outside_in
                                schema_label)
 from ..rules import (GRADE_BANDS, LOWEST_GRADE, LOWEST_PILLAR_STATUS, MAX_HEALTHY_ADMINS,
                      MAX_HEALTHY_PUBLIC_GRANTS, PILLAR_STATUS_BANDS)
-from .catalog import doc_coverage, live, table_inventory
+from ..functions.names import pii_category
+from ..schemas import POLICY_REFS as POLICY_REFS_SCHEMA
+from .catalog import documented, live, table_inventory
 from .grants import privileged_users, public_grants
-from .pii import pii_columns, pii_mask_status
 from .policies import policy_coverage
 
 PILLAR_POINTS = 25
@@ -53,41 +54,58 @@ def _output_scope(df: DataFrame) -> DataFrame:
             .withColumn("SCHEMA_NAME", schema_label(F.col(SCOPE_SCHEMA))))
 
 
-def pii_pillar_parts(columns: DataFrame, policy_refs: DataFrame, match: str = "name") -> DataFrame:
-    """Per scope: PII column count n and masked count m (tenths-ready integers).
+def column_pillar_parts(columns: DataFrame, policy_refs: DataFrame, match: str = "name") -> DataFrame:
+    """Per scope, from one pass over the live columns: PII rows n, masked m, documented d, total t.
 
-    ``name``: m is the number of distinct upper-cased names among the scope's
-    personal-data columns that some in-scope policy attachment names.
-    ``qualified``: m counts the columns with a masking policy on exactly that
-    column.
+    Each column is flagged once: its personal-data category, whether it is
+    documented, and whether a policy covers it. With ``match="name"`` two
+    flags are joined in (the upper-cased name is covered somewhere in the
+    database / in the same schema) and the scope decides which one counts;
+    m is then the number of distinct covered names. With
+    ``match="qualified"`` a column counts as masked only under a masking
+    policy on exactly that column, and m counts rows. The policy side is
+    reduced to distinct keys first, so the joins never multiply columns.
     """
-    pii = pii_columns(columns)
+    rows = (live(columns)
+            .filter(outside_information_schema(F.col("TABLE_SCHEMA")) & F.col("TABLE_CATALOG").isNotNull())
+            .select("TABLE_CATALOG", "TABLE_SCHEMA", "TABLE_NAME", "COLUMN_NAME",
+                    pii_category(F.col("COLUMN_NAME")).isNotNull().alias("_PII"),
+                    documented().alias("_DOC"), F.upper("COLUMN_NAME").alias("_UNAME")))
     if match == "qualified":
-        status = pii_mask_status(pii, policy_refs, match="qualified")
-        exp = expand_scopes(status, "TABLE_CATALOG", "TABLE_SCHEMA")
-        return (exp.groupBy(SCOPE_DB, SCOPE_SCHEMA)
-                .agg(F.count(F.lit(1)).alias("PII_N"), F.count_if("MASKED").alias("PII_M")))
-    names = expand_scopes(pii.select("TABLE_CATALOG", "TABLE_SCHEMA",
-                                     F.upper("COLUMN_NAME").alias("_UNAME")),
-                          "TABLE_CATALOG", "TABLE_SCHEMA")
-    covered = expand_scopes(
-        policy_coverage(policy_refs).filter(F.col("COLUMN_NAME").isNotNull())
-        .select("TABLE_CATALOG", "TABLE_SCHEMA", F.upper("COLUMN_NAME").alias("_UNAME")),
-        "TABLE_CATALOG", "TABLE_SCHEMA").select(SCOPE_DB, SCOPE_SCHEMA, "_UNAME").distinct()
-    c = covered.withColumnRenamed(SCOPE_DB, "_CDB").withColumnRenamed(SCOPE_SCHEMA, "_CS") \
-        .withColumnRenamed("_UNAME", "_CU").withColumn("_HIT", F.lit(True))
-    joined = names.join(c, (names[SCOPE_DB] == c["_CDB"]) & names[SCOPE_SCHEMA].eqNullSafe(c["_CS"])
-                        & (names["_UNAME"] == c["_CU"]), "left")
-    return (joined.groupBy(SCOPE_DB, SCOPE_SCHEMA)
-            .agg(F.count(F.lit(1)).alias("PII_N"),
-                 F.countDistinct(F.when(F.col("_HIT"), F.col("_UNAME"))).alias("PII_M")))
+        keys = (policy_refs.filter((F.col("POLICY_KIND") == F.lit("MASKING_POLICY"))
+                                   & F.col("REF_COLUMN_NAME").isNotNull())
+                .select(F.col("REF_DATABASE_NAME").alias("TABLE_CATALOG"),
+                        F.col("REF_SCHEMA_NAME").alias("TABLE_SCHEMA"),
+                        F.col("REF_ENTITY_NAME").alias("TABLE_NAME"),
+                        F.upper("REF_COLUMN_NAME").alias("_UNAME"))
+                .distinct().withColumn("_HIT", F.lit(True)))
+        flagged = rows.join(keys, ["TABLE_CATALOG", "TABLE_SCHEMA", "TABLE_NAME", "_UNAME"], "left")
+        exp = expand_scopes(flagged, "TABLE_CATALOG", "TABLE_SCHEMA")
+        masked = F.count_if(F.col("_PII") & F.coalesce(F.col("_HIT"), F.lit(False)))
+    else:
+        named = (policy_coverage(policy_refs).filter(F.col("COLUMN_NAME").isNotNull())
+                 .select("TABLE_CATALOG", "TABLE_SCHEMA", F.upper("COLUMN_NAME").alias("_UNAME")))
+        in_db = named.select("TABLE_CATALOG", "_UNAME").distinct().withColumn("_HIT_DB", F.lit(True))
+        in_schema = named.distinct().withColumn("_HIT_SCHEMA", F.lit(True))
+        flagged = (rows.join(in_db, ["TABLE_CATALOG", "_UNAME"], "left")
+                   .join(in_schema, ["TABLE_CATALOG", "TABLE_SCHEMA", "_UNAME"], "left"))
+        exp = expand_scopes(flagged, "TABLE_CATALOG", "TABLE_SCHEMA")
+        hit = F.when(F.col(SCOPE_SCHEMA).isNull(), F.col("_HIT_DB")).otherwise(F.col("_HIT_SCHEMA"))
+        masked = F.countDistinct(F.when(F.col("_PII") & F.coalesce(hit, F.lit(False)), F.col("_UNAME")))
+    return (exp.groupBy(SCOPE_DB, SCOPE_SCHEMA)
+            .agg(F.count_if("_PII").alias("PII_N"), masked.alias("PII_M"),
+                 F.count_if("_DOC").alias("DOC_D"), F.count(F.lit(1)).alias("DOC_T")))
+
+
+def pii_pillar_parts(columns: DataFrame, policy_refs: DataFrame, match: str = "name") -> DataFrame:
+    """Per scope: PII column count n and masked count m."""
+    return column_pillar_parts(columns, policy_refs, match).select(SCOPE_DB, SCOPE_SCHEMA, "PII_N", "PII_M")
 
 
 def doc_pillar_parts(columns: DataFrame) -> DataFrame:
-    """Per scope: documented and total columns over doc_coverage rows."""
-    cov = expand_scopes(doc_coverage(columns), "TABLE_CATALOG", "TABLE_SCHEMA")
-    return (cov.groupBy(SCOPE_DB, SCOPE_SCHEMA)
-            .agg(F.sum("DOCUMENTED_COLUMNS").alias("DOC_D"), F.sum("TOTAL_COLUMNS").alias("DOC_T")))
+    """Per scope: documented and total live columns (the sums over doc_coverage rows)."""
+    return column_pillar_parts(columns, columns.sparkSession.createDataFrame([], POLICY_REFS_SCHEMA)) \
+        .select(SCOPE_DB, SCOPE_SCHEMA, "DOC_D", "DOC_T")
 
 
 def policy_pillar_parts(tables: DataFrame, policy_refs: DataFrame) -> DataFrame:
@@ -148,8 +166,7 @@ def score_rbac(user_grants: DataFrame | None, role_grants: DataFrame | None,
 
 def _pillar_scores(scopes: DataFrame, columns: DataFrame, tables: DataFrame,
                    policy_refs: DataFrame, match: str) -> DataFrame:
-    df = _attach(scopes, pii_pillar_parts(columns, policy_refs, match))
-    df = _attach(df, doc_pillar_parts(columns))
+    df = _attach(scopes, column_pillar_parts(columns, policy_refs, match))
     df = _attach(df, policy_pillar_parts(tables, policy_refs))
     n, m = F.coalesce(F.col("PII_N"), F.lit(0)), F.coalesce(F.col("PII_M"), F.lit(0))
     d, t = F.col("DOC_D"), F.col("DOC_T")
