@@ -90,3 +90,13 @@ SELECT COLUMN_ID, TABLE_CATALOG, TABLE_SCHEMA, TABLE_NAME, COLUMN_NAME, DATA_TYP
        COLUMN_NAME || ' (' || DATA_TYPE || ') in ' || TABLE_NAME AS SUGGESTED_DESCRIPTION
 FROM catalog_columns WHERE DELETED IS NULL AND (COMMENT IS NULL OR COMMENT = '')
 """
+
+APPLY_DESCRIPTIONS_SQL = """
+SELECT COLUMN_ID, TABLE_ID, TABLE_CATALOG, TABLE_SCHEMA, TABLE_NAME, COLUMN_NAME, ORDINAL_POSITION, DATA_TYPE,
+       IS_NULLABLE,
+       CASE WHEN DELETED IS NULL AND (COMMENT IS NULL OR COMMENT = '')
+                 AND trim(COLUMN_NAME || ' (' || DATA_TYPE || ') in ' || TABLE_NAME) <> ''
+            THEN trim(COLUMN_NAME || ' (' || DATA_TYPE || ') in ' || TABLE_NAME) ELSE COMMENT END AS COMMENT,
+       DELETED
+FROM catalog_columns
+"""

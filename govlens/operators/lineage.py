@@ -225,3 +225,49 @@ def lineage_graph(edges: DataFrame, load_history: DataFrame, focus: str,
                        node_type("SOURCE", True).alias("SOURCE_TYPE"),
                        node_type("TARGET", False).alias("TARGET_TYPE"))
 
+
+
+LINEAGE_GRAPH_SQL = f"""
+WITH lin AS ({OBJECT_LINEAGE_SQL}),
+ing AS ({INGESTION_EDGES_SQL}),
+edges AS (
+  SELECT trim(SOURCE_OBJECT_NAME) AS SOURCE, trim(TARGET_OBJECT_NAME) AS TARGET, 'lineage' AS EDGE_KIND,
+         CAST(NULL AS BIGINT) AS LOADS FROM lin
+  UNION ALL
+  SELECT trim(STAGE_LOCATION), trim(TARGET), 'ingestion', LOADS FROM ing WHERE TARGET = 'RAW.LANDING.EVENTS_RAW')
+SELECT SOURCE, TARGET, EDGE_KIND, sum(LOADS)::BIGINT AS LOADS,
+       CASE WHEN SOURCE = 'RAW.LANDING.EVENTS_RAW' THEN 'focus' WHEN EDGE_KIND = 'ingestion' THEN 'stage'
+            ELSE 'object' END AS SOURCE_TYPE,
+       CASE WHEN TARGET = 'RAW.LANDING.EVENTS_RAW' THEN 'focus' ELSE 'object' END AS TARGET_TYPE
+FROM edges WHERE SOURCE <> '' AND TARGET <> '' GROUP BY SOURCE, TARGET, EDGE_KIND
+"""
+
+
+def _propagation_sql() -> str:
+    from .pii import PII_COLUMNS_SQL
+    return f"""
+WITH RECURSIVE starts AS (
+  SELECT TABLE_CATALOG || '.' || TABLE_SCHEMA || '.' || TABLE_NAME || '.' || COLUMN_NAME AS START,
+         min(PII_CATEGORY) AS PII_CATEGORY
+  FROM ({PII_COLUMNS_SQL}) GROUP BY 1),
+e AS (SELECT DISTINCT trim(SOURCE_OBJECT_NAME) AS SRC, trim(TARGET_OBJECT_NAME) AS DST FROM lineage_edges
+      WHERE SOURCE_DOMAIN = 'COLUMN' AND TARGET_DOMAIN = 'COLUMN'),
+walk(START, NODE, D) AS (
+  SELECT START, START, 0 FROM starts
+  UNION
+  SELECT w.START, e.DST, w.D + 1 FROM walk w JOIN e ON e.SRC = w.NODE WHERE w.D < 5),
+best AS (SELECT START, NODE, min(D) AS D FROM walk GROUP BY 1, 2),
+reached AS (SELECT * FROM best WHERE D > 0 AND NODE <> START),
+parts AS (SELECT *, regexp_extract(NODE, '^([^.]*)\\.([^.]*)\\.([^.]*)\\.(.*)$', 1) AS DB,
+                 regexp_extract(NODE, '^([^.]*)\\.([^.]*)\\.([^.]*)\\.(.*)$', 2) AS SCH,
+                 regexp_extract(NODE, '^([^.]*)\\.([^.]*)\\.([^.]*)\\.(.*)$', 3) AS TBL,
+                 regexp_extract(NODE, '^([^.]*)\\.([^.]*)\\.([^.]*)\\.(.*)$', 4) AS COL FROM reached)
+SELECT parts.START AS SOURCE_COLUMN, starts.PII_CATEGORY, NODE AS DOWNSTREAM_COLUMN, CAST(D AS INTEGER) AS DISTANCE,
+       EXISTS (SELECT 1 FROM policy_refs p WHERE p.POLICY_KIND = 'MASKING_POLICY' AND p.REF_DATABASE_NAME = parts.DB
+                 AND p.REF_SCHEMA_NAME = parts.SCH AND p.REF_ENTITY_NAME = parts.TBL
+                 AND upper(p.REF_COLUMN_NAME) = upper(parts.COL)) AS DOWNSTREAM_MASKED
+FROM parts JOIN starts ON starts.START = parts.START
+"""
+
+
+PII_LINEAGE_PROPAGATION_SQL = _propagation_sql()

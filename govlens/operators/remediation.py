@@ -247,3 +247,17 @@ DOCUMENTATION_FIXES_SQL = _FIX_SQL["docs"]
 PRIVILEGE_FIXES_SQL = _FIX_SQL["priv"]
 REMEDIATION_PLAN_SQL = _FIX_SQL["plan"]
 REMEDIATION_SUMMARY_SQL = _FIX_SQL["summary"]
+
+APPLY_REMEDIATIONS_SQL = f"""
+WITH n AS (SELECT DISTINCT DATABASE_NAME AS DB, TABLE_SCHEMA AS SCH, POLICY_NAME, TABLE_NAME AS TBL, COLUMN_NAME AS COL
+           FROM ({_FIX_SQL["masking"].replace("SELECT COLUMN_ID, DATABASE_NAME, PRIORITY, TYPE, TARGET, PII_CATEGORY, POLICY_NAME, VALUE_TYPE FROM", "SELECT * FROM")}))
+SELECT * FROM policy_refs
+UNION ALL
+SELECT CAST(NULL AS BIGINT), DB, SCH, POLICY_NAME, 'MASKING_POLICY', DB, SCH, TBL, 'TABLE', COL, CAST(NULL AS VARCHAR), 'ACTIVE'
+FROM n WHERE NOT EXISTS (
+  SELECT 1 FROM policy_refs p WHERE p.POLICY_DB IS NOT DISTINCT FROM n.DB AND p.POLICY_SCHEMA IS NOT DISTINCT FROM n.SCH
+    AND p.POLICY_NAME IS NOT DISTINCT FROM n.POLICY_NAME AND p.POLICY_KIND = 'MASKING_POLICY'
+    AND p.REF_DATABASE_NAME IS NOT DISTINCT FROM n.DB AND p.REF_SCHEMA_NAME IS NOT DISTINCT FROM n.SCH
+    AND p.REF_ENTITY_NAME IS NOT DISTINCT FROM n.TBL AND p.REF_ENTITY_DOMAIN = 'TABLE'
+    AND p.REF_COLUMN_NAME IS NOT DISTINCT FROM n.COL)
+"""

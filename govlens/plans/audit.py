@@ -34,3 +34,11 @@ def access_audit_report(spark: SparkSession, access_history: DataFrame, as_of: d
     finally:
         window.unpersist()
     return spark.read.parquet(os.path.join(output_dir, "summary"))
+
+
+def _report_sql() -> str:
+    from ..operators.access import ACCESS_COUNTS_SQL
+    return ACCESS_COUNTS_SQL
+
+
+ACCESS_AUDIT_REPORT_SQL = _report_sql()

@@ -52,3 +52,22 @@ def auto_classify(data: DataFrame, tables: DataFrame, tag_refs: DataFrame, datab
     """Classify a table's columns and upsert the tags; returns (emitted rows, new tag_refs)."""
     rows = classification_tag_rows(data, tables, database, schema, table, as_of, min_age_days)
     return rows, tags.upsert_column_tags(tag_refs, rows)
+
+
+def _auto_classify_sql() -> str:
+    from ..operators.classify import CLASSIFY_VALUES_SQL
+    return f"""
+WITH c AS ({CLASSIFY_VALUES_SQL}),
+ok AS (SELECT 1 FROM catalog_tables WHERE TABLE_CATALOG = 'CRM' AND TABLE_SCHEMA = 'CORE'
+         AND TABLE_NAME = 'PERSON_RECORDS' AND DELETED IS NULL LIMIT 1)
+SELECT 'CRM' AS OBJECT_DATABASE, 'CORE' AS OBJECT_SCHEMA, 'PERSON_RECORDS' AS OBJECT_NAME, COLUMN_NAME,
+       'SYSTEM' AS TAG_DATABASE, 'CORE' AS TAG_SCHEMA, t.TAG_NAME, t.TAG_VALUE, 'COLUMN' AS DOMAIN,
+       'CLASSIFIED' AS APPLY_METHOD
+FROM c, ok, (SELECT 'SEMANTIC_CATEGORY' AS TAG_NAME UNION ALL SELECT 'PRIVACY_CATEGORY') n,
+     LATERAL (SELECT n.TAG_NAME, CASE WHEN n.TAG_NAME = 'SEMANTIC_CATEGORY' THEN c.SEMANTIC_CATEGORY
+                                      ELSE c.PRIVACY_CATEGORY END AS TAG_VALUE) t
+WHERE c.SEMANTIC_CATEGORY IS NOT NULL
+"""
+
+
+AUTO_CLASSIFY_SQL = _auto_classify_sql()

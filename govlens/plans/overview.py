@@ -36,3 +36,25 @@ def estate_overview(tables: DataFrame, columns: DataFrame, policy_refs: DataFram
                       *[F.coalesce(F.col(c), zero).alias(c)
                         for c in ("BASE_TABLES", "VIEWS", "PII_COLUMNS", "POLICY_ATTACHMENTS",
                                   "SCHEMAS")])
+
+
+def _estate_overview_sql() -> str:
+    from ..operators.catalog import TABLE_INVENTORY_SQL
+    from ..operators.pii import PII_COLUMNS_SQL
+    from ..operators.policies import POLICY_COVERAGE_SQL
+    inv = TABLE_INVENTORY_SQL.split("ORDER BY")[0]
+    return f"""
+WITH dbs AS (SELECT DISTINCT TABLE_CATALOG AS DATABASE_NAME FROM catalog_tables
+             WHERE DELETED IS NULL AND TABLE_SCHEMA <> 'INFORMATION_SCHEMA' AND TABLE_CATALOG IS NOT NULL),
+i AS (SELECT TABLE_CATALOG AS DATABASE_NAME, count(*) FILTER (WHERE TABLE_TYPE = 'BASE TABLE') AS B,
+             count(*) FILTER (WHERE TABLE_TYPE = 'VIEW') AS V, count(DISTINCT TABLE_SCHEMA) AS S
+      FROM ({inv}) GROUP BY 1),
+p AS (SELECT TABLE_CATALOG AS DATABASE_NAME, count(*) AS N FROM ({PII_COLUMNS_SQL}) GROUP BY 1),
+c AS (SELECT TABLE_CATALOG AS DATABASE_NAME, count(*) AS N FROM ({POLICY_COVERAGE_SQL}) GROUP BY 1)
+SELECT dbs.DATABASE_NAME, coalesce(i.B, 0) AS BASE_TABLES, coalesce(i.V, 0) AS VIEWS,
+       coalesce(p.N, 0) AS PII_COLUMNS, coalesce(c.N, 0) AS POLICY_ATTACHMENTS, coalesce(i.S, 0) AS SCHEMAS
+FROM dbs LEFT JOIN i USING (DATABASE_NAME) LEFT JOIN p USING (DATABASE_NAME) LEFT JOIN c USING (DATABASE_NAME)
+"""
+
+
+ESTATE_OVERVIEW_SQL = _estate_overview_sql()

@@ -93,3 +93,15 @@ def load_metadata(spark: SparkSession, tables_path: str, columns_path: str,
         df.write.parquet(path)
         out[name] = spark.read.schema(df.schema).parquet(path)
     return out
+
+
+LOAD_METADATA_SQL = """
+WITH t AS (SELECT TABLE_ID FROM catalog_tables WHERE TABLE_ID IS NOT NULL AND TABLE_CATALOG IS NOT NULL
+             AND TABLE_SCHEMA IS NOT NULL AND TABLE_NAME IS NOT NULL AND TABLE_TYPE IS NOT NULL)
+SELECT COLUMN_ID, TABLE_ID, TABLE_CATALOG, TABLE_SCHEMA, TABLE_NAME, COLUMN_NAME, ORDINAL_POSITION, DATA_TYPE,
+       IS_NULLABLE, COMMENT, DELETED
+FROM catalog_columns c
+WHERE COLUMN_ID IS NOT NULL AND TABLE_ID IS NOT NULL AND TABLE_CATALOG IS NOT NULL AND TABLE_SCHEMA IS NOT NULL
+  AND TABLE_NAME IS NOT NULL AND COLUMN_NAME IS NOT NULL AND ORDINAL_POSITION IS NOT NULL
+  AND ORDINAL_POSITION >= 1 AND TABLE_ID IN (SELECT TABLE_ID FROM t)
+"""

@@ -19,7 +19,9 @@ SQL_MODULES = ["catalog", "pii", "policies", "grants", "access", "scoring", "lin
 def _statements() -> dict[str, str]:
     out = {}
     mods = [importlib.import_module(f"govlens.operators.{m}") for m in SQL_MODULES]
-    mods.append(importlib.import_module("govlens.streaming.monitors"))
+    for extra in ("govlens.streaming.monitors", "govlens.plans.overview", "govlens.plans.audit",
+                  "govlens.sources.metadata", "govlens.plans.classify_tags"):
+        mods.append(importlib.import_module(extra))
     for mod in mods:
         for key, value in vars(mod).items():
             name = key[:-4].lower()
@@ -55,7 +57,7 @@ def duck(data_root):
 
 
 def test_statements_cover_most_queries():
-    assert len(STATEMENTS) >= 70
+    assert len(STATEMENTS) >= 80
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
