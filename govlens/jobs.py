@@ -617,3 +617,10 @@ def load_stream_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     from .streaming import monitors
     return monitors.load_stream_monitor(spark, data_dir, scratch_path(spark, "load_stream_monitor"),
                                         schemas.LOAD_HISTORY, file_glob="load_history.parquet")
+
+
+def pii_exposure_by_role(spark: SparkSession, data_dir: str) -> DataFrame:
+    r = _r(spark, data_dir)
+    exposed = pii.unmasked_pii(pii.pii_mask_status(pii.pii_columns(r.catalog_columns), r.policy_refs,
+                                                   match="qualified"))
+    return grants.pii_exposure_by_role(r.user_grants, r.role_grants, exposed)

@@ -176,3 +176,62 @@ def dormant_privileged_users(privileged: DataFrame, access_history: DataFrame,
     return (privileged.join(last, "USER_NAME", "left")
             .filter(F.col("_ACTIVE").isNull())
             .select("USER_NAME", "ROLE_NAME", "LAST_QUERY"))
+
+
+READ_PRIVILEGES = ["SELECT", "OWNERSHIP"]
+
+
+def pii_exposure_by_role(user_grants: DataFrame, role_grants: DataFrame, exposed: DataFrame,
+                         roles: Sequence[str] = PRIVILEGED_ROLES) -> DataFrame:
+    """Roles that can read tables holding unmasked personal columns, and who holds them.
+
+    ``exposed`` lists unmasked personal-data columns (TABLE_CATALOG,
+    TABLE_SCHEMA, TABLE_NAME, PII_CATEGORY). One row per (role, table) with a
+    live SELECT or OWNERSHIP grant: the unmasked columns and categories there,
+    and HOLDERS, the users who hold the role directly or through the
+    hierarchy. Exposure is reported per role, not per user, so the result
+    never multiplies users by tables; join to effective_role_grants for
+    names. Each side is aggregated to its key before the joins.
+    """
+    per_table = (exposed.groupBy("TABLE_CATALOG", "TABLE_SCHEMA", "TABLE_NAME")
+                 .agg(F.count(F.lit(1)).alias("UNMASKED_PII_COLUMNS"),
+                      F.array_sort(F.collect_set("PII_CATEGORY")).alias("PII_CATEGORIES")))
+    reads = (role_grants.filter(F.col("DELETED_ON").isNull() & F.col("GRANTED_ON").isin("TABLE", "VIEW")
+                                & F.col("PRIVILEGE").isin(READ_PRIVILEGES))
+             .select(F.col("GRANTEE_NAME").alias("ROLE_NAME"), "TABLE_CATALOG", "TABLE_SCHEMA",
+                     F.col("NAME").alias("TABLE_NAME"), "PRIVILEGE")
+             .groupBy("ROLE_NAME", "TABLE_CATALOG", "TABLE_SCHEMA", "TABLE_NAME")
+             .agg(F.array_sort(F.collect_set("PRIVILEGE")).alias("PRIVILEGES")))
+    holders = (effective_role_grants(user_grants, role_grants, roles)
+               .groupBy("ROLE_NAME").agg(F.count(F.lit(1)).alias("HOLDERS")))
+    return (reads.join(per_table, ["TABLE_CATALOG", "TABLE_SCHEMA", "TABLE_NAME"])
+            .join(holders, "ROLE_NAME", "left")
+            .select("ROLE_NAME", "TABLE_CATALOG", "TABLE_SCHEMA", "TABLE_NAME",
+                    F.array_join("PRIVILEGES", ",").alias("PRIVILEGES"), "UNMASKED_PII_COLUMNS",
+                    F.array_join("PII_CATEGORIES", ", ").alias("PII_CATEGORIES"),
+                    F.coalesce(F.col("HOLDERS"), F.lit(0)).cast("long").alias("HOLDERS")))
+
+
+def _exposure_by_role_sql() -> str:
+    from .pii import PII_COLUMNS_SQL
+    return f"""
+WITH pii AS ({PII_COLUMNS_SQL}),
+exposed AS (SELECT * FROM pii WHERE NOT EXISTS (
+    SELECT 1 FROM policy_refs p WHERE p.POLICY_KIND = 'MASKING_POLICY' AND p.REF_DATABASE_NAME = pii.TABLE_CATALOG
+      AND p.REF_SCHEMA_NAME = pii.TABLE_SCHEMA AND p.REF_ENTITY_NAME = pii.TABLE_NAME
+      AND upper(p.REF_COLUMN_NAME) = upper(pii.COLUMN_NAME))),
+per_table AS (SELECT TABLE_CATALOG, TABLE_SCHEMA, TABLE_NAME, count(*) AS UNMASKED_PII_COLUMNS,
+                     array_to_string(list_sort(list_distinct(list(PII_CATEGORY))), ', ') AS PII_CATEGORIES
+              FROM exposed GROUP BY ALL),
+reads AS (SELECT GRANTEE_NAME AS ROLE_NAME, TABLE_CATALOG, TABLE_SCHEMA, NAME AS TABLE_NAME,
+                 array_to_string(list_sort(list_distinct(list(PRIVILEGE))), ',') AS PRIVILEGES
+          FROM role_grants WHERE DELETED_ON IS NULL AND GRANTED_ON IN ('TABLE', 'VIEW')
+            AND PRIVILEGE IN ('SELECT', 'OWNERSHIP') GROUP BY ALL),
+holders AS (SELECT ROLE_NAME, count(*) AS HOLDERS FROM ({EFFECTIVE_ROLE_GRANTS_SQL}) GROUP BY ROLE_NAME)
+SELECT r.ROLE_NAME, r.TABLE_CATALOG, r.TABLE_SCHEMA, r.TABLE_NAME, r.PRIVILEGES, t.UNMASKED_PII_COLUMNS,
+       t.PII_CATEGORIES, coalesce(h.HOLDERS, 0) AS HOLDERS
+FROM reads r JOIN per_table t USING (TABLE_CATALOG, TABLE_SCHEMA, TABLE_NAME) LEFT JOIN holders h USING (ROLE_NAME)
+"""
+
+
+PII_EXPOSURE_BY_ROLE_SQL = _exposure_by_role_sql()

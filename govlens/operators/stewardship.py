@@ -129,3 +129,39 @@ def assign_contacts(existing_refs: DataFrame, requests: DataFrame) -> tuple[Data
     created = contacts_from_references(chosen).join(
         known, ["CONTACT_DATABASE", "CONTACT_SCHEMA", "CONTACT_NAME"], "left_anti")
     return new_refs, created
+
+
+_REFS_SQL = """
+WITH live AS (SELECT DISTINCT TABLE_CATALOG, TABLE_SCHEMA, TABLE_NAME, TABLE_OWNER FROM catalog_tables
+              WHERE DELETED IS NULL),
+steward AS (
+  SELECT DISTINCT t.OBJECT_DATABASE, t.OBJECT_SCHEMA, t.OBJECT_NAME, t.DOMAIN AS OBJECT_DOMAIN,
+         t.TAG_DATABASE AS CONTACT_DATABASE, t.TAG_SCHEMA AS CONTACT_SCHEMA,
+         regexp_replace(upper(trim(t.TAG_VALUE)), '\\s+', '_', 'g') AS CONTACT_NAME, 'STEWARD' AS CONTACT_PURPOSE
+  FROM tag_refs t
+  WHERE t.TAG_NAME = 'DATA_OWNER' AND t.OBJECT_DELETED IS NULL AND t.TAG_VALUE IS NOT NULL AND trim(t.TAG_VALUE) <> ''
+    AND EXISTS (SELECT 1 FROM live l WHERE l.TABLE_CATALOG = t.OBJECT_DATABASE AND l.TABLE_SCHEMA = t.OBJECT_SCHEMA
+                  AND l.TABLE_NAME = t.OBJECT_NAME)),
+approver AS (
+  SELECT DISTINCT TABLE_CATALOG, TABLE_SCHEMA, TABLE_NAME, 'TABLE', TABLE_CATALOG, 'CONTACTS',
+         regexp_replace(upper(trim(TABLE_OWNER)), '\\s+', '_', 'g'), 'ACCESS_APPROVAL'
+  FROM live WHERE TABLE_OWNER IS NOT NULL)
+SELECT * FROM steward UNION ALL SELECT * FROM approver
+"""
+
+CONTACT_REFERENCES_SQL = f"""
+SELECT * FROM ({_REFS_SQL}) ORDER BY OBJECT_DATABASE, OBJECT_SCHEMA, OBJECT_NAME, OBJECT_DOMAIN, CONTACT_DATABASE,
+         CONTACT_SCHEMA, CONTACT_NAME, CONTACT_PURPOSE LIMIT 500
+"""
+
+CONTACT_INVENTORY_SQL = f"""
+SELECT DISTINCT CONTACT_DATABASE, CONTACT_SCHEMA, CONTACT_NAME,
+       lower(regexp_replace(CONTACT_NAME, '[^A-Za-z0-9]+', '-', 'g')) || '@lists.invalid' AS EMAIL_DISTRIBUTION_LIST
+FROM ({_REFS_SQL}) ORDER BY CONTACT_DATABASE, CONTACT_SCHEMA, CONTACT_NAME LIMIT 200
+"""
+
+STEWARDSHIP_SUMMARY_SQL = f"""
+SELECT (SELECT count(*) FROM ({CONTACT_INVENTORY_SQL})) AS CONTACTS,
+       (SELECT count(*) FROM ({CONTACT_REFERENCES_SQL})) AS ASSIGNMENTS,
+       (SELECT count(*) FROM ({CONTACT_REFERENCES_SQL}) WHERE CONTACT_PURPOSE = 'STEWARD') AS STEWARD_ASSIGNMENTS
+"""

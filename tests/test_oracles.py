@@ -13,7 +13,7 @@ from govlens import jobs
 from govlens.sources.tables import GOVERNANCE_RELATIONS, relation_path
 
 SQL_MODULES = ["catalog", "pii", "policies", "grants", "access", "scoring", "lineage", "remediation",
-               "quality", "classify", "masking", "tags", "descriptions"]
+               "quality", "classify", "masking", "tags", "descriptions", "stewardship"]
 
 
 def _statements() -> dict[str, str]:
