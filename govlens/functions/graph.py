@@ -45,6 +45,8 @@ def reachable_pairs(starts: DataFrame, edges: DataFrame, max_hops: int | None =
         step = cut_lineage(step)
         if step.isEmpty():
             break
-        visited = cut_lineage(visited.unionByName(step))
+        # Every part of the visited set is already checkpointed, so the union adds
+        # no recomputation; only each new hop is written.
+        visited = visited.unionByName(step)
         frontier = step
     return visited

@@ -63,7 +63,8 @@ def object_lineage(edges: DataFrame, object_name: str, object_domain: str = "TAB
         frontier = hop_edges.select(F.col(far).alias("_N")).distinct()
         if expanded is not None:
             frontier = frontier.join(expanded, "_N", "left_anti")
-        expanded = frontier if expanded is None else cut_lineage(expanded.unionByName(frontier))
+        frontier = cut_lineage(frontier)
+        expanded = frontier if expanded is None else expanded.unionByName(frontier)
         step = (e.join(frontier, e[near_name] == frontier["_N"], "left_semi")
                 .withColumn("DISTANCE", F.lit(hop)))
         hop_edges = cut_lineage(step)
