@@ -45,8 +45,8 @@ def _sampled(entities: DataFrame, scanner_id: str) -> DataFrame:
     distinct = entities.select("ENTITY").distinct()
     count = distinct.agg(F.count(F.lit(1)).alias("TOTAL_AT_RISK_COUNT"))
     first = distinct.orderBy("ENTITY").limit(SAMPLE_SIZE)
-    sample = first.agg(F.array_join(F.array_sort(F.collect_list("ENTITY")), ", ")
-                       .alias("AT_RISK_ENTITIES"))
+    names = F.array_sort(F.collect_list("ENTITY"))
+    sample = first.agg(F.when(F.size(names) > 0, F.array_join(names, ", ")).alias("AT_RISK_ENTITIES"))
     return count.crossJoin(sample).withColumn("SCANNER_ID", F.lit(scanner_id))
 
 
@@ -119,3 +119,43 @@ def scanner_inventory(findings: DataFrame) -> DataFrame:
     last = findings.groupBy(F.col("SCANNER_NAME").alias("NAME")).agg(
         F.max("CREATED_ON").alias("LAST_SCAN_TIMESTAMP"))
     return df.join(last, "NAME", "left").orderBy("NAME")
+
+
+def _findings_sql() -> str:
+    meta = " UNION ALL ".join(
+        "SELECT " + ", ".join("'" + v.replace("'", "''") + "'" for v in row) for row in SCANNERS)
+    priv = ", ".join(f"'{r}'" for r in PRIVILEGED_ROLES)
+    entities = f"""
+SELECT 'GRANTS-001' AS SID, GRANTEE_NAME AS ENTITY FROM user_grants WHERE DELETED_ON IS NULL AND ROLE = 'ACCOUNTADMIN'
+  AND (SELECT count(DISTINCT GRANTEE_NAME) FROM user_grants WHERE DELETED_ON IS NULL AND ROLE = 'ACCOUNTADMIN') > {MAX_HEALTHY_ADMINS}
+UNION ALL SELECT 'GRANTS-002', concat_ws(' on ', PRIVILEGE, concat_ws('.', TABLE_CATALOG, TABLE_SCHEMA, NAME))
+  FROM role_grants WHERE DELETED_ON IS NULL AND GRANTEE_NAME = 'PUBLIC'
+UNION ALL SELECT 'GRANTS-003', GRANTEE_NAME FROM role_grants
+  WHERE DELETED_ON IS NULL AND GRANT_OPTION AND GRANTEE_NAME NOT IN ({priv})
+UNION ALL SELECT 'GRANTS-004', concat_ws('.', TABLE_CATALOG, TABLE_SCHEMA, NAME) FROM role_grants
+  WHERE DELETED_ON IS NULL AND PRIVILEGE = 'OWNERSHIP' AND GRANTEE_NAME IN ({priv}) AND GRANTED_ON IN ('TABLE', 'VIEW')
+UNION ALL SELECT 'GRANTS-005', GRANTEE_NAME || ' → ' || ROLE FROM user_grants WHERE ROLE IN ({priv})
+  GROUP BY GRANTEE_NAME, ROLE HAVING count(DELETED_ON) > 0 AND count(*) - count(DELETED_ON) > 0"""
+    return f"""
+WITH meta(SID, SCANNER_NAME, SCANNER_SHORT_DESCRIPTION, SEVERITY, SCANNER_TYPE, SUGGESTED_ACTION) AS ({meta}),
+e AS (SELECT DISTINCT SID, ENTITY FROM ({entities})),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY SID ORDER BY ENTITY) AS RN FROM e),
+agg AS (SELECT SID, count(*) AS N, string_agg(ENTITY, ', ' ORDER BY ENTITY) FILTER (WHERE RN <= {SAMPLE_SIZE}) AS S
+        FROM ranked GROUP BY SID)
+SELECT SCANNER_NAME, SCANNER_SHORT_DESCRIPTION, SEVERITY, SCANNER_TYPE, coalesce(N, 0) AS TOTAL_AT_RISK_COUNT,
+       S AS AT_RISK_ENTITIES, SUGGESTED_ACTION,
+       CASE WHEN coalesce(N, 0) > 0 THEN N || ' entities at risk' ELSE 'No entities at risk' END AS IMPACT,
+       CASE WHEN coalesce(N, 0) > 0 THEN 'OPEN' ELSE 'RESOLVED' END AS STATE,
+       TIMESTAMP '2026-12-01 00:00:00' AS CREATED_ON
+FROM meta LEFT JOIN agg USING (SID)
+"""
+
+
+RECENT_FINDINGS_SQL = _findings_sql()
+FINDINGS_BY_SEVERITY_SQL = f"""
+SELECT coalesce(SEVERITY, 'UNKNOWN') AS SEVERITY, count(*) AS COUNT FROM ({RECENT_FINDINGS_SQL}) GROUP BY 1
+"""
+SCANNER_INVENTORY_SQL = " UNION ALL ".join(
+    f"SELECT '{name}' AS NAME, '{sid}' AS ID, '{stype}' AS TYPE, '{SCANNER_SCHEDULE}' AS SCHEDULE, "
+    "'ENABLED' AS STATE, TIMESTAMP '2026-12-01 00:00:00' AS LAST_SCAN_TIMESTAMP"
+    for sid, name, _, _, stype, _ in SCANNERS)

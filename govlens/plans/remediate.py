@@ -81,3 +81,30 @@ def fix_and_rescan(spark: SparkSession, tables: DataFrame, columns: DataFrame,
 def _write(df: DataFrame, path: str) -> str:
     df.write.parquet(path)
     return path
+
+
+def _fix_and_rescan_sql() -> str:
+    from ..operators.remediation import APPLY_REMEDIATIONS_SQL, REMEDIATION_PLAN_SQL
+    from ..operators.scoring import GOVERNANCE_SCORE_SQL
+    before = f"SELECT * FROM ({GOVERNANCE_SCORE_SQL}) WHERE SCHEMA_NAME = 'ALL'"
+    after = f"""
+SELECT * FROM (
+WITH policy_refs AS ({APPLY_REMEDIATIONS_SQL.replace("FROM policy_refs", "FROM main.policy_refs")}),
+admins AS (SELECT DISTINCT GRANTEE_NAME FROM main.user_grants WHERE DELETED_ON IS NULL AND ROLE = 'ACCOUNTADMIN'),
+user_grants AS (
+  SELECT CREATED_ON,
+         CASE WHEN ROLE = 'ACCOUNTADMIN' AND DELETED_ON IS NULL AND (SELECT count(*) FROM admins) > 3
+              THEN TIMESTAMP '2026-12-01 00:00:00' ELSE DELETED_ON END AS DELETED_ON,
+         ROLE, GRANTED_TO, GRANTEE_NAME, GRANTED_BY FROM main.user_grants)
+SELECT * FROM ({GOVERNANCE_SCORE_SQL})) WHERE SCHEMA_NAME = 'ALL'"""
+    return f"""
+WITH b AS ({before}), a AS ({after}),
+items AS (SELECT DATABASE_NAME, count(*) AS N FROM ({REMEDIATION_PLAN_SQL})
+          WHERE SOURCE IN ('masking', 'documentation') GROUP BY DATABASE_NAME)
+SELECT b.DATABASE_NAME, b.SCHEMA_NAME, b.TOTAL AS SCORE_BEFORE, b.GRADE AS GRADE_BEFORE, a.TOTAL AS SCORE_AFTER,
+       a.GRADE AS GRADE_AFTER, coalesce(items.N, 0) AS ITEMS_APPLIED
+FROM b LEFT JOIN a USING (DATABASE_NAME) LEFT JOIN items USING (DATABASE_NAME)
+"""
+
+
+FIX_AND_RESCAN_SQL = _fix_and_rescan_sql()

@@ -13,14 +13,14 @@ from govlens import jobs
 from govlens.sources.tables import GOVERNANCE_RELATIONS, relation_path
 
 SQL_MODULES = ["catalog", "pii", "policies", "grants", "access", "scoring", "lineage", "remediation",
-               "quality", "classify", "masking", "tags", "descriptions", "stewardship"]
+               "quality", "classify", "masking", "tags", "descriptions", "stewardship", "findings"]
 
 
 def _statements() -> dict[str, str]:
     out = {}
     mods = [importlib.import_module(f"govlens.operators.{m}") for m in SQL_MODULES]
     for extra in ("govlens.streaming.monitors", "govlens.plans.overview", "govlens.plans.audit",
-                  "govlens.sources.metadata", "govlens.plans.classify_tags"):
+                  "govlens.sources.metadata", "govlens.plans.classify_tags", "govlens.plans.remediate"):
         mods.append(importlib.import_module(extra))
     for mod in mods:
         for key, value in vars(mod).items():
