@@ -123,7 +123,7 @@ def assign_contacts(existing_refs: DataFrame, requests: DataFrame) -> tuple[Data
                           F.col("_C.CONTACT_NAME").alias("CONTACT_NAME"), "CONTACT_PURPOSE")
     keys = ["OBJECT_DATABASE", "OBJECT_SCHEMA", "OBJECT_NAME", "OBJECT_DOMAIN", "CONTACT_PURPOSE"]
     kept = existing_refs.select(*REF_COLUMNS).join(chosen.select(*keys), keys, "left_anti")
-    new_refs = kept.unionByName(chosen)
+    new_refs = kept.unionByName(chosen).select(*REF_COLUMNS)
     known = contacts_from_references(existing_refs).select("CONTACT_DATABASE", "CONTACT_SCHEMA",
                                                            "CONTACT_NAME")
     created = contacts_from_references(chosen).join(
@@ -165,3 +165,23 @@ SELECT (SELECT count(*) FROM ({CONTACT_INVENTORY_SQL})) AS CONTACTS,
        (SELECT count(*) FROM ({CONTACT_REFERENCES_SQL})) AS ASSIGNMENTS,
        (SELECT count(*) FROM ({CONTACT_REFERENCES_SQL}) WHERE CONTACT_PURPOSE = 'STEWARD') AS STEWARD_ASSIGNMENTS
 """
+
+ASSIGN_CONTACTS_SQL = f"""
+WITH existing AS ({_REFS_SQL}),
+req AS (SELECT TABLE_CATALOG AS OBJECT_DATABASE, TABLE_SCHEMA AS OBJECT_SCHEMA, TABLE_NAME AS OBJECT_NAME,
+               'TABLE' AS OBJECT_DOMAIN, TABLE_CATALOG AS CONTACT_DATABASE, 'CONTACTS' AS CONTACT_SCHEMA,
+               regexp_replace(upper(trim(TABLE_OWNER)), '\\\\s+', '_', 'g') AS CONTACT_NAME,
+               CASE WHEN upper(trim(' support ')) IN ('ACCESS_APPROVAL', 'SECURITY_COMPLIANCE', 'SUPPORT')
+                    THEN upper(trim(' support ')) ELSE 'STEWARD' END AS CONTACT_PURPOSE
+        FROM catalog_tables WHERE DELETED IS NULL AND TABLE_OWNER IS NOT NULL),
+chosen AS (SELECT OBJECT_DATABASE, OBJECT_SCHEMA, OBJECT_NAME, OBJECT_DOMAIN, CONTACT_PURPOSE,
+                  max((CONTACT_NAME, CONTACT_DATABASE, CONTACT_SCHEMA)) AS C
+           FROM req GROUP BY ALL)
+SELECT OBJECT_DATABASE, OBJECT_SCHEMA, OBJECT_NAME, OBJECT_DOMAIN, CONTACT_DATABASE, CONTACT_SCHEMA, CONTACT_NAME,
+       CONTACT_PURPOSE FROM existing e
+WHERE NOT EXISTS (SELECT 1 FROM chosen c WHERE c.OBJECT_DATABASE = e.OBJECT_DATABASE AND c.OBJECT_SCHEMA = e.OBJECT_SCHEMA
+                    AND c.OBJECT_NAME = e.OBJECT_NAME AND c.OBJECT_DOMAIN = e.OBJECT_DOMAIN
+                    AND c.CONTACT_PURPOSE = e.CONTACT_PURPOSE)
+UNION ALL
+SELECT OBJECT_DATABASE, OBJECT_SCHEMA, OBJECT_NAME, OBJECT_DOMAIN, C[2], C[3], C[1], CONTACT_PURPOSE FROM chosen
+"""
