@@ -1,7 +1,7 @@
 """Exact decimal rounding of ratios, half to even.
 
 Scores and percentages are ratios of counts rounded to one decimal with ties
-going to the even digit, judged on the exact ratio rather than on its
+going to the even digit, decided on the exact ratio rather than on its
 floating-point image (1 of 16 = 6.25 rounds to 6.2). Doing it with integer
 quotient and remainder keeps the rule exact and inside generated code.
 """

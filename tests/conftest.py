@@ -30,11 +30,6 @@ def small_dir(data_root) -> str:
     return os.path.join(data_root, "sf0.001")
 
 
-@pytest.fixture(scope="session")
-def oracle_dir(data_root) -> str:
-    return os.path.join(data_root, "sf0.01")
-
-
 @pytest.fixture()
 def workdir():
     return tempfile.mkdtemp(prefix="govlens-test-")

@@ -35,7 +35,7 @@ def _edges_df(spark, rows):
 
 
 def _walk(rows, start, domain, direction, distance):
-    """Reference walk: hop k expands nodes first reached at hop k-1 (start checked by domain)."""
+    """Plain walk: hop k expands nodes first reached at hop k-1 (start checked by domain)."""
     edges = {(s.strip(), sd, t.strip(), td) for s, sd, t, td in rows}
     near = (lambda e: e[2]) if direction == "UPSTREAM" else (lambda e: e[0])
     far = (lambda e: e[0]) if direction == "UPSTREAM" else (lambda e: e[2])
@@ -54,7 +54,7 @@ def _walk(rows, start, domain, direction, distance):
     return best
 
 
-def test_object_lineage_matches_reference_walk(spark):
+def test_object_lineage_matches_plain_walk(spark):
     for seed in range(3):
         rows = _random_edges(seed)
         df = _edges_df(spark, rows)
