@@ -16,7 +16,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from ..functions.graph import cut_lineage
+
 Dataset = tuple[str, str, str, str]
+# Datasets per planned batch: each batch is one job whose result is checkpointed, so
+# the plan stays bounded however many datasets are harvested.
+BATCH = 200
 
 
 def _datasets_frame(spark: SparkSession, datasets: Sequence[Dataset]) -> DataFrame:
@@ -27,27 +32,45 @@ def _datasets_frame(spark: SparkSession, datasets: Sequence[Dataset]) -> DataFra
 
 def _files(spark: SparkSession, datasets: Sequence[Dataset]) -> DataFrame:
     """One row per data file of each dataset: DS, FILE, LENGTH, MODIFIED (contents not read)."""
-    parts = None
-    for i, (path, _, _, _) in enumerate(datasets):
-        listing = (spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet")
-                   .option("recursiveFileLookup", "true").load(path)
-                   .select(F.lit(i).cast("long").alias("DS"), F.col("path").alias("FILE"),
-                           F.col("length").alias("LENGTH"), F.col("modificationTime").alias("MODIFIED")))
-        parts = listing if parts is None else parts.unionByName(listing)
-    return parts
+    batches = []
+    for start in range(0, len(datasets), BATCH):
+        parts = None
+        for i in range(start, min(start + BATCH, len(datasets))):
+            listing = (spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet")
+                       .option("recursiveFileLookup", "true").load(datasets[i][0])
+                       .select(F.lit(i).cast("long").alias("DS"), F.col("path").alias("FILE"),
+                               F.col("length").alias("LENGTH"),
+                               F.col("modificationTime").alias("MODIFIED")))
+            parts = listing if parts is None else parts.unionByName(listing)
+        batches.append(cut_lineage(parts) if len(datasets) > BATCH else parts)
+    out = batches[0]
+    for b in batches[1:]:
+        out = out.unionByName(b)
+    return out
+
+
+def _row_counts(spark: SparkSession, datasets: Sequence[Dataset]) -> DataFrame:
+    parts = []
+    for start in range(0, len(datasets), BATCH):
+        counts = None
+        for i in range(start, min(start + BATCH, len(datasets))):
+            c = spark.read.parquet(datasets[i][0]).select(F.lit(i).cast("long").alias("DS"))
+            counts = c if counts is None else counts.unionByName(c)
+        batch = counts.groupBy("DS").agg(F.count(F.lit(1)).alias("ROW_COUNT"))
+        parts.append(cut_lineage(batch) if len(datasets) > BATCH else batch)
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
 
 
 def harvest_tables(spark: SparkSession, datasets: Sequence[Dataset]) -> DataFrame:
     """One catalog_tables-shaped row per dataset: rows, bytes and last change.
 
     Row counts use only Parquet metadata (no column data is decoded); an
-    empty dataset reports 0 rows.
+    empty dataset reports 0 rows. Datasets are planned in bounded batches.
     """
-    counts = None
-    for i, (path, _, _, _) in enumerate(datasets):
-        c = spark.read.parquet(path).select(F.lit(i).cast("long").alias("DS"))
-        counts = c if counts is None else counts.unionByName(c)
-    rows = counts.groupBy("DS").agg(F.count(F.lit(1)).alias("ROW_COUNT"))
+    rows = _row_counts(spark, datasets)
     files = _files(spark, datasets).groupBy("DS").agg(
         F.sum("LENGTH").alias("BYTES"), F.max("MODIFIED").alias("LAST_ALTERED"))
     ds = _datasets_frame(spark, datasets)

@@ -117,3 +117,12 @@ def test_publish_masked_copy_keeps_rows(spark, small_dir):
     assert out.count() == src.count()
     assert _rows(out.select("RECORD_ID")) == _rows(src.select("RECORD_ID"))
     assert _rows(jobs.publish_masked_copy(spark, small_dir, role="ACCOUNTADMIN")) == _rows(src)
+
+
+def test_harvest_batches_give_the_same_rows(spark, small_dir, monkeypatch):
+    sets = [(relation_path(small_dir, n), "G", "RAW", n.upper())
+            for n in ("person_records", "tag_refs", "metric_refs")]
+    whole = _rows(harvest.harvest_tables(spark, sets).select("TABLE_NAME", "ROW_COUNT", "BYTES"))
+    monkeypatch.setattr(harvest, "BATCH", 2)
+    batched = _rows(harvest.harvest_tables(spark, sets).select("TABLE_NAME", "ROW_COUNT", "BYTES"))
+    assert whole == batched and len(whole) == 3
