@@ -306,7 +306,8 @@ def remediation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def apply_remediations(spark: SparkSession, data_dir: str) -> DataFrame:
     r = _r(spark, data_dir)
-    out = remediate.apply_remediations(spark, _plan(spark, data_dir), r.catalog_tables,
+    items = remediate.items_with_actions(r.catalog_tables, r.catalog_columns, r.policy_refs, r.user_grants)
+    out = remediate.apply_remediations(spark, items, r.catalog_tables,
                                        r.policy_refs, r.user_grants, EXPORT_AS_OF,
                                        scratch_path(spark, "apply_remediations"))
     return out["policy_refs"]

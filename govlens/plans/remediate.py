@@ -11,15 +11,21 @@ from pyspark.sql import functions as F
 from ..operators import catalog, grants, pii, remediation, scoring
 
 
-def plan_with_actions(tables: DataFrame, columns: DataFrame, policy_refs: DataFrame,
-                      user_grants: DataFrame) -> DataFrame:
-    """The ranked plan for every database plus the account-wide plan, with action columns."""
+def items_with_actions(tables: DataFrame, columns: DataFrame, policy_refs: DataFrame,
+                       user_grants: DataFrame) -> DataFrame:
+    """Every proposed fix (masking, documentation, privilege) with its action columns, unranked."""
     status = pii.pii_mask_status(pii.pii_columns(columns), policy_refs, match="name")
     masking = remediation.masking_fixes(pii.unmasked_pii(status))
     docs = remediation.documentation_fixes(
         catalog.underdocumented_tables(catalog.doc_coverage(columns)))
     priv = remediation.privilege_fixes(grants.privileged_users(user_grants))
-    return remediation.remediation_plan(remediation.plan_items(masking, docs, priv))
+    return remediation.plan_items(masking, docs, priv)
+
+
+def plan_with_actions(tables: DataFrame, columns: DataFrame, policy_refs: DataFrame,
+                      user_grants: DataFrame) -> DataFrame:
+    """The ranked plan for every database plus the account-wide plan, with action columns."""
+    return remediation.remediation_plan(items_with_actions(tables, columns, policy_refs, user_grants))
 
 
 def apply_remediations(spark: SparkSession, items: DataFrame, tables: DataFrame,
@@ -57,8 +63,8 @@ def fix_and_rescan(spark: SparkSession, tables: DataFrame, columns: DataFrame,
     Privilege fixes are account-wide, so they are applied once and move every
     database's RBAC pillar alike.
     """
-    plan = plan_with_actions(tables, columns, policy_refs, user_grants)
-    plan = spark.read.parquet(_write(plan, os.path.join(output_dir, "plan")))
+    items = items_with_actions(tables, columns, policy_refs, user_grants)
+    plan = spark.read.parquet(_write(items, os.path.join(output_dir, "items")))
     before = scoring.governance_score(tables, columns, policy_refs, user_grants, role_grants) \
         .filter(F.col("SCHEMA_NAME") == F.lit("ALL"))
     changed = apply_remediations(spark, plan, tables, policy_refs, user_grants, as_of,
