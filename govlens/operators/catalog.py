@@ -49,6 +49,27 @@ def list_namespaces(tables: DataFrame) -> DataFrame:
             .distinct())
 
 
+def list_databases(tables: DataFrame) -> DataFrame:
+    """Sorted names of databases holding a live table (for scope pickers)."""
+    return (list_namespaces(tables).filter(F.col("LEVEL") == F.lit("DATABASE"))
+            .select("DATABASE_NAME").orderBy("DATABASE_NAME"))
+
+
+def list_schemas(tables: DataFrame, database: str) -> DataFrame:
+    """Sorted schemas of one database holding a live table, INFORMATION_SCHEMA left out."""
+    return (list_namespaces(tables).filter((F.col("LEVEL") == F.lit("SCHEMA"))
+                                           & (F.col("DATABASE_NAME") == F.lit(database)))
+            .select("SCHEMA_NAME").orderBy("SCHEMA_NAME"))
+
+
+def list_tables(tables: DataFrame, database: str, schema: str) -> DataFrame:
+    """Sorted live table names of one schema."""
+    return (list_namespaces(tables).filter((F.col("LEVEL") == F.lit("TABLE"))
+                                           & (F.col("DATABASE_NAME") == F.lit(database))
+                                           & (F.col("SCHEMA_NAME") == F.lit(schema)))
+            .select("TABLE_NAME").orderBy("TABLE_NAME"))
+
+
 LIST_NAMESPACES_SQL = """
 WITH live AS (
   SELECT TABLE_CATALOG, TABLE_SCHEMA, TABLE_NAME FROM catalog_tables

@@ -85,6 +85,18 @@ def apply_descriptions(columns: DataFrame, descriptions: DataFrame) -> DataFrame
                            if c == "COMMENT" else F.col(c) for c in columns.columns])
 
 
+def apply_table_descriptions(tables: DataFrame, descriptions: DataFrame) -> DataFrame:
+    """Catalog tables with COMMENT replaced by a non-empty reviewed table description.
+
+    ``descriptions`` has TABLE_ID and DESCRIPTION; empty ones are skipped.
+    """
+    d = (descriptions.filter(F.col("DESCRIPTION").isNotNull() & (F.col("DESCRIPTION") != F.lit("")))
+         .groupBy("TABLE_ID").agg(F.max("DESCRIPTION").alias("_DESC")))
+    joined = tables.join(d, "TABLE_ID", "left")
+    return joined.select(*[F.coalesce(F.col("_DESC"), F.col("COMMENT")).alias("COMMENT")
+                           if c == "COMMENT" else F.col(c) for c in tables.columns])
+
+
 SUGGEST_DESCRIPTIONS_SQL = """
 SELECT COLUMN_ID, TABLE_CATALOG, TABLE_SCHEMA, TABLE_NAME, COLUMN_NAME, DATA_TYPE,
        COLUMN_NAME || ' (' || DATA_TYPE || ') in ' || TABLE_NAME AS SUGGESTED_DESCRIPTION

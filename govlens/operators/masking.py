@@ -12,9 +12,9 @@ read the source files can read the raw values.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
@@ -80,22 +80,28 @@ def _null_or(field, text: str):
 
 def mask_by_policy(df: DataFrame, bindings: dict[str, list[str]], role: str,
                    allowed_roles: dict[str, list[str]] | None = None,
-                   default_allowed: Sequence[str] = POLICY_ALLOWED_ROLES_DEFAULT) -> DataFrame:
+                   default_allowed: Sequence[str] = POLICY_ALLOWED_ROLES_DEFAULT,
+                   bodies: dict[str, Callable[[Column], Column]] | None = None) -> DataFrame:
     """Apply attached masking policies for ``role``.
 
     A bound column is visible only if every policy bound to it allows the
     role (exact match, no inheritance). Otherwise text becomes
-    ``***MASKED***`` (nulls too) and any other type becomes null.
+    ``***MASKED***`` (nulls too) and any other type becomes null, unless
+    ``bodies`` gives the policy its own ``Column -> Column`` mask (the first
+    bound policy with a body is used; it must keep the column's type).
     """
     allowed_roles = POLICY_ALLOWED_ROLES if allowed_roles is None else allowed_roles
+    bodies = bodies or {}
     cols = []
     for field in df.schema.fields:
         policies = bindings.get(field.name.upper(), [])
         visible = all(role in allowed_roles.get(p, list(default_allowed)) for p in policies)
         if visible:
             cols.append(F.col(field.name))
-        else:
-            cols.append(_null_or(field, POLICY_STRING_MASK).alias(field.name))
+            continue
+        custom = next((bodies[p] for p in policies if p in bodies), None)
+        mask = custom(F.col(field.name)).cast(field.dataType) if custom else _null_or(field, POLICY_STRING_MASK)
+        cols.append(mask.alias(field.name))
     return df.select(*cols)
 
 
