@@ -41,6 +41,8 @@ def grouped_row_number(df: DataFrame, group_cols: Sequence[str], order: Sequence
     for k in keys:
         c = numbered[k].eqNullSafe(offsets[k])
         cond = c if cond is None else cond & c
-    joined = numbered.join(F.broadcast(offsets.select(*[F.col(k) for k in keys], "_OFFSET")), cond)
+    # The offsets table has at most (partitions + groups) rows; AQE broadcasts it when its
+    # measured size is small and falls back to a sort-merge join otherwise.
+    joined = numbered.join(offsets.select(*[F.col(k) for k in keys], "_OFFSET"), cond)
     return joined.select(*[numbered[c] for c in df.columns],
                          (offsets["_OFFSET"] + numbered["_LOCAL"]).cast("long").alias(out_col))
