@@ -71,3 +71,19 @@ WHERE c.SEMANTIC_CATEGORY IS NOT NULL
 
 
 AUTO_CLASSIFY_SQL = _auto_classify_sql()
+
+
+def auto_classify_tables(data: dict[tuple[str, str, str], DataFrame], tables: DataFrame, tag_refs: DataFrame,
+                         as_of: datetime, min_age_days: int = 0) -> tuple[DataFrame, DataFrame]:
+    """Classify every table whose data is given (keyed by database, schema, table); one upsert.
+
+    Each table is read once by its own aggregation; the emitted tag rows of all
+    tables are combined and applied to the assignments in a single upsert.
+    """
+    rows = None
+    for (database, schema, table), df in data.items():
+        part = classification_tag_rows(df, tables, database, schema, table, as_of, min_age_days)
+        rows = part if rows is None else rows.unionByName(part)
+    if rows is None:
+        return tag_refs.limit(0), tag_refs
+    return rows, tags.upsert_column_tags(tag_refs, rows)

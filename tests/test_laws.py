@@ -126,3 +126,15 @@ def test_harvest_batches_give_the_same_rows(spark, small_dir, monkeypatch):
     monkeypatch.setattr(harvest, "BATCH", 2)
     batched = _rows(harvest.harvest_tables(spark, sets).select("TABLE_NAME", "ROW_COUNT", "BYTES"))
     assert whole == batched and len(whole) == 3
+
+
+def test_multi_table_forms_match_single_table(spark, small_dir):
+    from govlens.operators import quality
+    r = Relations(spark, small_dir)
+    key = ("CRM", "CORE", "PERSON_RECORDS")
+    one_rows, _ = classify_tags.auto_classify(r.person_records, r.catalog_tables, r.tag_refs, *key, AS_OF)
+    many_rows, _ = classify_tags.auto_classify_tables({key: r.person_records}, r.catalog_tables, r.tag_refs, AS_OF)
+    assert _rows(one_rows) == _rows(many_rows)
+    single = quality.run_attached_metrics(r.metric_refs, r.person_records, *key, AS_OF)
+    many = quality.run_attached_metrics_tables(r.metric_refs, {key: r.person_records}, AS_OF)
+    assert _rows(single) == _rows(many)
