@@ -65,3 +65,22 @@ def test_size_percentiles_within_rank_tolerance(spark, folder, duck):
         for q, col in ((0.5, "P50_BYTES"), (0.9, "P90_BYTES"), (0.99, "P99_BYTES")):
             target, tol = math.ceil(q * len(xs)), max(1, 0.01 * len(xs))
             assert any(abs(i + 1 - target) <= tol for i, x in enumerate(xs) if x == r[col])
+
+
+def test_column_model_accuracy(spark, folder):
+    from pyspark.sql import functions as F
+
+    from govlens.operators import models
+    from govlens.sources.tables import Relations
+    r = Relations(spark, folder)
+    labelled = models.labelled_columns(r.classification_latest, r.catalog_columns)
+    model, evaluation = models.train_column_model(labelled)
+    out = models.predict_column_categories(model, r.catalog_columns, labelled).cache()
+    assert out.count() == r.catalog_columns.filter(F.col("DELETED").isNull()).count()
+    acc = out.filter(F.col("LABEL").isNotNull()).agg(
+        F.avg((F.col("LABEL") == F.col("PREDICTED_CATEGORY")).cast("double"))).first()[0]
+    unrecommended = labelled.filter(F.col("LABEL") == models.NONE_LABEL).select("COLUMN_ID")
+    none_rate = out.join(unrecommended, "COLUMN_ID").agg(
+        F.avg((F.col("PREDICTED_CATEGORY") == models.NONE_LABEL).cast("double"))).first()[0]
+    assert acc >= 0.9 and none_rate >= 0.8
+    assert evaluation.first()["HELD_OUT_COLUMNS"] > 0
