@@ -21,20 +21,31 @@ from ..rules import (GRADE_BANDS, LOWEST_GRADE, LOWEST_PILLAR_STATUS, MAX_HEALTH
                      MAX_HEALTHY_PUBLIC_GRANTS, PILLAR_STATUS_BANDS)
 from ..functions.names import pii_category
 from ..schemas import POLICY_REFS as POLICY_REFS_SCHEMA
-from .catalog import documented, live, table_inventory
+from .catalog import documented, live
 from .grants import privileged_users, public_grants
 from .policies import policy_coverage
 
 PILLAR_POINTS = 25
 
 
+def scope_table_counts(tables: DataFrame) -> DataFrame:
+    """Every scope holding a live table outside INFORMATION_SCHEMA, with its base-table count POL_T.
+
+    One aggregation per (database, schema) over the catalog, then a tiny
+    expansion to whole-database scopes (SCOPE_SCHEMA null).
+    """
+    per_schema = (live(tables)
+                  .filter(outside_information_schema(F.col("TABLE_SCHEMA"))
+                          & F.col("TABLE_CATALOG").isNotNull())
+                  .groupBy("TABLE_CATALOG", "TABLE_SCHEMA")
+                  .agg(F.count_if(F.col("TABLE_TYPE") == F.lit("BASE TABLE")).alias("_BT")))
+    return (expand_scopes(per_schema, "TABLE_CATALOG", "TABLE_SCHEMA")
+            .groupBy(SCOPE_DB, SCOPE_SCHEMA).agg(F.sum("_BT").cast("long").alias("POL_T")))
+
+
 def scope_list(tables: DataFrame) -> DataFrame:
     """Every scope holding a live table outside INFORMATION_SCHEMA (SCOPE_SCHEMA null = whole db)."""
-    rows = (live(tables)
-            .filter(outside_information_schema(F.col("TABLE_SCHEMA"))
-                    & F.col("TABLE_CATALOG").isNotNull())
-            .select("TABLE_CATALOG", "TABLE_SCHEMA").distinct())
-    return expand_scopes(rows, "TABLE_CATALOG", "TABLE_SCHEMA").select(SCOPE_DB, SCOPE_SCHEMA).distinct()
+    return scope_table_counts(tables).select(SCOPE_DB, SCOPE_SCHEMA)
 
 
 def _keyed(df: DataFrame) -> DataFrame:
@@ -83,12 +94,16 @@ def column_pillar_parts(columns: DataFrame, policy_refs: DataFrame, match: str =
         exp = expand_scopes(flagged, "TABLE_CATALOG", "TABLE_SCHEMA")
         masked = F.count_if(F.col("_PII") & F.coalesce(F.col("_HIT"), F.lit(False)))
     else:
+        # Per (database, name): the schemas whose policies name it. One join then tells
+        # both whether the name is covered in the database and in the row's schema.
         named = (policy_coverage(policy_refs).filter(F.col("COLUMN_NAME").isNotNull())
-                 .select("TABLE_CATALOG", "TABLE_SCHEMA", F.upper("COLUMN_NAME").alias("_UNAME")))
-        in_db = named.select("TABLE_CATALOG", "_UNAME").distinct().withColumn("_HIT_DB", F.lit(True))
-        in_schema = named.distinct().withColumn("_HIT_SCHEMA", F.lit(True))
-        flagged = (rows.join(in_db, ["TABLE_CATALOG", "_UNAME"], "left")
-                   .join(in_schema, ["TABLE_CATALOG", "TABLE_SCHEMA", "_UNAME"], "left"))
+                 .groupBy("TABLE_CATALOG", F.upper("COLUMN_NAME").alias("_UNAME"))
+                 .agg(F.collect_set(F.coalesce(F.col("TABLE_SCHEMA"), F.lit(""))).alias("_SCHEMAS")))
+        flagged = (rows.join(named, ["TABLE_CATALOG", "_UNAME"], "left")
+                   .withColumn("_HIT_DB", F.col("_SCHEMAS").isNotNull())
+                   .withColumn("_HIT_SCHEMA", F.coalesce(F.array_contains("_SCHEMAS", F.col("TABLE_SCHEMA")),
+                                                         F.lit(False)))
+                   .drop("_SCHEMAS"))
         exp = expand_scopes(flagged, "TABLE_CATALOG", "TABLE_SCHEMA")
         hit = F.when(F.col(SCOPE_SCHEMA).isNull(), F.col("_HIT_DB")).otherwise(F.col("_HIT_SCHEMA"))
         masked = F.countDistinct(F.when(F.col("_PII") & F.coalesce(hit, F.lit(False)), F.col("_UNAME")))
@@ -108,22 +123,12 @@ def doc_pillar_parts(columns: DataFrame) -> DataFrame:
         .select(SCOPE_DB, SCOPE_SCHEMA, "DOC_D", "DOC_T")
 
 
-def policy_pillar_parts(tables: DataFrame, policy_refs: DataFrame) -> DataFrame:
-    """Per scope: base tables t, distinct policy-covered objects c, and attachment rows."""
-    inv = expand_scopes(table_inventory(tables), "TABLE_CATALOG", "TABLE_SCHEMA")
-    t = (inv.groupBy(SCOPE_DB, SCOPE_SCHEMA)
-         .agg(F.count_if(F.col("TABLE_TYPE") == F.lit("BASE TABLE")).alias("POL_T")))
+def policy_pillar_parts(policy_refs: DataFrame) -> DataFrame:
+    """Per scope: distinct policy-covered objects c and attachment rows (views and dropped included)."""
     cov = expand_scopes(policy_coverage(policy_refs), "TABLE_CATALOG", "TABLE_SCHEMA")
-    c = (cov.groupBy(SCOPE_DB, SCOPE_SCHEMA)
-         .agg(F.count_distinct(F.struct("TABLE_SCHEMA", "TABLE_NAME")).alias("POL_C"),
-              F.count(F.lit(1)).alias("POLICIES_COUNT")))
-    tk = _keyed(t)
-    return (c.join(tk, (c[SCOPE_DB] == tk["_KDB"]) & c[SCOPE_SCHEMA].eqNullSafe(tk["_KSCHEMA"]),
-                   "full")
-            .select(F.coalesce(c[SCOPE_DB], tk["_KDB"]).alias(SCOPE_DB),
-                    F.when(c[SCOPE_DB].isNotNull(), c[SCOPE_SCHEMA]).otherwise(tk["_KSCHEMA"])
-                    .alias(SCOPE_SCHEMA),
-                    "POL_T", "POL_C", "POLICIES_COUNT"))
+    return (cov.groupBy(SCOPE_DB, SCOPE_SCHEMA)
+            .agg(F.count_distinct(F.struct("TABLE_SCHEMA", "TABLE_NAME")).alias("POL_C"),
+                 F.count(F.lit(1)).alias("POLICIES_COUNT")))
 
 
 def rbac_parts(user_grants: DataFrame | None, role_grants: DataFrame | None) -> DataFrame | None:
@@ -167,7 +172,7 @@ def score_rbac(user_grants: DataFrame | None, role_grants: DataFrame | None,
 def _pillar_scores(scopes: DataFrame, columns: DataFrame, tables: DataFrame,
                    policy_refs: DataFrame, match: str) -> DataFrame:
     df = _attach(scopes, column_pillar_parts(columns, policy_refs, match))
-    df = _attach(df, policy_pillar_parts(tables, policy_refs))
+    df = _attach(df, policy_pillar_parts(policy_refs))
     n, m = F.coalesce(F.col("PII_N"), F.lit(0)), F.coalesce(F.col("PII_M"), F.lit(0))
     d, t = F.col("DOC_D"), F.col("DOC_T")
     pt, pc = F.coalesce(F.col("POL_T"), F.lit(0)), F.coalesce(F.col("POL_C"), F.lit(0))
@@ -216,7 +221,7 @@ def score_docs(columns: DataFrame, tables: DataFrame) -> DataFrame:
 
 def score_policy(tables: DataFrame, policy_refs: DataFrame) -> DataFrame:
     """Policy pillar per scope with its note (c shown uncapped)."""
-    df = _attach(scope_list(tables), policy_pillar_parts(tables, policy_refs))
+    df = _attach(scope_table_counts(tables), policy_pillar_parts(policy_refs))
     pt, pc = F.coalesce(F.col("POL_T"), F.lit(0)), F.coalesce(F.col("POL_C"), F.lit(0))
     return (_output_scope(df)
             .select("DATABASE_NAME", "SCHEMA_NAME",
@@ -243,7 +248,7 @@ def scored_scopes(tables: DataFrame, columns: DataFrame, policy_refs: DataFrame,
     The RBAC side is a single aggregated row, so attaching it is a broadcast
     of one row.
     """
-    df = _pillar_scores(scope_list(tables), columns, tables, policy_refs, match)
+    df = _pillar_scores(scope_table_counts(tables), columns, tables, policy_refs, match)
     parts = rbac_parts(user_grants, role_grants)
     if parts is None:
         df = (df.withColumn("RBAC_T10", F.lit(125).cast("long"))
