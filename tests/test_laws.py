@@ -138,3 +138,15 @@ def test_multi_table_forms_match_single_table(spark, small_dir):
     single = quality.run_attached_metrics(r.metric_refs, r.person_records, *key, AS_OF)
     many = quality.run_attached_metrics_tables(r.metric_refs, {key: r.person_records}, AS_OF)
     assert _rows(single) == _rows(many)
+
+
+def test_audit_report_lists_equal_the_single_queries(spark, small_dir):
+    from govlens.operators import access
+    from govlens.plans import audit
+    log = Relations(spark, small_dir).access_history
+    lists = audit.report_lists(audit.prepared_window(log, AS_OF, 7))
+    assert _rows(lists["top_readers"]) == _rows(access.top_readers(log, AS_OF))
+    assert _rows(lists["top_objects"]) == _rows(access.top_objects(log, AS_OF))
+    assert _rows(lists["top_modified_objects"]) == _rows(access.top_modified_objects(log, AS_OF))
+    assert _rows(lists["off_hours_access"]) == _rows(access.off_hours_access(log, AS_OF))
+    assert _rows(lists["summary"]) == _rows(access.access_counts(log, AS_OF))
