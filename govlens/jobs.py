@@ -12,7 +12,7 @@ for other exports.
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -323,7 +323,8 @@ def fix_and_rescan(spark: SparkSession, data_dir: str) -> DataFrame:
 def governance_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     r = _r(spark, data_dir)
     return scan.run_scan(spark, r.catalog_tables, r.catalog_columns, r.policy_refs,
-                         r.user_grants, r.role_grants, datetime.utcnow().replace(microsecond=0),
+                         r.user_grants, r.role_grants,
+                         datetime.now(timezone.utc).replace(tzinfo=None, microsecond=0),
                          scratch_path(spark, "scan_history"))
 
 
