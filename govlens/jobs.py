@@ -17,15 +17,13 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-
+from . import schemas
 from .operators import (access, catalog, classify, descriptions, findings, grants, lineage, masking,
                         models, pii, policies, quality, remediation, scoring, stewardship, tags)
-from . import schemas
-from .sources import harvest, metadata
-from .sources.tables import GOVERNANCE_RELATIONS, relation_path
 from .plans import audit, classify_tags, remediate, scan
 from .session import scratch_path
-from .sources.tables import Relations
+from .sources import harvest, metadata
+from .sources.tables import GOVERNANCE_RELATIONS, Relations, relation_path
 
 EXPORT_AS_OF = datetime(2026, 12, 1)
 
