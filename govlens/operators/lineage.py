@@ -102,19 +102,34 @@ OBJECT_LINEAGE_SQL = _walk_sql("RAW.LANDING.EVENTS_RAW", "TABLE", "DOWNSTREAM",
 COLUMN_LINEAGE_SQL = _walk_sql("ANALYTICS.REPORTING.V_CUSTOMER_360.EMAIL", "COLUMN", "UPSTREAM", 3)
 
 
-def lineage_impact_counts(edges: DataFrame, max_hops: int = LINEAGE_MAX_DISTANCE) -> DataFrame:
+def _object_edges(edges: DataFrame) -> DataFrame:
+    """Trimmed, distinct object-to-object edges (column edges and self-loops left out)."""
+    return (trimmed_edges(edges.filter((F.col("SOURCE_DOMAIN") != F.lit("COLUMN"))
+                                       & (F.col("TARGET_DOMAIN") != F.lit("COLUMN"))))
+            .select(F.col("SOURCE_OBJECT_NAME").alias("SRC"), F.col("TARGET_OBJECT_NAME").alias("DST"))
+            .filter(F.col("SRC") != F.col("DST"))
+            .distinct())
+
+
+def lineage_impact_counts(edges: DataFrame, max_hops: int = LINEAGE_MAX_DISTANCE,
+                          approximate: bool = False, lg_config_k: int = 12) -> DataFrame:
     """Per object with dependants: distinct direct targets and distinct objects within five hops.
 
     Column-level edges are left out; self-loops are ignored and the object
-    itself never counts, even on a cycle. The walk runs from every source at
-    once over (start, node) pairs, checkpointed per hop.
+    itself never counts, even on a cycle. The exact form walks from every
+    source at once over (start, node) pairs, checkpointed per hop; its size
+    is the number of reachable pairs. ``approximate=True`` instead carries one
+    mergeable HyperLogLog sketch per object backwards along the edges, hop by
+    hop, so each hop moves one sketch per edge whatever the fan-out of hub
+    objects; it may count the object itself when it lies on a short cycle.
     """
-    e = (trimmed_edges(edges.filter((F.col("SOURCE_DOMAIN") != F.lit("COLUMN"))
-                                    & (F.col("TARGET_DOMAIN") != F.lit("COLUMN"))))
-         .select(F.col("SOURCE_OBJECT_NAME").alias("SRC"), F.col("TARGET_OBJECT_NAME").alias("DST"))
-         .filter(F.col("SRC") != F.col("DST"))
-         .distinct())
+    e = _object_edges(edges)
     direct = e.groupBy(F.col("SRC").alias("OBJECT_NAME")).agg(F.count(F.lit(1)).alias("DIRECT_TARGETS"))
+    if approximate:
+        reach = _sketched_reach(e, max_hops, lg_config_k)
+        return direct.join(reach, "OBJECT_NAME", "left").select(
+            "OBJECT_NAME", "DIRECT_TARGETS",
+            F.coalesce(F.hll_sketch_estimate("_REACH"), F.lit(0)).cast("long").alias("DOWNSTREAM_OBJECTS"))
     starts = e.select(F.col("SRC").alias("START"), F.col("SRC").alias("NODE")).distinct()
     reach = reachable_pairs(starts, e, max_hops)
     down = (reach.filter(F.col("DEPTH") > 0)
@@ -125,6 +140,24 @@ def lineage_impact_counts(edges: DataFrame, max_hops: int = LINEAGE_MAX_DISTANCE
         F.coalesce(F.col("DOWNSTREAM_OBJECTS"), F.lit(0)).cast("long").alias("DOWNSTREAM_OBJECTS"))
 
 
+def _sketched_reach(e: DataFrame, max_hops: int, lg_config_k: int) -> DataFrame:
+    """OBJECT_NAME and a sketch of the objects reachable from it within ``max_hops`` hops.
+
+    reach_1(v) sketches v's direct targets; reach_k(v) is reach_1(v) merged with
+    reach_(k-1)(w) for every edge v -> w. Each hop is checkpointed.
+    """
+    first = cut_lineage(e.groupBy(F.col("SRC").alias("OBJECT_NAME"))
+                        .agg(F.hll_sketch_agg("DST", lg_config_k).alias("_REACH")))
+    reach = first
+    for _ in range(2, max_hops + 1):
+        onward = (e.join(reach.withColumnRenamed("OBJECT_NAME", "DST"), "DST")
+                  .select(F.col("SRC").alias("OBJECT_NAME"), "_REACH"))
+        merged = (onward.unionByName(first)
+                  .groupBy("OBJECT_NAME").agg(F.hll_union_agg("_REACH", True).alias("_REACH")))
+        reach = cut_lineage(merged)
+    return reach
+
+
 LINEAGE_IMPACT_COUNTS_SQL = """
 WITH RECURSIVE e AS (SELECT DISTINCT trim(SOURCE_OBJECT_NAME) AS SRC, trim(TARGET_OBJECT_NAME) AS DST
                      FROM lineage_edges WHERE SOURCE_DOMAIN <> 'COLUMN' AND TARGET_DOMAIN <> 'COLUMN'),

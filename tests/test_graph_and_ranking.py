@@ -150,3 +150,16 @@ def test_approx_distinct_readers_exact_when_small(spark):
     out = {r["OBJECT_NAME"]: r for r in access.approx_distinct_readers(_access_rows(spark, reads)).collect()}
     assert out["X.Y"]["APPROX_DISTINCT_USERS"] == 37.0 and out["X.Y"]["ACCESS_COUNT"] == 500
     assert out["P.Q"]["APPROX_DISTINCT_USERS"] == 3.0
+
+
+def test_sketched_impact_counts_track_exact(spark):
+    for seed in range(3):
+        rows = _random_edges(seed, nodes=40, edges=90)
+        df = _edges_df(spark, rows)
+        exact = {r[0]: r for r in lineage.lineage_impact_counts(df).collect()}
+        approx = {r[0]: r for r in lineage.lineage_impact_counts(df, approximate=True).collect()}
+        assert set(exact) == set(approx)
+        for name, row in exact.items():
+            assert approx[name]["DIRECT_TARGETS"] == row["DIRECT_TARGETS"]
+            # Small sets are held exactly; the object itself may be counted on a cycle.
+            assert approx[name]["DOWNSTREAM_OBJECTS"] - row["DOWNSTREAM_OBJECTS"] in (0, 1)
