@@ -150,3 +150,15 @@ def test_audit_report_lists_equal_the_single_queries(spark, small_dir):
     assert _rows(lists["top_modified_objects"]) == _rows(access.top_modified_objects(log, AS_OF))
     assert _rows(lists["off_hours_access"]) == _rows(access.off_hours_access(log, AS_OF))
     assert _rows(lists["summary"]) == _rows(access.access_counts(log, AS_OF))
+
+
+def test_harvested_types_match_spark(spark, small_dir):
+    names = ["catalog_tables", "access_history", "person_records"]
+    sets = [(relation_path(small_dir, n), "G", "RAW", n.upper()) for n in names]
+    got = {(r["TABLE_NAME"], r["COLUMN_NAME"]): (r["ORDINAL_POSITION"], r["DATA_TYPE"])
+           for r in harvest.harvest_columns(spark, sets).collect()}
+    want = {}
+    for n in names:
+        for i, f in enumerate(spark.read.parquet(relation_path(small_dir, n))._jdf.schema().fields()):
+            want[(n.upper(), f.name())] = (i + 1, f.dataType().sql())
+    assert got == want
