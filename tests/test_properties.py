@@ -70,3 +70,19 @@ def test_masks_keep_nulls_or_text(spark, values):
             assert (m is None) == (v is None)
             if v is not None and category == "Phone":
                 assert not any(ch.isdigit() for ch in m)
+
+
+def test_scores_stay_in_range(spark, data_root):
+    from govlens.operators import scoring
+    from govlens.sources.tables import Relations
+    for folder in ("odd", "sf0.001"):
+        r = Relations(spark, os.path.join(data_root, folder))
+        for match in ("name", "qualified"):
+            rows = scoring.governance_score(r.catalog_tables, r.catalog_columns, r.policy_refs, r.user_grants,
+                                            r.role_grants, match=match).collect()
+            assert rows
+            for row in rows:
+                assert 0 <= row["TOTAL"] <= 100
+                assert all(0 <= row[p] <= 25 for p in ("PII_SCORE", "DOC_SCORE", "RBAC_SCORE", "POLICY_SCORE"))
+                assert abs(row["TOTAL"] - sum(row[p] for p in ("PII_SCORE", "DOC_SCORE", "RBAC_SCORE",
+                                                                  "POLICY_SCORE"))) < 1e-9
