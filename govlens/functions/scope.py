@@ -52,10 +52,6 @@ def expand_scopes(df: DataFrame, database_col: str, schema_col: str) -> DataFram
                                                         F.col(schema_col)))))
 
 
-def scope_keys(df: DataFrame) -> list[Column]:
-    return [df[SCOPE_DB], df[SCOPE_SCHEMA]]
-
-
 def scope_join_cond(left: DataFrame, right: DataFrame) -> Column:
     """Null-safe equality of the scope keys of two frames."""
     return ((left[SCOPE_DB] == right[SCOPE_DB])

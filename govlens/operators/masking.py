@@ -16,7 +16,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType, StringType
+from pyspark.sql.types import StringType
 
 from ..functions.masks import typed_category_mask
 from ..functions.names import category_of_name
@@ -153,10 +153,6 @@ def email_exposure_by_source(spark, view_name: str) -> DataFrame:
         F.countDistinct("EMAIL").alias("DISTINCT_EMAILS"))
 
 
-def is_numeric(field) -> bool:
-    return isinstance(field.dataType, NumericType)
-
-
 def _person_fields():
     from ..schemas import PERSON_RECORDS
     return PERSON_RECORDS.fields
