@@ -624,3 +624,8 @@ def pii_exposure_by_role(spark: SparkSession, data_dir: str) -> DataFrame:
     exposed = pii.unmasked_pii(pii.pii_mask_status(pii.pii_columns(r.catalog_columns), r.policy_refs,
                                                    match="qualified"))
     return grants.pii_exposure_by_role(r.user_grants, r.role_grants, exposed)
+
+
+def classification_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    r = _r(spark, data_dir)
+    return classify.classification_drift(r.catalog_columns, r.classification_latest, r.tag_refs)
