@@ -50,3 +50,21 @@ def reachable_pairs(starts: DataFrame, edges: DataFrame, max_hops: int | None =
         visited = visited.unionByName(step)
         frontier = step
     return visited
+
+
+def union_in_batches(parts: list[DataFrame], batch: int = 50) -> DataFrame:
+    """Union many same-shaped frames; beyond one batch, each batch is checkpointed first.
+
+    A plan with one branch per table grows without bound; materialising every
+    ``batch`` branches keeps each job's plan small while the result stays lazy
+    for small inputs.
+    """
+    if len(parts) <= batch:
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        return out
+    done = []
+    for start in range(0, len(parts), batch):
+        done.append(cut_lineage(union_in_batches(parts[start:start + batch], batch)))
+    return union_in_batches(done, batch)

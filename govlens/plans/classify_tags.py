@@ -7,6 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.graph import union_in_batches
 from ..functions.timeutil import ntz
 from ..operators import classify, tags
 
@@ -80,10 +81,9 @@ def auto_classify_tables(data: dict[tuple[str, str, str], DataFrame], tables: Da
     Each table is read once by its own aggregation; the emitted tag rows of all
     tables are combined and applied to the assignments in a single upsert.
     """
-    rows = None
-    for (database, schema, table), df in data.items():
-        part = classification_tag_rows(df, tables, database, schema, table, as_of, min_age_days)
-        rows = part if rows is None else rows.unionByName(part)
-    if rows is None:
+    parts = [classification_tag_rows(df, tables, database, schema, table, as_of, min_age_days)
+             for (database, schema, table), df in data.items()]
+    if not parts:
         return tag_refs.limit(0), tag_refs
+    rows = union_in_batches(parts)
     return rows, tags.upsert_column_tags(tag_refs, rows)

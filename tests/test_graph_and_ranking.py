@@ -163,3 +163,9 @@ def test_sketched_impact_counts_track_exact(spark):
             assert approx[name]["DIRECT_TARGETS"] == row["DIRECT_TARGETS"]
             # Small sets are held exactly; the object itself may be counted on a cycle.
             assert approx[name]["DOWNSTREAM_OBJECTS"] - row["DOWNSTREAM_OBJECTS"] in (0, 1)
+
+
+def test_union_in_batches_keeps_all_rows(spark):
+    from govlens.functions.graph import union_in_batches
+    parts = [spark.createDataFrame([(i,)], "X long") for i in range(7)]
+    assert sorted(r[0] for r in union_in_batches(parts, batch=3).collect()) == list(range(7))
