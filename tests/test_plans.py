@@ -63,3 +63,22 @@ def test_table_descriptions_and_custom_policy_bodies(spark):
     out = masking.mask_by_policy(df, {"EMAIL": ["MP_DOMAIN_ONLY"]}, "DATA_ANALYST",
                                  bodies={"MP_DOMAIN_ONLY": lambda c: F.regexp_replace(c, "^[^@]*", "x")})
     assert out.first()[0] == "x@example.com"
+
+
+def test_partitioned_log_prunes_days(spark, small_dir, workdir):
+    import os
+    from datetime import datetime
+
+    from govlens import schemas
+    from govlens.operators import access
+    log = Relations(spark, small_dir).access_history
+    path = os.path.join(workdir, "log")
+    access.write_partitioned_log(log, path)
+    parted = spark.read.schema(schemas.ACCESS_HISTORY).parquet(path)
+    assert access.PARTITION_DATE in parted.columns
+    as_of = datetime(2026, 12, 1)
+    q = access.top_objects(parted, as_of, limit=None)
+    assert "PartitionFilters: [isnotnull(QUERY_DATE" in _plan(q)
+    def rows(df):
+        return sorted(tuple(r) for r in df.collect())
+    assert rows(q) == rows(access.top_objects(log, as_of, limit=None))
