@@ -49,10 +49,15 @@ def classification_tag_rows(data: DataFrame, tables: DataFrame, database: str, s
 
 
 def auto_classify(data: DataFrame, tables: DataFrame, tag_refs: DataFrame, database: str, schema: str,
-                  table: str, as_of: datetime, min_age_days: int = 0) -> tuple[DataFrame, DataFrame]:
-    """Classify a table's columns and upsert the tags; returns (emitted rows, new tag_refs)."""
+                  table: str, as_of: datetime, min_age_days: int = 0,
+                  auto_tag: bool = True) -> tuple[DataFrame, DataFrame]:
+    """Classify a table's columns and upsert the tags; returns (emitted rows, new tag_refs).
+
+    With ``auto_tag=False`` the classification rows are returned and the
+    assignments are left as they are.
+    """
     rows = classification_tag_rows(data, tables, database, schema, table, as_of, min_age_days)
-    return rows, tags.upsert_column_tags(tag_refs, rows)
+    return rows, (tags.upsert_column_tags(tag_refs, rows) if auto_tag else tag_refs)
 
 
 def _auto_classify_sql() -> str:
