@@ -90,19 +90,24 @@ def _write(df: DataFrame, path: str) -> str:
 
 
 def _fix_and_rescan_sql() -> str:
+    import re
+
     from ..operators.remediation import APPLY_REMEDIATIONS_SQL, REMEDIATION_PLAN_SQL
     from ..operators.scoring import GOVERNANCE_SCORE_SQL
     before = f"SELECT * FROM ({GOVERNANCE_SCORE_SQL}) WHERE SCHEMA_NAME = 'ALL'"
+    changed = GOVERNANCE_SCORE_SQL
+    for old, new in {"policy_refs": "fixed_policy_refs", "user_grants": "fixed_user_grants"}.items():
+        changed = re.sub(rf"\b{old}\b", new, changed)
     after = f"""
 SELECT * FROM (
-WITH policy_refs AS ({APPLY_REMEDIATIONS_SQL.replace("FROM policy_refs", "FROM main.policy_refs")}),
-admins AS (SELECT DISTINCT GRANTEE_NAME FROM main.user_grants WHERE DELETED_ON IS NULL AND ROLE = 'ACCOUNTADMIN'),
-user_grants AS (
+WITH fixed_policy_refs AS ({APPLY_REMEDIATIONS_SQL}),
+admins AS (SELECT DISTINCT GRANTEE_NAME FROM user_grants WHERE DELETED_ON IS NULL AND ROLE = 'ACCOUNTADMIN'),
+fixed_user_grants AS (
   SELECT CREATED_ON,
          CASE WHEN ROLE = 'ACCOUNTADMIN' AND DELETED_ON IS NULL AND (SELECT count(*) FROM admins) > 3
               THEN TIMESTAMP '2026-12-01 00:00:00' ELSE DELETED_ON END AS DELETED_ON,
-         ROLE, GRANTED_TO, GRANTEE_NAME, GRANTED_BY FROM main.user_grants)
-SELECT * FROM ({GOVERNANCE_SCORE_SQL})) WHERE SCHEMA_NAME = 'ALL'"""
+         ROLE, GRANTED_TO, GRANTEE_NAME, GRANTED_BY FROM user_grants)
+SELECT * FROM ({changed})) WHERE SCHEMA_NAME = 'ALL'"""
     return f"""
 WITH b AS ({before}), a AS ({after}),
 items AS (SELECT DATABASE_NAME, count(*) AS N FROM ({REMEDIATION_PLAN_SQL})
