@@ -162,12 +162,13 @@ def harvest_columns(spark: SparkSession, datasets: Sequence[Dataset]) -> DataFra
             yield pd.DataFrame(out, columns=[f.name for f in _FOOTER_SCHEMA.fields])
 
     files = _files(spark, datasets).select("DS", "FILE").repartition("FILE")
-    fields = files.mapInPandas(read_footers, _FOOTER_SCHEMA).cache()
+    # Footer rows are few (one per field per file); materialise them once for the
+    # schema check and the result.
+    fields = cut_lineage(files.mapInPandas(read_footers, _FOOTER_SCHEMA))
     mixed = (fields.groupBy("DS").agg(F.countDistinct("SIGNATURE").alias("_N"))
              .filter(F.col("_N") > 1).select("DS").collect())
     if mixed:
         bad = [datasets[r["DS"]][0] for r in mixed]
-        fields.unpersist()
         raise ValueError(f"files of these datasets have differing schemas: {bad}")
     ds = _datasets_frame(spark, datasets)
     one = fields.groupBy("DS", "ORDINAL_POSITION", "COLUMN_NAME", "DATA_TYPE").agg(
