@@ -18,7 +18,7 @@ from ..functions.rounding import half_even_tenths, tenths_to_double
 from ..functions.scope import (SCOPE_DB, SCOPE_SCHEMA, expand_scopes, outside_information_schema,
                                schema_label)
 from ..rules import (GRADE_BANDS, LOWEST_GRADE, LOWEST_PILLAR_STATUS, MAX_HEALTHY_ADMINS,
-                     MAX_HEALTHY_PUBLIC_GRANTS, PILLAR_STATUS_BANDS)
+                     MAX_HEALTHY_PUBLIC_GRANTS, PILLAR_STATUS_BANDS, PRIVILEGED_ROLES)
 from ..functions.names import pii_category
 from ..schemas import POLICY_REFS as POLICY_REFS_SCHEMA
 from .catalog import documented, live
@@ -132,14 +132,16 @@ def policy_pillar_parts(policy_refs: DataFrame) -> DataFrame:
 
 
 def rbac_parts(user_grants: DataFrame | None, role_grants: DataFrame | None) -> DataFrame | None:
-    """One row: ACCOUNTADMIN holders, capped PUBLIC grant rows and privileged pairs."""
+    """One row: ACCOUNTADMIN holders, capped PUBLIC grant rows and live privileged grants."""
     if user_grants is None or role_grants is None:
         return None
     priv = privileged_users(user_grants)
-    admins = priv.agg(F.count_if(F.col("ROLE_NAME") == F.lit("ACCOUNTADMIN")).alias("ADMINS"),
-                      F.count(F.lit(1)).alias("PRIVILEGED_USERS_COUNT"))
+    admins = priv.agg(F.count_if(F.col("ROLE_NAME") == F.lit("ACCOUNTADMIN")).alias("ADMINS"))
+    # The history keeps the number of live privileged grants (rows, repeats included).
+    grants = (user_grants.filter(F.col("DELETED_ON").isNull() & F.col("ROLE").isin(PRIVILEGED_ROLES))
+              .agg(F.count(F.lit(1)).alias("PRIVILEGED_USERS_COUNT")))
     pub = public_grants(role_grants).agg(F.count(F.lit(1)).alias("PUBLIC_GRANTS"))
-    return admins.crossJoin(pub)
+    return admins.crossJoin(grants).crossJoin(pub)
 
 
 def _rbac_tenths(admins, public):
