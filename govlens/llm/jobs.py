@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ..session import scratch_path
 from ..sources.tables import read_relation
-from . import benchmark, licenses, lines, pages, simhash, warc
+from . import benchmark, fingerprints, licenses, lines, lm, pages, pieces, simhash, warc
 
 #: The tables don't say when a page was fetched; archives need a date.
 CAPTURE_DATE = "2026-12-01T00:00:00Z"
@@ -53,3 +53,21 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every web page."""
     found = pages.extract_text(read_relation(spark, data_dir, "pages").select("page_id", "url", "html"))
     return found.select("row.page_id", "row.url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A fingerprint of every document, and how it holds against an edited text and the next document."""
+    return fingerprints.fingerprints(read_relation(spark, data_dir, "documents")).withColumnRenamed("id", "doc_id")
+
+
+def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The token ids of every document, and whether they decode to its exact text."""
+    return pieces.encode_documents(read_relation(spark, data_dir, "documents").select("doc_id", "text"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How close every document is to the language of the documents that are labelled as good."""
+    docs = read_relation(spark, data_dir, "documents").select("doc_id", "text")
+    good = read_relation(spark, data_dir, "labels").where("quality = 1").select("doc_id")
+    found = lm.cross_entropy_difference(docs, docs.join(good, "doc_id", "left_semi"))
+    return found.select("row.doc_id", *found.columns[1:])
