@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ..session import scratch_path
 from ..sources.tables import read_relation
-from . import benchmark, fingerprints, licenses, lines, lm, pages, pieces, simhash, warc
+from . import benchmark, fingerprints, licenses, lines, lm, pages, pieces, simhash, toxicity, warc
 
 #: The tables don't say when a page was fetched; archives need a date.
 CAPTURE_DATE = "2026-12-01T00:00:00Z"
@@ -71,3 +71,11 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     good = read_relation(spark, data_dir, "labels").where("quality = 1").select("doc_id")
     found = lm.cross_entropy_difference(docs, docs.join(good, "doc_id", "left_semi"))
     return found.select("row.doc_id", *found.columns[1:])
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The toxicity of every document, by a model fitted to the labelled ones outside the held-out fifth."""
+    docs = read_relation(spark, data_dir, "documents").select("doc_id", "text")
+    model = toxicity.fit(docs, read_relation(spark, data_dir, "labels"))
+    found = toxicity.toxicity(docs, model).select("row.doc_id", "score")
+    return found.select("doc_id", toxicity.held_out(found).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
