@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from .rows import let, row_ref
 
-SAMPLES = 12
+SAMPLES = 32
 #: Characters of text that one task takes on.
 TASK_CHARS = 16_000_000
 #: Ranges of ids are counted out from a quantile summary of this many steps at most.
