@@ -110,7 +110,8 @@ def contamination(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", tex
     common = stored(fps.join(known, ["window", "gram"], "left_semi").distinct(), "common_grams")
     hits = (common.join(grams, ["window", "gram"])
             .groupBy("ref").agg(F.collect_list(F.struct("item", "window", "place", "around")).alias("hits")))
-    texts = docs.select(row_ref(docs[id_col], docs[text_col]).alias("ref"), docs[text_col].alias("text")).join(stored(hits, "benchmark_hits"), "ref")
+    texts = docs.select(row_ref(docs[id_col], docs[text_col]).alias("ref"), docs[text_col].alias("text")).join(
+        stored(hits, "benchmark_hits").hint("merge"), "ref")  # the hits grow with the documents, so they aren't broadcast
     spans = stored(texts.select("ref", F.explode(let(
         F.transform(words(F.col("text")), lambda t: F.xxhash64(t)),
         lambda h: F.array_distinct(F.transform("hits", lambda hit: _covered(h, hit))))).alias("span"))
