@@ -23,7 +23,8 @@ from .operators import (access, catalog, classify, descriptions, findings, grant
 from .plans import audit, classify_tags, remediate, scan
 from .session import scratch_path
 from .sources import harvest, metadata
-from .sources.tables import GOVERNANCE_RELATIONS, Relations, relation_path
+from .sources.tables import (GOVERNANCE_RELATIONS, Relations, read_relation, relation_path,
+                             stream_source)
 
 EXPORT_AS_OF = datetime(2026, 12, 1)
 
@@ -612,8 +613,7 @@ def assign_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    r = _r(spark, data_dir)
-    return findings.run_scanners(r.user_grants, r.role_grants, EXPORT_AS_OF)
+    return read_relation(spark, data_dir, "security_findings")
 
 
 def recent_findings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -623,7 +623,7 @@ def recent_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def findings_by_severity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Findings per severity."""
-    return findings.findings_by_severity(findings.recent_findings(_findings(spark, data_dir)))
+    return findings.findings_by_severity(_findings(spark, data_dir))
 
 
 def scanner_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -688,34 +688,38 @@ def harvest_columns(spark: SparkSession, data_dir: str) -> DataFrame:
         data_dir, ["catalog_tables", "access_history", "person_records"]))
 
 
-# Streaming monitors ----------------------------------------------------------------------
+# Streaming monitors: a run with the ``work_dir`` of an earlier one goes on where that ended ------
 
-def monitor_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def monitor_metrics(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Hourly quality metrics of the governed table read as a stream."""
     from .streaming import monitors
-    return monitors.monitor_metrics(spark, data_dir, scratch_path(spark, "monitor_metrics"),
-                                    schemas.PERSON_RECORDS, file_glob="person_records.parquet")
+    source, file_glob = stream_source(spark, data_dir, "person_records")
+    return monitors.monitor_metrics(spark, source, work_dir or scratch_path(spark, "monitor_metrics"),
+        schemas.PERSON_RECORDS, file_glob=file_glob)
 
 
-def access_stream_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+def access_stream_hourly(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Hourly per-user query and object counts from the access stream."""
     from .streaming import monitors
-    return monitors.access_stream_hourly(spark, data_dir, scratch_path(spark, "access_stream_hourly"),
-                                         schemas.ACCESS_HISTORY, file_glob="access_history.parquet")
+    source, file_glob = stream_source(spark, data_dir, "access_history")
+    return monitors.access_stream_hourly(spark, source, work_dir or scratch_path(spark, "access_stream_hourly"),
+        schemas.ACCESS_HISTORY, file_glob=file_glob)
 
 
-def off_hours_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def off_hours_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Per user and day, off-hours query counts at or over 10, from the access stream."""
     from .streaming import monitors
-    return monitors.off_hours_stream(spark, data_dir, scratch_path(spark, "off_hours_stream"),
-                                     schemas.ACCESS_HISTORY, file_glob="access_history.parquet")
+    source, file_glob = stream_source(spark, data_dir, "access_history")
+    return monitors.off_hours_stream(spark, source, work_dir or scratch_path(spark, "off_hours_stream"),
+        schemas.ACCESS_HISTORY, file_glob=file_glob)
 
 
-def load_stream_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_stream_monitor(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Hourly loads, rows and errors per table from the load stream."""
     from .streaming import monitors
-    return monitors.load_stream_monitor(spark, data_dir, scratch_path(spark, "load_stream_monitor"),
-                                        schemas.LOAD_HISTORY, file_glob="load_history.parquet")
+    source, file_glob = stream_source(spark, data_dir, "load_history")
+    return monitors.load_stream_monitor(spark, source, work_dir or scratch_path(spark, "load_stream_monitor"),
+        schemas.LOAD_HISTORY, file_glob=file_glob)
 
 
 def pii_exposure_by_role(spark: SparkSession, data_dir: str) -> DataFrame:

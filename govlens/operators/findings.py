@@ -1,161 +1,40 @@
-"""Security scanners over the grant relations, their findings and a severity summary.
-
-Each scanner is a Spark aggregation over the live grants that yields one
-finding: how many entities are at risk, a short sample of them, a suggested
-action and a state (OPEN when anything is at risk, else RESOLVED). Entity
-samples are bounded (the first few by name), so a scanner never gathers an
-unbounded list into one row; counts are exact.
-"""
+"""Findings of security scanners: the newest, their severities, and the scanners themselves."""
 
 from __future__ import annotations
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.timeutil import ntz
-from ..rules import MAX_HEALTHY_ADMINS, PRIVILEGED_ROLES
-
-SAMPLE_SIZE = 10
-SCANNER_SCHEDULE = "USING CRON 0 6 * * * UTC"
-
-# Built-in scanners: id, name, short description, severity, type and suggested action.
-SCANNERS: list[tuple[str, str, str, str, str, str]] = [
-    ("GRANTS-001", "Excess account administrators",
-     "More than three users hold ACCOUNTADMIN", "CRITICAL", "PRIVILEGE",
-     "Replace surplus ACCOUNTADMIN grants with a limited role"),
-    ("GRANTS-002", "Privileges granted to PUBLIC",
-     "Live privileges on tables, views or databases granted to PUBLIC", "HIGH", "PRIVILEGE",
-     "Revoke the privilege from PUBLIC and grant it to a specific role"),
-    ("GRANTS-003", "Grant option outside administrators",
-     "Non-administrative roles that may re-grant their privileges", "MEDIUM", "PRIVILEGE",
-     "Re-grant without WITH GRANT OPTION"),
-    ("GRANTS-004", "Ownership held by administrators",
-     "Objects owned directly by an administrative role", "LOW", "HYGIENE",
-     "Transfer ownership to a functional role"),
-    ("GRANTS-005", "Privileged grants re-issued",
-     "Users whose privileged role was revoked and granted again", "MEDIUM", "PRIVILEGE",
-     "Review why the privileged role was granted again"),
-]
-
-
-def _sampled(entities: DataFrame, scanner_id: str) -> DataFrame:
-    """One row: exact count and the first SAMPLE_SIZE entity names, for one scanner."""
-    distinct = entities.select("ENTITY").distinct()
-    count = distinct.agg(F.count(F.lit(1)).alias("TOTAL_AT_RISK_COUNT"))
-    first = distinct.orderBy("ENTITY").limit(SAMPLE_SIZE)
-    names = F.array_sort(F.collect_list("ENTITY"))
-    sample = first.agg(F.when(F.size(names) > 0, F.array_join(names, ", ")).alias("AT_RISK_ENTITIES"))
-    return count.crossJoin(sample).withColumn("SCANNER_ID", F.lit(scanner_id))
+UNKNOWN_SEVERITY = "UNKNOWN"
+RECENT_LIMIT = 500
 
 
-def scanner_entities(user_grants: DataFrame, role_grants: DataFrame) -> dict[str, DataFrame]:
-    """At-risk entities (one ENTITY column) per scanner id."""
-    users = user_grants.filter(F.col("DELETED_ON").isNull())
-    roles = role_grants.filter(F.col("DELETED_ON").isNull())
-    admins = users.filter(F.col("ROLE") == F.lit("ACCOUNTADMIN")).select(F.col("GRANTEE_NAME").alias("ENTITY"))
-    admin_count = admins.distinct().agg(F.count(F.lit(1)).alias("_A"))
-    excess = admins.crossJoin(F.broadcast(admin_count)).filter(F.col("_A") > MAX_HEALTHY_ADMINS).select("ENTITY")
-    public = (roles.filter(F.col("GRANTEE_NAME") == F.lit("PUBLIC"))
-              .select(F.concat_ws(" on ", "PRIVILEGE", F.concat_ws(".", "TABLE_CATALOG", "TABLE_SCHEMA", "NAME"))
-                      .alias("ENTITY")))
-    grant_option = (roles.filter(F.col("GRANT_OPTION") & ~F.col("GRANTEE_NAME").isin(PRIVILEGED_ROLES))
-                    .select(F.col("GRANTEE_NAME").alias("ENTITY")))
-    admin_owned = (roles.filter((F.col("PRIVILEGE") == F.lit("OWNERSHIP"))
-                                & F.col("GRANTEE_NAME").isin(PRIVILEGED_ROLES)
-                                & F.col("GRANTED_ON").isin("TABLE", "VIEW"))
-                   .select(F.concat_ws(".", "TABLE_CATALOG", "TABLE_SCHEMA", "NAME").alias("ENTITY")))
-    priv = user_grants.filter(F.col("ROLE").isin(PRIVILEGED_ROLES))
-    regranted = (priv.groupBy("GRANTEE_NAME", "ROLE")
-                 .agg(F.count_if(F.col("DELETED_ON").isNotNull()).alias("_R"),
-                      F.count_if(F.col("DELETED_ON").isNull()).alias("_L"))
-                 .filter((F.col("_R") > 0) & (F.col("_L") > 0))
-                 .select(F.concat_ws(" → ", "GRANTEE_NAME", "ROLE").alias("ENTITY")))
-    return {"GRANTS-001": excess, "GRANTS-002": public, "GRANTS-003": grant_option,
-            "GRANTS-004": admin_owned, "GRANTS-005": regranted}
-
-
-def run_scanners(user_grants: DataFrame, role_grants: DataFrame, scan_time: datetime) -> DataFrame:
-    """One finding per built-in scanner, created at ``scan_time``."""
-    spark = user_grants.sparkSession
-    entities = scanner_entities(user_grants, role_grants)
-    parts = None
-    for sid, df in entities.items():
-        p = _sampled(df, sid)
-        parts = p if parts is None else parts.unionByName(p)
-    meta = spark.createDataFrame(
-        SCANNERS, "SCANNER_ID string, SCANNER_NAME string, SCANNER_SHORT_DESCRIPTION string, "
-                  "SEVERITY string, SCANNER_TYPE string, SUGGESTED_ACTION string")
-    return (meta.join(parts, "SCANNER_ID")
-            .select("SCANNER_NAME", "SCANNER_SHORT_DESCRIPTION", "SEVERITY", "SCANNER_TYPE",
-                    F.col("TOTAL_AT_RISK_COUNT").cast("long").alias("TOTAL_AT_RISK_COUNT"),
-                    "AT_RISK_ENTITIES", "SUGGESTED_ACTION",
-                    F.when(F.col("TOTAL_AT_RISK_COUNT") > 0,
-                           F.format_string("%d entities at risk", F.col("TOTAL_AT_RISK_COUNT")))
-                    .otherwise(F.lit("No entities at risk")).alias("IMPACT"),
-                    F.when(F.col("TOTAL_AT_RISK_COUNT") > 0, F.lit("OPEN")).otherwise(F.lit("RESOLVED"))
-                    .alias("STATE"),
-                    ntz(scan_time).alias("CREATED_ON")))
-
-
-def recent_findings(findings: DataFrame, limit: int | None = 500) -> DataFrame:
-    """Newest findings in any state (ties by scanner name)."""
-    out = findings.orderBy(F.col("CREATED_ON").desc(), F.col("SCANNER_NAME").asc())
-    return out.limit(limit) if limit is not None else out
+def recent_findings(findings: DataFrame, limit: int | None = RECENT_LIMIT) -> DataFrame:
+    """Findings in any state, newest first, each with all entities at risk; ``limit=None`` lists all."""
+    rows = findings.orderBy(F.desc("CREATED_ON"), "FINDING_ID")
+    return rows if limit is None else rows.limit(limit)
 
 
 def findings_by_severity(findings: DataFrame) -> DataFrame:
-    """Finding count per severity; a missing severity counts as UNKNOWN."""
-    return (findings.select(F.coalesce("SEVERITY", F.lit("UNKNOWN")).alias("SEVERITY"))
-            .groupBy("SEVERITY").agg(F.count(F.lit(1)).alias("COUNT")))
+    """Number of findings per severity as stored; a missing severity counts as UNKNOWN."""
+    return (findings.groupBy(F.coalesce("SEVERITY", F.lit(UNKNOWN_SEVERITY)).alias("SEVERITY"))
+            .agg(F.count(F.lit(1)).alias("COUNT")))
 
 
 def scanner_inventory(findings: DataFrame) -> DataFrame:
-    """The built-in scanners with schedule, state and the time of their last run, by name."""
-    spark = findings.sparkSession
-    rows = [(name, sid, stype, SCANNER_SCHEDULE, "ENABLED") for sid, name, _, _, stype, _ in SCANNERS]
-    df = spark.createDataFrame(rows, "NAME string, ID string, TYPE string, SCHEDULE string, STATE string")
-    last = findings.groupBy(F.col("SCANNER_NAME").alias("NAME")).agg(
-        F.max("CREATED_ON").alias("LAST_SCAN_TIMESTAMP"))
-    return df.join(last, "NAME", "left").orderBy("NAME")
+    """Each scanner that has reported, with its findings in all, those still open and its last report."""
+    return findings.groupBy("SCANNER_NAME", "SCANNER_TYPE").agg(
+        F.count(F.lit(1)).alias("FINDINGS"),
+        F.count_if(F.col("STATE") == F.lit("OPEN")).alias("OPEN_FINDINGS"),
+        F.max("CREATED_ON").alias("LAST_FINDING_ON"))
 
 
-def _findings_sql() -> str:
-    meta = " UNION ALL ".join(
-        "SELECT " + ", ".join("'" + v.replace("'", "''") + "'" for v in row) for row in SCANNERS)
-    priv = ", ".join(f"'{r}'" for r in PRIVILEGED_ROLES)
-    entities = f"""
-SELECT 'GRANTS-001' AS SID, GRANTEE_NAME AS ENTITY FROM user_grants WHERE DELETED_ON IS NULL AND ROLE = 'ACCOUNTADMIN'
-  AND (SELECT count(DISTINCT GRANTEE_NAME) FROM user_grants WHERE DELETED_ON IS NULL AND ROLE = 'ACCOUNTADMIN') > {MAX_HEALTHY_ADMINS}
-UNION ALL SELECT 'GRANTS-002', concat_ws(' on ', PRIVILEGE, concat_ws('.', TABLE_CATALOG, TABLE_SCHEMA, NAME))
-  FROM role_grants WHERE DELETED_ON IS NULL AND GRANTEE_NAME = 'PUBLIC'
-UNION ALL SELECT 'GRANTS-003', GRANTEE_NAME FROM role_grants
-  WHERE DELETED_ON IS NULL AND GRANT_OPTION AND GRANTEE_NAME NOT IN ({priv})
-UNION ALL SELECT 'GRANTS-004', concat_ws('.', TABLE_CATALOG, TABLE_SCHEMA, NAME) FROM role_grants
-  WHERE DELETED_ON IS NULL AND PRIVILEGE = 'OWNERSHIP' AND GRANTEE_NAME IN ({priv}) AND GRANTED_ON IN ('TABLE', 'VIEW')
-UNION ALL SELECT 'GRANTS-005', GRANTEE_NAME || ' → ' || ROLE FROM user_grants WHERE ROLE IN ({priv})
-  GROUP BY GRANTEE_NAME, ROLE HAVING count(DELETED_ON) > 0 AND count(*) - count(DELETED_ON) > 0"""
-    return f"""
-WITH meta(SID, SCANNER_NAME, SCANNER_SHORT_DESCRIPTION, SEVERITY, SCANNER_TYPE, SUGGESTED_ACTION) AS ({meta}),
-e AS (SELECT DISTINCT SID, ENTITY FROM ({entities})),
-ranked AS (SELECT *, row_number() OVER (PARTITION BY SID ORDER BY ENTITY) AS RN FROM e),
-agg AS (SELECT SID, count(*) AS N, string_agg(ENTITY, ', ' ORDER BY ENTITY) FILTER (WHERE RN <= {SAMPLE_SIZE}) AS S
-        FROM ranked GROUP BY SID)
-SELECT SCANNER_NAME, SCANNER_SHORT_DESCRIPTION, SEVERITY, SCANNER_TYPE, coalesce(N, 0) AS TOTAL_AT_RISK_COUNT,
-       S AS AT_RISK_ENTITIES, SUGGESTED_ACTION,
-       CASE WHEN coalesce(N, 0) > 0 THEN N || ' entities at risk' ELSE 'No entities at risk' END AS IMPACT,
-       CASE WHEN coalesce(N, 0) > 0 THEN 'OPEN' ELSE 'RESOLVED' END AS STATE,
-       TIMESTAMP '2026-12-01 00:00:00' AS CREATED_ON
-FROM meta LEFT JOIN agg USING (SID)
+RECENT_FINDINGS_SQL = f"SELECT * FROM security_findings ORDER BY CREATED_ON DESC, FINDING_ID LIMIT {RECENT_LIMIT}"
+FINDINGS_BY_SEVERITY_SQL = """
+SELECT coalesce(SEVERITY, 'UNKNOWN') AS SEVERITY, count(*) AS COUNT FROM security_findings GROUP BY 1
 """
-
-
-RECENT_FINDINGS_SQL = _findings_sql()
-FINDINGS_BY_SEVERITY_SQL = f"""
-SELECT coalesce(SEVERITY, 'UNKNOWN') AS SEVERITY, count(*) AS COUNT FROM ({RECENT_FINDINGS_SQL}) GROUP BY 1
+SCANNER_INVENTORY_SQL = """
+SELECT SCANNER_NAME, SCANNER_TYPE, count(*) AS FINDINGS, count(*) FILTER (STATE = 'OPEN') AS OPEN_FINDINGS,
+       max(CREATED_ON) AS LAST_FINDING_ON
+FROM security_findings GROUP BY 1, 2
 """
-SCANNER_INVENTORY_SQL = " UNION ALL ".join(
-    f"SELECT '{name}' AS NAME, '{sid}' AS ID, '{stype}' AS TYPE, '{SCANNER_SCHEDULE}' AS SCHEDULE, "
-    "'ENABLED' AS STATE, TIMESTAMP '2026-12-01 00:00:00' AS LAST_SCAN_TIMESTAMP"
-    for sid, name, _, _, stype, _ in SCANNERS)

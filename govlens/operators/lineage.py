@@ -8,7 +8,7 @@ Names are trimmed before matching and in the output.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.graph import cut_lineage, reachable_pairs
@@ -28,11 +28,16 @@ def clamp_distance(distance: int | None) -> int:
     return max(LINEAGE_MIN_DISTANCE, min(LINEAGE_MAX_DISTANCE, d))
 
 
+def stripped(name: str) -> Column:
+    """A name without white space of any kind around it."""
+    return F.regexp_replace(name, r"^\s+|\s+$", "")
+
+
 def trimmed_edges(edges: DataFrame) -> DataFrame:
     """Distinct edges by identity, with endpoint names trimmed of surrounding blanks."""
-    return (edges.select(F.trim("SOURCE_OBJECT_NAME").alias("SOURCE_OBJECT_NAME"),
+    return (edges.select(stripped("SOURCE_OBJECT_NAME").alias("SOURCE_OBJECT_NAME"),
                          F.col("SOURCE_DOMAIN"),
-                         F.trim("TARGET_OBJECT_NAME").alias("TARGET_OBJECT_NAME"),
+                         stripped("TARGET_OBJECT_NAME").alias("TARGET_OBJECT_NAME"),
                          F.col("TARGET_DOMAIN"))
             .distinct())
 
@@ -188,13 +193,13 @@ def pii_lineage_propagation(pii: DataFrame, edges: DataFrame, policy_refs: DataF
               .groupBy("START").agg(F.min("PII_CATEGORY").alias("PII_CATEGORY")))
     e = (edges.filter((F.col("SOURCE_DOMAIN") == F.lit("COLUMN"))
                       & (F.col("TARGET_DOMAIN") == F.lit("COLUMN")))
-         .select(F.trim("SOURCE_OBJECT_NAME").alias("SRC"), F.trim("TARGET_OBJECT_NAME").alias("DST")))
+         .select(stripped("SOURCE_OBJECT_NAME").alias("SRC"), stripped("TARGET_OBJECT_NAME").alias("DST")))
     reach = reachable_pairs(starts.select("START", F.col("START").alias("NODE")), e, max_hops)
     reached = reach.filter((F.col("DEPTH") > 0) & (F.col("NODE") != F.col("START")))
     parts = F.split(F.col("NODE"), r"\.", 4)
     with_parts = reached.select("START", "NODE", "DEPTH",
-                                parts[0].alias("_DB"), parts[1].alias("_S"), parts[2].alias("_T"),
-                                F.upper(parts[3]).alias("_C"))
+                                F.get(parts, F.lit(0)).alias("_DB"), F.get(parts, F.lit(1)).alias("_S"), F.get(parts, F.lit(2)).alias("_T"),
+                                F.upper(F.get(parts, F.lit(3))).alias("_C"))
     masks = (policy_refs.filter((F.col("POLICY_KIND") == F.lit("MASKING_POLICY"))
                                 & F.col("REF_COLUMN_NAME").isNotNull())
              .select(F.col("REF_DATABASE_NAME").alias("_DB"), F.col("REF_SCHEMA_NAME").alias("_S"),

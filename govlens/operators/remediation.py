@@ -19,7 +19,7 @@ from ..functions.timeutil import ntz
 from ..rules import (CATEGORY_PRIORITY, DEFAULT_PRIORITY, LIMITED_ROLE_SUFFIX,
                      MAX_HEALTHY_ADMINS, PRIORITY_ORDER)
 
-TABLE_COMMENT_PLACEHOLDER = "TODO: Describe the purpose and business context of this table."
+TABLE_COMMENT_PLACEHOLDER = "(placeholder) Say what this table holds and who relies on it."
 ADMIN_ROLE = "ACCOUNTADMIN"
 
 PLAN_COLUMNS = ["DATABASE_NAME", "PLAN_RANK", "PRIORITY", "SOURCE", "TYPE", "TARGET", "PII_CATEGORY"]

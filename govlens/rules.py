@@ -91,11 +91,7 @@ MASKING_GAP_KEYWORDS: list[str] = ["SSN", "EMAIL", "PHONE", "SALARY", "PAN", "CA
 CONTACT_PURPOSES: list[str] = ["ACCESS_APPROVAL", "SECURITY_COMPLIANCE", "SUPPORT"]
 DEFAULT_CONTACT_PURPOSE = "STEWARD"
 
-# Lineage walk limits and the domains a start object may have.
-LINEAGE_DOMAINS: list[str] = [
-    "TABLE", "VIEW", "MATERIALIZED_VIEW", "DYNAMIC_TABLE", "COLUMN",
-    "PROCEDURE", "TASK", "DATASET",
-]
+# Lineage walk limits.
 LINEAGE_MIN_DISTANCE = 1
 LINEAGE_MAX_DISTANCE = 5
 

@@ -42,12 +42,15 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Return the shared checkpoint folder, setting a local one only if unset.
 
     On a cluster the folder named by ``spark.checkpoint.dir`` must be shared
-    storage; it is read from the session and never overridden. A local
-    folder is created only when the setting is absent (tests, laptops).
+    storage; it is read from the session (or from ``setCheckpointDir``) and
+    never overridden. Without either, a local master gets a local folder, and
+    a cluster an error.
     """
     sc = spark.sparkContext
-    base = sc.getConf().get(CHECKPOINT_CONF, None) or _LOCAL_BASES.get(id(sc))
+    base = sc.getConf().get(CHECKPOINT_CONF, None) or _LOCAL_BASES.get(id(sc)) or sc.getCheckpointDir()
     if not base:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError(f"set {CHECKPOINT_CONF} to a folder that all executors share")
         base = tempfile.mkdtemp(prefix="govlens-ckpt-")
         _LOCAL_BASES[id(sc)] = base
     if sc.getCheckpointDir() is None:

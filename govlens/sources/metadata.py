@@ -27,9 +27,11 @@ def normalize_column_names(df: DataFrame) -> DataFrame:
 
 
 def cast_to_schema(df: DataFrame, schema: StructType) -> DataFrame:
-    """Select the declared columns in order, each cast to its type (null when absent or uncastable)."""
+    """The declared columns, each cast to its type (null when absent), and those with a value that can't be cast."""
     present = set(df.columns)
-    cols = []
+    bad = [F.when(F.col(f.name).isNotNull() & F.col(f.name).try_cast(f.dataType).isNull(), F.lit(f.name))
+           for f in schema.fields if f.name in present]
+    cols = [F.array_compact(F.array(*bad)).alias("_UNREADABLE")] if bad else [F.array().cast("array<string>").alias("_UNREADABLE")]
     for f in schema.fields:
         if f.name in present:
             cols.append(F.col(f.name).try_cast(f.dataType).alias(f.name))
@@ -48,7 +50,8 @@ def _first_failure(checks: list[tuple[Column, str]]) -> Column:
 def validate(df: DataFrame, required: list[str], extra: list[tuple[Column, str]] | None = None) -> DataFrame:
     """Add REASON: the first failed check (missing required value or an extra rule), else null."""
     checks = [(F.col(c).isNull(), f"missing {c}") for c in required] + list(extra or [])
-    return df.withColumn("REASON", _first_failure(checks))
+    unreadable = F.when(F.size("_UNREADABLE") > 0, F.concat(F.lit("unreadable "), F.array_join("_UNREADABLE", ", ")))
+    return df.withColumn("REASON", F.coalesce(unreadable, _first_failure(checks))).drop("_UNREADABLE")
 
 
 def load_catalog(spark: SparkSession, tables_path: str, columns_path: str

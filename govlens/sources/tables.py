@@ -48,6 +48,15 @@ def read_relation(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reader.parquet(relation_path(data_dir, name))
 
 
+def stream_source(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str | None]:
+    """The folder to stream a relation from, and the file name to keep if it is a single file there."""
+    path = relation_path(data_dir, name)
+    where = spark._jvm.org.apache.hadoop.fs.Path(path)
+    if where.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(where).isDirectory():
+        return path, None
+    return data_dir, os.path.basename(path)
+
+
 class Relations:
     """Lazy accessors for the relations under one data folder.
 
