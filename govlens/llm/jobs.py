@@ -38,7 +38,7 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     found = warc.captures(warc.read_records(spark, path))
 
     def number(name: str) -> Column:
-        return F.nullif(F.regexp_extract("metadata.block", rf"(?m)^{name}: (-?\d+)", 1), F.lit("")).cast("long")
+        return F.regexp_extract("metadata.block", rf"(?m)^{name}: (-?\d+)", 1).try_cast("long")
     return found.select(number("page-id").alias("page_id"), "response.payload_bytes", "response.payload_digest",
                         F.col("response.type").alias("record_type"), number("same-as-page").alias("refers_to"), F.col("target_uri").alias("url"))
 

@@ -118,11 +118,14 @@ def captures(records: DataFrame) -> DataFrame:
     parts = main.withColumn("http", http).withColumn("chunks", _unchunked(F.when(chunked & (F.col("type") == "response"), body)))
     payload = F.when(F.col("type") == "response", F.coalesce("chunks", body))
     stated = F.regexp_extract("http", r"(?i)\n(?:x-payload|content)-length: *(\d+)", 1)
-    whole = parts.withColumn("payload", payload).select("record_id", "target_uri", "date", F.struct(
-        "type", "http", "payload", F.coalesce(F.octet_length("payload"), F.nullif(stated, F.lit("")).cast("int")).cast("long").alias("payload_bytes"),
-        F.coalesce(F.sha2("payload", 256), F.regexp_replace("payload_digest", "^sha256:", "")).alias("payload_digest")).alias("response"))
+    whole = parts.withColumn("payload", payload).select(
+        "record_id", "target_uri", "date", "type", "http", "payload",
+        F.coalesce(F.octet_length("payload"), F.nullif(stated, F.lit("")).cast("int")).cast("long").alias("payload_bytes"),
+        F.coalesce(F.sha2("payload", 256), F.regexp_replace("payload_digest", "^sha256:", "")).alias("payload_digest"))
     beside = records.where("type in ('request', 'metadata')").groupBy(F.col("concurrent_to").alias("of")).agg(*(
         F.min(F.when(F.col("type") == kind, F.struct("record_id", F.col("block").cast("string").alias("block")))).alias(kind)
         for kind in ("request", "metadata")))
+    # The response is put together after the join, so that a caller who needs no payloads moves none.
+    response = F.struct("type", "http", "payload", "payload_bytes", "payload_digest").alias("response")
     return (whole.join(beside, F.col("record_id") == F.col("of"), "left")
-            .select("record_id", "target_uri", "date", "request", "response", "metadata"))
+            .select("record_id", "target_uri", "date", "request", response, "metadata"))
