@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..session import ensure_checkpoint_dir
+from ..session import ensure_checkpoint_dir, scratch_path
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
@@ -22,6 +22,49 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a new folder in the shared checkpoint storage and read it back.
+
+    The result no longer depends on the jobs before it, so a lost executor repeats only the
+    read. A join with it shuffles both sides anew, which lets adaptive execution split a key
+    that holds a large share of the rows.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def components(edges: DataFrame) -> DataFrame:
+    """(node, root) for every node of ``edges`` (columns a, b of longs); root is the smallest node reachable.
+
+    Alternates two steps: link every larger neighbour of a node to the node's smallest neighbour,
+    then every smaller one. The edges shrink to one star per component in a number of turns that
+    grows with the logarithm of the longest path. Each turn is written to shared storage.
+    """
+    now = stored(edges.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(),
+                 "component_edges")
+    before = None
+    while True:
+        both = now.union(now.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        now = stored(_relinked(both, larger=True), "component_edges")
+        now = stored(_relinked(now, larger=False), "component_edges")
+        state = now.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("a", "b"))).first()
+        if state == before:
+            break
+        before = state
+    stars = now.select(F.col("a").alias("node"), F.col("b").alias("root"))
+    return stars.union(stars.select("root", "root")).distinct()
+
+
+def _relinked(edges: DataFrame, larger: bool) -> DataFrame:
+    least = stored(edges.groupBy(F.col("a").alias("c")).agg(F.least(F.min("b"), F.col("c")).alias("m")), "component_least")
+    joined = edges.join(least, edges["a"] == least["c"])
+    if larger:
+        return joined.where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
+    return (joined.select("b", "m").union(least.select("c", "m"))
+            .where("b != m").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct())
+
+
 def reachable_pairs(starts: DataFrame, edges: DataFrame, max_hops: int | None = None) -> DataFrame:
     """All (START, NODE, DEPTH) with NODE reachable from START in fewest DEPTH hops.
 

@@ -39,3 +39,8 @@ def value_type_label(data_type: Column) -> Column:
     numeric = (upper.contains("INT") | upper.contains("FLOAT") | upper.contains("NUMBER")
                | upper.contains("DECIMAL"))
     return F.when(numeric, F.lit("NUMBER")).otherwise(F.lit("STRING"))
+
+
+def stripped(name: str) -> Column:
+    """A text column without white space of any kind around it."""
+    return F.regexp_replace(name, r"^\s+|\s+$", "")

@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 
 from . import schemas
 from .operators import (access, catalog, classify, descriptions, findings, grants, lineage, masking,
-                        models, pii, policies, quality, remediation, scoring, stewardship, tags)
+                        models, pii, policies, quality, remediation, scoring, stewardship, subjects, tags)
 from .plans import audit, classify_tags, remediate, scan
+from .functions.graph import stored
 from .session import scratch_path
 from .sources import harvest, metadata
 from .sources.tables import (GOVERNANCE_RELATIONS, Relations, read_relation, relation_path,
@@ -410,6 +411,16 @@ def publish_masked_copy(spark: SparkSession, data_dir: str, role: str = DEFAULT_
     return spark.read.schema(masked.schema).parquet(path)
 
 
+def masked_copy_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal values that the published copy for DATA_ANALYST still shows."""
+    return masking.masked_copy_leaks(_r(spark, data_dir).person_records, publish_masked_copy(spark, data_dir))
+
+
+def data_subjects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Governed records grouped by the person they belong to."""
+    return subjects.data_subjects(_r(spark, data_dir).person_records)
+
+
 def mask_by_policy(spark: SparkSession, data_dir: str) -> DataFrame:
     """The governed table under its attached masking policies for DATA_ANALYST."""
     r = _r(spark, data_dir)
@@ -533,6 +544,49 @@ def pii_access_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     return access.pii_access_exposure(r.access_history, exposed, EXPORT_AS_OF, days=30)
 
 
+def effective_pii_readers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many unmasked personal-data columns each user can read, by category."""
+    r = _r(spark, data_dir)
+    exposed = pii.unmasked_pii(pii.pii_mask_status(pii.pii_columns(r.catalog_columns), r.policy_refs,
+                                                   match="qualified"))
+    return grants.effective_pii_readers(r.user_grants, r.role_grants, exposed)
+
+
+def access_recertification(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every privilege on live tables against its use in the last 30 days; unused ones go to a revocation list."""
+    r = _r(spark, data_dir)
+    found = stored(grants.access_recertification(r.role_grants, r.user_grants, r.catalog_tables, r.access_history,
+                                                 EXPORT_AS_OF, days=30), "access_recertification")
+    found.filter(F.col("ACTIVE_HOLDERS") == 0).write.parquet(scratch_path(spark, "revocation_list"))
+    return found
+
+
+def propagate_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stricter sensitivity tags for columns downstream of sensitive ones, written out as proposals."""
+    r = _r(spark, data_dir)
+    return stored(lineage.propagate_sensitivity(r.lineage_edges, r.tag_refs), "proposed_tags")
+
+
+def stale_documentation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tables altered after their comment was written, most read first."""
+    r = _r(spark, data_dir)
+    return descriptions.stale_documentation(catalog.table_inventory(r.catalog_tables),
+                                            read_relation(spark, data_dir, "comment_history"), r.access_history)
+
+
+def contacts_in_force(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Who is responsible for every live table after all contact requests.
+
+    Writes the contacts, the assignments in force, and the invalid requests.
+    """
+    valid, invalid = stewardship.valid_contact_requests(read_relation(spark, data_dir, "contact_requests"))
+    contacts, assignments = stewardship.assignments_in_force(valid)
+    invalid.write.parquet(scratch_path(spark, "contacts_in_force", "quarantine"))
+    return stewardship.contacts_in_force(
+        catalog.table_inventory(_r(spark, data_dir).catalog_tables),
+        stored(contacts, "contacts_in_force/contacts"), stored(assignments, "contacts_in_force/assignments"))
+
+
 def access_audit_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four ranked access lists written out; returns uncapped totals."""
     return audit.access_audit_report(spark, _r(spark, data_dir).access_history, EXPORT_AS_OF,

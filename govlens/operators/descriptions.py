@@ -13,6 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.ranking import grouped_row_number
 from .catalog import documented, live
 
 Generator = Callable[[str, str, str], str]
@@ -112,3 +113,34 @@ SELECT COLUMN_ID, TABLE_ID, TABLE_CATALOG, TABLE_SCHEMA, TABLE_NAME, COLUMN_NAME
        DELETED
 FROM catalog_columns
 """
+
+
+def stale_documentation(inventory: DataFrame, comment_history: DataFrame, access_history: DataFrame) -> DataFrame:
+    """Tables altered after their own comment was last written, ranked by how many queries read them.
+
+    The access log is cut to stale tables before it is grouped. Comments on
+    single columns don't count, and tables whose comment has no recorded
+    change aren't judged.
+    """
+    commented = (comment_history.filter(F.col("COLUMN_ID").isNull())
+                 .groupBy("TABLE_ID").agg(F.max("CHANGED_ON").alias("LAST_COMMENTED")))
+    stale = (inventory.filter(documented()).join(commented, "TABLE_ID")
+             .filter(F.col("LAST_ALTERED") > F.col("LAST_COMMENTED"))
+             .select("TABLE_ID", "TABLE_CATALOG", "TABLE_SCHEMA", "TABLE_NAME", "LAST_COMMENTED", "LAST_ALTERED"))
+    reads = (access_history.select("QUERY_ID", F.explode("DIRECT_OBJECTS_ACCESSED.objectId").alias("TABLE_ID"))
+             .join(stale.select("TABLE_ID"), "TABLE_ID", "left_semi")
+             .groupBy("TABLE_ID").agg(F.countDistinct("QUERY_ID").alias("READ_QUERIES")))
+    counted = stale.join(reads, "TABLE_ID", "left").withColumn("READ_QUERIES", F.coalesce("READ_QUERIES", F.lit(0)))
+    return grouped_row_number(counted, [], [F.col("READ_QUERIES").desc(), F.col("TABLE_ID").asc()], "READ_RANK")
+
+
+STALE_DOCUMENTATION_SQL = """
+WITH c AS (SELECT TABLE_ID, max(CHANGED_ON) AS LAST_COMMENTED FROM comment_history WHERE COLUMN_ID IS NULL GROUP BY TABLE_ID),
+r AS (SELECT o.objectId AS TABLE_ID, count(DISTINCT QUERY_ID) AS N
+      FROM (SELECT QUERY_ID, unnest(DIRECT_OBJECTS_ACCESSED) AS o FROM access_history) GROUP BY ALL)
+SELECT t.TABLE_ID, t.TABLE_CATALOG, t.TABLE_SCHEMA, t.TABLE_NAME, c.LAST_COMMENTED, t.LAST_ALTERED,
+       coalesce(r.N, 0) AS READ_QUERIES, row_number() OVER (ORDER BY coalesce(r.N, 0) DESC, t.TABLE_ID) AS READ_RANK
+FROM catalog_tables t JOIN c USING (TABLE_ID) LEFT JOIN r USING (TABLE_ID)
+WHERE t.DELETED IS NULL AND t.TABLE_SCHEMA <> 'INFORMATION_SCHEMA' AND t.TABLE_TYPE IN ('BASE TABLE', 'VIEW')
+  AND t.TABLE_CATALOG IS NOT NULL AND t.COMMENT <> '' AND t.LAST_ALTERED > c.LAST_COMMENTED
+"""

@@ -5,12 +5,16 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.graph import reachable_pairs
+from ..functions.graph import cut_lineage, reachable_pairs
 from ..functions.timeutil import days_before
 from ..rules import PRIVILEGED_ROLES, PUBLIC_GRANTS_LIMIT
+from .access import in_window
+
+#: The role that every user holds.
+PUBLIC_ROLE = "PUBLIC"
 
 
 def privileged_users(user_grants: DataFrame,
@@ -235,3 +239,121 @@ FROM reads r JOIN per_table t USING (TABLE_CATALOG, TABLE_SCHEMA, TABLE_NAME) LE
 
 
 PII_EXPOSURE_BY_ROLE_SQL = _exposure_by_role_sql()
+
+
+def held_roles(user_grants: DataFrame, role_grants: DataFrame) -> DataFrame:
+    """(USER_NAME, ROLE_NAME) for every role that a user effectively holds, PUBLIC and what it inherits included."""
+    live = user_grants.filter(F.col("DELETED_ON").isNull()).select("GRANTEE_NAME", "ROLE", "DELETED_ON")
+    public = live.withColumn("ROLE", F.lit(PUBLIC_ROLE))
+    return effective_role_grants(live.unionByName(public), role_grants).select("USER_NAME", "ROLE_NAME")
+
+
+def effective_pii_readers(user_grants: DataFrame, role_grants: DataFrame, exposed: DataFrame) -> DataFrame:
+    """How many unmasked personal-data columns each user can read, by category, through any role held.
+
+    ``exposed`` lists the unmasked columns. Users are far more than ways to
+    combine roles, so users with the same direct roles are worked out once,
+    as one profile. Columns are counted per table first: a profile meets each
+    readable table once, however many roles open it, and never single columns.
+    """
+    live = user_grants.filter(F.col("DELETED_ON").isNull())
+    profiles = cut_lineage(live.groupBy("GRANTEE_NAME").agg(F.array_sort(F.collect_set("ROLE")).alias("ROLES"))
+                           .select(F.col("GRANTEE_NAME").alias("USER_NAME"), "ROLES",
+                                   F.sha2(F.to_json(F.struct("ROLES")), 256).alias("PROFILE")))
+    combined = (profiles.select("PROFILE", "ROLES").dropDuplicates(["PROFILE"])
+                .select(F.col("PROFILE").alias("GRANTEE_NAME"), F.explode("ROLES").alias("ROLE"))
+                .withColumn("DELETED_ON", F.lit(None).cast("timestamp_ntz")))
+    table = ["TABLE_CATALOG", "TABLE_SCHEMA", "TABLE_NAME"]
+    per_table = exposed.groupBy(*table, "PII_CATEGORY").agg(F.countDistinct("COLUMN_ID").alias("COLUMNS"))
+    reads = (role_grants.filter(F.col("DELETED_ON").isNull() & F.col("GRANTED_ON").isin("TABLE", "VIEW")
+                                & F.col("PRIVILEGE").isin(READ_PRIVILEGES))
+             .select(F.col("GRANTEE_NAME").alias("ROLE_NAME"), "TABLE_CATALOG", "TABLE_SCHEMA",
+                     F.col("NAME").alias("TABLE_NAME"))
+             .join(per_table.select(*table).distinct(), table, "left_semi").distinct())
+    readable = (held_roles(combined, role_grants).join(reads, "ROLE_NAME")
+                .select(F.col("USER_NAME").alias("PROFILE"), *table).distinct())
+    counts = (readable.join(per_table, table).groupBy("PROFILE", "PII_CATEGORY")
+              .agg(F.sum("COLUMNS").alias("READABLE_COLUMNS"), F.count(F.lit(1)).alias("READABLE_TABLES")))
+    return profiles.join(counts, "PROFILE").select("USER_NAME", "PII_CATEGORY", "READABLE_COLUMNS", "READABLE_TABLES")
+
+
+def _pii_readers_sql() -> str:
+    from .pii import PII_COLUMNS_SQL
+    return f"""
+WITH RECURSIVE pii AS ({PII_COLUMNS_SQL}),
+exposed AS (SELECT * FROM pii WHERE NOT EXISTS (
+    SELECT 1 FROM policy_refs p WHERE p.POLICY_KIND = 'MASKING_POLICY' AND p.REF_DATABASE_NAME = pii.TABLE_CATALOG
+      AND p.REF_SCHEMA_NAME = pii.TABLE_SCHEMA AND p.REF_ENTITY_NAME = pii.TABLE_NAME
+      AND upper(p.REF_COLUMN_NAME) = upper(pii.COLUMN_NAME))),
+held(USER_NAME, ROLE_NAME) AS (
+  SELECT GRANTEE_NAME, unnest([ROLE, 'PUBLIC']) FROM user_grants WHERE DELETED_ON IS NULL
+  UNION SELECT h.USER_NAME, g.NAME FROM held h JOIN role_grants g ON g.GRANTEE_NAME = h.ROLE_NAME
+  WHERE g.DELETED_ON IS NULL AND g.GRANTED_ON = 'ROLE')
+SELECT h.USER_NAME, e.PII_CATEGORY, count(DISTINCT e.COLUMN_ID) AS READABLE_COLUMNS,
+       count(DISTINCT (e.TABLE_CATALOG, e.TABLE_SCHEMA, e.TABLE_NAME)) AS READABLE_TABLES
+FROM held h JOIN role_grants g ON g.GRANTEE_NAME = h.ROLE_NAME AND g.DELETED_ON IS NULL
+  AND g.GRANTED_ON IN ('TABLE', 'VIEW') AND g.PRIVILEGE IN ('SELECT', 'OWNERSHIP')
+JOIN exposed e ON e.TABLE_CATALOG = g.TABLE_CATALOG AND e.TABLE_SCHEMA = g.TABLE_SCHEMA AND e.TABLE_NAME = g.NAME
+GROUP BY ALL
+"""
+
+
+EFFECTIVE_PII_READERS_SQL = _pii_readers_sql()
+
+REVIEWED_PRIVILEGES = ["SELECT", "INSERT", "UPDATE", "DELETE"]
+
+
+def access_recertification(role_grants: DataFrame, user_grants: DataFrame, tables: DataFrame,
+                           access_history: DataFrame, as_of: datetime, days: int = 30) -> DataFrame:
+    """Every read and write privilege on a live table, with its holders and their use of it in the window.
+
+    The log is reduced to the latest use per user, table and kind (read or
+    write) before it meets any grant. A use counts for each privilege and
+    role that permits it.
+    """
+    live = tables.filter(F.col("DELETED").isNull()).select("TABLE_ID", "TABLE_CATALOG", "TABLE_SCHEMA", "TABLE_NAME")
+    reviewed = cut_lineage(
+        role_grants.filter(F.col("DELETED_ON").isNull() & F.col("GRANTED_ON").isin("TABLE", "VIEW")
+                           & F.col("PRIVILEGE").isin(REVIEWED_PRIVILEGES))
+        .select("TABLE_CATALOG", "TABLE_SCHEMA", F.col("NAME").alias("TABLE_NAME"),
+                F.col("GRANTEE_NAME").alias("ROLE_NAME"), "PRIVILEGE")
+        .join(live, ["TABLE_CATALOG", "TABLE_SCHEMA", "TABLE_NAME"]).distinct())
+    held = cut_lineage(held_roles(user_grants, role_grants))
+    window = in_window(access_history, as_of, days)
+
+    def uses(objects: str, writes: bool) -> Column:
+        ids = F.coalesce(F.col(f"{objects}.objectId"), F.array().cast("array<bigint>"))
+        return F.transform(ids, lambda x: F.struct(x.alias("TABLE_ID"), F.lit(writes).alias("WRITES")))
+
+    each = F.inline(F.concat(uses("DIRECT_OBJECTS_ACCESSED", False), uses("OBJECTS_MODIFIED", True)))
+    used = (window.select("USER_NAME", "QUERY_START_TIME", each).filter(F.col("TABLE_ID").isNotNull())
+            .groupBy("USER_NAME", "TABLE_ID", "WRITES").agg(F.max("QUERY_START_TIME").alias("LAST_USED")))
+    key = ["TABLE_ID", "ROLE_NAME", "PRIVILEGE"]
+    active = (reviewed.select(*key, (F.col("PRIVILEGE") != "SELECT").alias("WRITES")).join(used, ["TABLE_ID", "WRITES"])
+              .join(held, ["USER_NAME", "ROLE_NAME"], "left_semi")
+              .groupBy(*key).agg(F.count(F.lit(1)).alias("ACTIVE_HOLDERS"), F.max("LAST_USED").alias("LAST_USED")))
+    holders = held.groupBy("ROLE_NAME").agg(F.count(F.lit(1)).alias("HOLDERS"))
+    return (reviewed.join(holders, "ROLE_NAME", "left").join(active, key, "left")
+            .select("TABLE_ID", "TABLE_CATALOG", "TABLE_SCHEMA", "TABLE_NAME", "ROLE_NAME", "PRIVILEGE",
+                    F.coalesce("HOLDERS", F.lit(0)).alias("HOLDERS"),
+                    F.coalesce("ACTIVE_HOLDERS", F.lit(0)).alias("ACTIVE_HOLDERS"), "LAST_USED"))
+
+
+ACCESS_RECERTIFICATION_SQL = """
+WITH RECURSIVE held(USER_NAME, ROLE_NAME) AS (
+  SELECT GRANTEE_NAME, unnest([ROLE, 'PUBLIC']) FROM user_grants WHERE DELETED_ON IS NULL
+  UNION SELECT h.USER_NAME, g.NAME FROM held h JOIN role_grants g ON g.GRANTEE_NAME = h.ROLE_NAME
+  WHERE g.DELETED_ON IS NULL AND g.GRANTED_ON = 'ROLE'),
+reviewed AS (SELECT DISTINCT t.TABLE_ID, t.TABLE_CATALOG, t.TABLE_SCHEMA, t.TABLE_NAME, g.GRANTEE_NAME AS ROLE_NAME, g.PRIVILEGE
+  FROM role_grants g JOIN catalog_tables t ON t.DELETED IS NULL AND t.TABLE_CATALOG = g.TABLE_CATALOG
+    AND t.TABLE_SCHEMA = g.TABLE_SCHEMA AND t.TABLE_NAME = g.NAME
+  WHERE g.DELETED_ON IS NULL AND g.GRANTED_ON IN ('TABLE', 'VIEW') AND g.PRIVILEGE IN ('SELECT', 'INSERT', 'UPDATE', 'DELETE')),
+w AS (SELECT * FROM access_history WHERE QUERY_START_TIME >= TIMESTAMP '2026-11-01 00:00:00'),
+used AS (SELECT USER_NAME, QUERY_START_TIME, false AS WRITES, unnest(DIRECT_OBJECTS_ACCESSED).objectId AS TABLE_ID FROM w
+  UNION ALL SELECT USER_NAME, QUERY_START_TIME, true, unnest(OBJECTS_MODIFIED).objectId FROM w)
+SELECT r.*, (SELECT count(DISTINCT USER_NAME) FROM held h WHERE h.ROLE_NAME = r.ROLE_NAME) AS HOLDERS,
+       count(DISTINCT u.USER_NAME) AS ACTIVE_HOLDERS, max(u.QUERY_START_TIME) AS LAST_USED
+FROM reviewed r LEFT JOIN (SELECT used.*, h.ROLE_NAME FROM used JOIN held h USING (USER_NAME)) u
+  ON u.TABLE_ID = r.TABLE_ID AND u.ROLE_NAME = r.ROLE_NAME AND u.WRITES = (r.PRIVILEGE <> 'SELECT')
+GROUP BY ALL
+"""

@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.graph import cut_lineage, reachable_pairs
-from ..rules import LINEAGE_MAX_DISTANCE, LINEAGE_MIN_DISTANCE
+from ..functions.names import stripped
+from ..rules import LINEAGE_MAX_DISTANCE, LINEAGE_MIN_DISTANCE, SENSITIVITY_TAG, SENSITIVITY_VALUES
 
 EDGE_KEY = ["SOURCE_OBJECT_NAME", "SOURCE_DOMAIN", "TARGET_OBJECT_NAME", "TARGET_DOMAIN"]
 
@@ -28,11 +29,6 @@ def clamp_distance(distance: int | None) -> int:
     return max(LINEAGE_MIN_DISTANCE, min(LINEAGE_MAX_DISTANCE, d))
 
 
-def stripped(name: str) -> Column:
-    """A name without white space of any kind around it."""
-    return F.regexp_replace(name, r"^\s+|\s+$", "")
-
-
 def trimmed_edges(edges: DataFrame) -> DataFrame:
     """Distinct edges by identity, with endpoint names trimmed of surrounding blanks."""
     return (edges.select(stripped("SOURCE_OBJECT_NAME").alias("SOURCE_OBJECT_NAME"),
@@ -310,3 +306,48 @@ FROM parts JOIN starts ON starts.START = parts.START
 
 
 PII_LINEAGE_PROPAGATION_SQL = _propagation_sql()
+
+
+def propagate_sensitivity(edges: DataFrame, tag_refs: DataFrame) -> DataFrame:
+    """Columns tagged lower than a column upstream of them, with the level they should have.
+
+    Levels flow along column lineage of any length. The walk carries a
+    column's level, not its name, so it visits each column at most once per
+    level. OWN_LEVEL is null for untagged columns and for tags that name no
+    known level.
+    """
+    level = F.array_position(F.array(*map(F.lit, SENSITIVITY_VALUES)), F.upper(stripped("TAG_VALUE")))
+    database, schema, name = SENSITIVITY_TAG
+    parts = ("OBJECT_DATABASE", "OBJECT_SCHEMA", "OBJECT_NAME", "COLUMN_NAME")
+    own = cut_lineage(
+        tag_refs.filter(F.col("OBJECT_DELETED").isNull() & (F.col("DOMAIN") == "COLUMN") & (F.col("TAG_DATABASE") == database)
+                        & (F.col("TAG_SCHEMA") == schema) & (F.col("TAG_NAME") == name))
+        .select(F.concat(*(x for p in parts for x in (F.lit("."), stripped(p)))).substr(F.lit(2), F.lit(1 << 30)).alias("NODE"),
+                level.alias("START"))
+        .filter((F.col("START") > 0) & F.col("NODE").isNotNull()).groupBy("NODE").agg(F.max("START").alias("START")))
+    steps = (trimmed_edges(edges).filter((F.col("SOURCE_DOMAIN") == "COLUMN") & (F.col("TARGET_DOMAIN") == "COLUMN"))
+             .select(F.col("SOURCE_OBJECT_NAME").alias("SRC"), F.col("TARGET_OBJECT_NAME").alias("DST")))
+    found = reachable_pairs(own, steps).groupBy("NODE").agg(F.max("START").alias("INHERITED"))
+
+    def named(rank: str) -> Column:
+        return F.get(F.array(*map(F.lit, SENSITIVITY_VALUES)), (F.col(rank) - 1).cast("int"))
+    return (found.join(own, "NODE", "left").filter(F.col("START").isNull() | (F.col("INHERITED") > F.col("START")))
+            .select(F.col("NODE").alias("COLUMN_FULL_NAME"), named("START").alias("OWN_LEVEL"),
+                    named("INHERITED").alias("INHERITED_LEVEL")))
+
+
+PROPAGATE_SENSITIVITY_SQL = """
+WITH RECURSIVE own AS (
+  SELECT concat_ws('.', trim(OBJECT_DATABASE), trim(OBJECT_SCHEMA), trim(OBJECT_NAME), trim(COLUMN_NAME)) AS NODE,
+         max(list_position(['PUBLIC', 'INTERNAL', 'CONFIDENTIAL', 'RESTRICTED'], upper(trim(TAG_VALUE)))) AS LEVEL
+  FROM tag_refs WHERE OBJECT_DELETED IS NULL AND DOMAIN = 'COLUMN' AND TAG_DATABASE = 'GOVERNANCE_DB' AND TAG_SCHEMA = 'TAGS'
+    AND TAG_NAME = 'SENSITIVITY' AND upper(trim(TAG_VALUE)) IN ('PUBLIC', 'INTERNAL', 'CONFIDENTIAL', 'RESTRICTED') GROUP BY ALL),
+edges AS (SELECT DISTINCT trim(SOURCE_OBJECT_NAME) AS SRC, trim(TARGET_OBJECT_NAME) AS DST FROM lineage_edges
+          WHERE SOURCE_DOMAIN = 'COLUMN' AND TARGET_DOMAIN = 'COLUMN'),
+walk(NODE, LEVEL) AS (SELECT e.DST, o.LEVEL FROM own o JOIN edges e ON e.SRC = o.NODE
+  UNION SELECT e.DST, w.LEVEL FROM walk w JOIN edges e ON e.SRC = w.NODE),
+inherited AS (SELECT NODE, max(LEVEL) AS LEVEL FROM walk GROUP BY NODE)
+SELECT i.NODE AS COLUMN_FULL_NAME, ['PUBLIC', 'INTERNAL', 'CONFIDENTIAL', 'RESTRICTED'][o.LEVEL] AS OWN_LEVEL,
+       ['PUBLIC', 'INTERNAL', 'CONFIDENTIAL', 'RESTRICTED'][i.LEVEL] AS INHERITED_LEVEL
+FROM inherited i LEFT JOIN own o USING (NODE) WHERE o.LEVEL IS NULL OR i.LEVEL > o.LEVEL
+"""

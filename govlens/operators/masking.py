@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from ..functions.masks import typed_category_mask
-from ..functions.names import category_of_name
+from ..functions.names import category_of_name, stripped
 from ..rules import (CATEGORY_MASK_EXEMPT_ROLES, PII_NAME_PATTERNS, POLICY_ALLOWED_ROLES,
                      POLICY_ALLOWED_ROLES_DEFAULT, POLICY_STRING_MASK, SENSITIVITY_TAG,
                      TAG_MASK_EXEMPT_ROLES, TAG_REDACTION)
@@ -219,3 +219,27 @@ SELECT SOURCE_SYSTEM, count(*) AS ROWS, count(*) FILTER (WHERE contains(EMAIL, '
        count(DISTINCT EMAIL) AS DISTINCT_EMAILS
 FROM ({MASK_BY_POLICY_SQL}) GROUP BY SOURCE_SYSTEM
 """
+
+
+#: Columns of the governed table whose values must not show in a masked copy.
+PROTECTED_COLUMNS = ["EMAIL", "PHONE", "SSN", "STREET_ADDRESS", "POSTAL_CODE", "CARD_NUMBER", "IP_ADDRESS", "IBAN",
+                     "TAX_ID", "DIAGNOSIS"]
+
+
+def masked_copy_leaks(records: DataFrame, masked: DataFrame, key: str = "RECORD_ID",
+                      protected: Sequence[str] = PROTECTED_COLUMNS) -> DataFrame:
+    """Every protected value that the masked row of the same record still shows, ignoring case.
+
+    One row per record, protected column and text column of ``masked`` that
+    contains the value. Values are compared without white space around them;
+    null and empty ones can't leak. Only finds are unfolded into rows.
+    """
+    texts = [f.name for f in masked.schema.fields if isinstance(f.dataType, StringType)]
+    own = records.select(key, F.array(*(F.struct(
+        F.lit(c).alias("name"), F.lower(stripped(c)).alias("value")) for c in protected)).alias("_OWN"))
+    copy = masked.select(key, F.array(*(F.struct(
+        F.lit(c).alias("name"), F.lower(c).alias("text")) for c in texts)).alias("_COPY"))
+    found = F.flatten(F.transform(F.filter("_OWN", lambda v: v["value"] != ""), lambda v: F.transform(
+        F.filter("_COPY", lambda t: F.contains(t["text"], v["value"])),
+        lambda t: F.struct(v["name"].alias("PROTECTED_COLUMN"), t["name"].alias("FOUND_IN")))))
+    return own.join(copy, key).select(key, F.inline(found)).distinct()

@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.names import stripped
 from ..rules import CONTACT_PURPOSES, DEFAULT_CONTACT_PURPOSE
 
 OWNER_TAG = "DATA_OWNER"
@@ -131,6 +132,84 @@ def assign_contacts(existing_refs: DataFrame, requests: DataFrame) -> tuple[Data
     return new_refs, created
 
 
+#: The name columns that identify an object, by the kind that a request names.
+_NAMED_BY = {"TABLE": 3, "VIEW": 3, "SCHEMA": 2, "DATABASE": 1}
+_NAMES = ["OBJECT_DATABASE", "OBJECT_SCHEMA", "OBJECT_NAME"]
+
+
+def valid_contact_requests(requests: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Contact requests in a common form, and those that name no object that can have a contact.
+
+    Views count as tables, names that the kind of object doesn't need are
+    cleared, and the purpose is one of the known ones.
+    """
+    kind = F.upper("OBJECT_DOMAIN")
+    needed = F.coalesce(*(F.when(kind == k, F.lit(n)) for k, n in _NAMED_BY.items()), F.lit(0))
+    given = F.when(F.col(_NAMES[0]).isNull(), 0).when(F.col(_NAMES[1]).isNull(), 1).when(F.col(_NAMES[2]).isNull(), 2).otherwise(3)
+    valid = (needed > 0) & (given >= needed)
+    purpose = F.upper(stripped("PURPOSE"))
+    email = F.nullif(F.col("EMAIL"), F.lit(""))
+    common = requests.filter(valid).select(
+        "REQUESTED_ON", "REQUEST_ID", "CONTACT_NAME", email.alias("EMAIL"),
+        F.when(purpose.isin(CONTACT_PURPOSES), purpose).otherwise(F.lit(DEFAULT_CONTACT_PURPOSE)).alias("PURPOSE"),
+        F.when(kind == "VIEW", "TABLE").otherwise(kind).alias("OBJECT_DOMAIN"),
+        *(F.when(needed > i, F.col(c)).alias(c) for i, c in enumerate(_NAMES)))
+    return common, requests.filter(~valid)
+
+
+def assignments_in_force(valid: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(contacts with their email address, the last assignment per object and purpose).
+
+    A contact keeps the address of the first request that names it.
+    """
+    when = F.struct("REQUESTED_ON", "REQUEST_ID")
+    contacts = valid.groupBy("CONTACT_NAME").agg(F.min(F.struct(when.alias("at"), "EMAIL"))["EMAIL"].alias("EMAIL"))
+    last = (valid.groupBy("OBJECT_DOMAIN", *_NAMES, "PURPOSE")
+            .agg(F.max(F.struct(when.alias("at"), "CONTACT_NAME"))["CONTACT_NAME"].alias("CONTACT_NAME")))
+    return contacts, last
+
+
+def contacts_in_force(inventory: DataFrame, contacts: DataFrame, assignments: DataFrame) -> DataFrame:
+    """For every table and purpose the contact set on the table, else on its schema, else on its database.
+
+    Each object's contacts are gathered into one small map (at most one per
+    purpose), so tables are joined once per kind of object and only then
+    unfolded by purpose.
+    """
+    named = assignments.join(contacts, "CONTACT_NAME")
+    rows = inventory.select("TABLE_ID", "TABLE_CATALOG", "TABLE_SCHEMA", "TABLE_NAME")
+    table = ["TABLE_CATALOG", "TABLE_SCHEMA", "TABLE_NAME"]
+    for kind in ("TABLE", "SCHEMA", "DATABASE"):
+        keys = table[:_NAMED_BY[kind]]
+        found = (named.filter(F.col("OBJECT_DOMAIN") == kind)
+                 .groupBy(*(F.col(c).alias(k) for c, k in zip(_NAMES, keys)))
+                 .agg(F.map_from_entries(F.collect_list(F.struct(
+                     "PURPOSE", F.struct("CONTACT_NAME", "EMAIL", F.lit(kind).alias("SET_ON"))))).alias(f"_{kind}")))
+        rows = rows.join(found, keys, "left")
+    purposes = F.array(*map(F.lit, [*CONTACT_PURPOSES, DEFAULT_CONTACT_PURPOSE]))
+    each = rows.withColumn("PURPOSE", F.explode(F.array_distinct(purposes)))
+    chosen = F.coalesce(*(F.try_element_at(F.col(f"_{kind}"), F.col("PURPOSE")) for kind in ("TABLE", "SCHEMA", "DATABASE")))
+    return each.select("TABLE_ID", *table, "PURPOSE", chosen.alias("_C")).select("TABLE_ID", *table, "PURPOSE", "_C.*")
+
+
+CONTACTS_IN_FORCE_SQL = """
+WITH r AS (SELECT * EXCLUDE (PURPOSE, OBJECT_DOMAIN, EMAIL), nullif(EMAIL, '') AS EMAIL,
+    CASE WHEN upper(trim(PURPOSE)) IN ('ACCESS_APPROVAL', 'SECURITY_COMPLIANCE', 'SUPPORT') THEN upper(trim(PURPOSE)) ELSE 'STEWARD' END AS PURPOSE,
+    replace(upper(OBJECT_DOMAIN), 'VIEW', 'TABLE') AS KIND FROM contact_requests),
+v AS (SELECT * FROM r WHERE OBJECT_DATABASE IS NOT NULL AND (KIND = 'DATABASE' OR OBJECT_SCHEMA IS NOT NULL AND (
+    KIND = 'SCHEMA' OR KIND = 'TABLE' AND OBJECT_NAME IS NOT NULL))),
+mails AS (SELECT DISTINCT ON (CONTACT_NAME) CONTACT_NAME, EMAIL FROM v ORDER BY CONTACT_NAME, REQUESTED_ON, REQUEST_ID),
+hits AS (SELECT t.TABLE_ID, v.*, row_number() OVER (PARTITION BY t.TABLE_ID, v.PURPOSE
+    ORDER BY list_position(['TABLE', 'SCHEMA', 'DATABASE'], KIND), REQUESTED_ON DESC, REQUEST_ID DESC) AS n
+  FROM catalog_tables t JOIN v ON v.OBJECT_DATABASE = t.TABLE_CATALOG AND (KIND = 'DATABASE' OR v.OBJECT_SCHEMA = t.TABLE_SCHEMA AND (
+    KIND = 'SCHEMA' OR v.OBJECT_NAME = t.TABLE_NAME)))
+SELECT t.TABLE_ID, t.TABLE_CATALOG, t.TABLE_SCHEMA, t.TABLE_NAME, p.PURPOSE, h.CONTACT_NAME, m.EMAIL, h.KIND AS SET_ON
+FROM catalog_tables t CROSS JOIN (SELECT unnest(['STEWARD', 'ACCESS_APPROVAL', 'SECURITY_COMPLIANCE', 'SUPPORT']) AS PURPOSE) p
+LEFT JOIN hits h ON h.TABLE_ID = t.TABLE_ID AND h.PURPOSE = p.PURPOSE AND h.n = 1
+LEFT JOIN mails m ON m.CONTACT_NAME = h.CONTACT_NAME
+WHERE t.DELETED IS NULL AND t.TABLE_SCHEMA <> 'INFORMATION_SCHEMA' AND t.TABLE_TYPE IN ('BASE TABLE', 'VIEW') AND t.TABLE_CATALOG IS NOT NULL
+"""
+
 _REFS_SQL = """
 WITH live AS (SELECT DISTINCT TABLE_CATALOG, TABLE_SCHEMA, TABLE_NAME, TABLE_OWNER FROM catalog_tables
               WHERE DELETED IS NULL),

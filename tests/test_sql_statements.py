@@ -50,7 +50,7 @@ def duck(data_root):
     cons = {}
     for folder in ("sf0.001", "odd"):
         con = duckdb.connect()
-        for t in [*GOVERNANCE_RELATIONS, "security_findings"]:
+        for t in [*GOVERNANCE_RELATIONS, "security_findings", "comment_history", "contact_requests"]:
             con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{relation_path(os.path.join(data_root, folder), t)}')")
         cons[folder] = con
     return cons
