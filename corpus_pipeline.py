@@ -8,8 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from govlens.functions.graph import stored
 from govlens.llm import benchmark, lines, pieces, simhash, toxicity
-from govlens.llm.rows import stored
 from govlens.sources.tables import read_relation
 
 

@@ -7,7 +7,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .rows import let, packed, row_ref, stored
+from ..functions.graph import stored
+from .rows import let, packed, row_ref
 
 #: Words that must stand together to count as benchmark text; a shorter item counts as a whole.
 WINDOW = 13

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .rows import let, packed, row_ref, stored
+from ..functions.graph import stored
+from .rows import let, packed, row_ref
 
 WINDOW = 3
 #: A line ends with a line break or with the end of a sentence, so that a passage is found in

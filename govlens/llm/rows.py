@@ -8,20 +8,6 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..session import scratch_path
-
-
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` to a new folder in the shared checkpoint storage and read it back.
-
-    The result no longer depends on the jobs before it, so a lost executor repeats only the
-    read. A join with it shuffles both sides anew, which lets adaptive execution split a key
-    that holds a large share of the rows.
-    """
-    path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
 
 def packed(df: DataFrame) -> Column:
     """All columns of ``df`` in one struct, so that added columns can't clash with them."""

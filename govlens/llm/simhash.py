@@ -18,8 +18,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .components import components
-from .rows import packed, stored
+from ..functions.graph import components, stored
+from .rows import packed, row_ref
 
 BITS = 64
 #: A bucket of more fingerprints than this isn't compared pair by pair, see ``_crowded_links``.
@@ -188,7 +188,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     Documents whose fingerprints differ in at most ``distance`` (even) bits are linked; a group is
     everything reachable over links. Returns ``row`` (the other columns of ``docs`` as a struct),
-    ``fp`` and ``component_id``, the smallest id in the group. Equal fingerprints are gathered first,
+    ``fp``, ``root`` (the group's smallest fingerprint) and ``component_id``, the smallest id in the group. Equal fingerprints are gathered first,
     so the search sees each once. Null and empty texts have fingerprint 0 and are linked to each
     other; null ids are never a group's smallest unless it has no other; repeated rows each return.
     """
@@ -197,14 +197,18 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     roots = components(links(distinct.select("fp"), distance))
     joined = distinct.join(roots, distinct["fp"] == roots["node"], "left").select("fp", "least", F.coalesce("root", "fp").alias("root"))
     groups = joined.groupBy("root").agg(F.min("least").alias("component_id"))
-    named = stored(joined.join(groups, "root").select("fp", "component_id"), "simhash_groups")
-    return rows.join(named, "fp").select("row", "fp", "component_id")
+    named = stored(joined.join(groups, "root").select("fp", "root", "component_id"), "simhash_groups")
+    return rows.join(named, "fp").select("row", "fp", "root", "component_id")
 
 
 def representatives(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 3,
                     distance: int = 2) -> DataFrame:
-    """``docs`` with one document of each group: that with the smallest id (of equal ids, one row)."""
-    found = near_duplicates(docs, id_col, text_col, shingle, distance)
-    keep = found.select(F.col("component_id").alias("keep_id")).distinct()
-    kept = docs.join(keep, docs[id_col].eqNullSafe(keep["keep_id"]), "left_semi")
-    return kept.dropDuplicates([id_col])
+    """``docs`` with one document of each group: that with the smallest id, null ids last.
+
+    Ids needn't be unique: documents that share one but aren't near duplicates are all kept.
+    """
+    ref = row_ref(docs[id_col], docs[text_col]).alias("ref")
+    found = near_duplicates(docs.select(docs[id_col].alias("id"), ref, docs[text_col].alias("text")), "id", "text", shingle, distance)
+    best = found.groupBy("root").agg(F.min(F.struct(F.col("row.id").isNull().alias("last"), "row.id", "row.ref")).alias("best"))
+    keep = stored(best.select("best.ref"), "simhash_kept")
+    return docs.select(packed(docs).alias("row"), ref).join(keep, "ref", "left_semi").dropDuplicates(["ref"]).select("row.*")

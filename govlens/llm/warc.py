@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
-from .rows import stored
+from ..functions.graph import stored
 
 END = "\r\n\r\n"
 #: Where a record ends and the next begins. A payload that holds this text is written in chunks.

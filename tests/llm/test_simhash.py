@@ -6,8 +6,8 @@ import numpy as np
 import pytest
 import xxhash
 
+from govlens.functions.graph import components
 from govlens.llm import simhash
-from govlens.llm.components import components
 
 
 def brute_groups(values, distance):
@@ -68,3 +68,11 @@ def test_odd_rows(spark):
     kept = simhash.representatives(docs)
     assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == [3, 7, 9]
     assert simhash.near_duplicates(docs.limit(0)).count() == 0
+
+
+def test_different_documents_with_one_id_both_stay(spark):
+    rows = [(1, "a first text that stands alone here"), (1, "quite another story under the same number"), (None, "no number but words"),
+            (None, "also unnumbered yet about other things"), (2, "no number but words")]
+    kept = simhash.representatives(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(r.text for r in kept.collect()) == sorted({text for _, text in rows})
+    assert {r.doc_id for r in kept.collect() if r.text == "no number but words"} == {2}
