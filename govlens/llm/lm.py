@@ -1,109 +1,128 @@
-"""Documents scored by the difference between their losses under two n-gram models."""
+"""Documents scored by the difference between their losses under two n-gram models.
+
+Both models keep exact counts of all words and pairs of words. The documents are dealt into blocks. Each block
+counts its own words and pairs, a shuffle sums them over all blocks, and every block gets back the totals of what
+it holds. So no task needs a whole model, and a frequent pair has one row a block however often it occurs.
+"""
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions.graph import stored
 from .rows import packed
 
-#: The shared vocabulary: the most frequent words; all others count as one unknown word.
-VOCABULARY = 1 << 15
-#: Pairs of words are counted in this many cells; both models lose equally by chance collisions.
-CELLS = 1 << 20
 #: Share of a word's probability that comes from its overall frequency, the rest from the word before.
 SMOOTHING = 0.3
-#: Different words that a task gathers before it passes on their counts.
+#: Characters of text that are scored at once.
+BLOCK_CHARS = 8_000_000
+#: Words whose keys a task remembers.
 HELD_WORDS = 500_000
 
+#: Stands before the first word of each text.
+START = np.uint64(0xD1B54A32D192ED03)
+_MIX = np.uint64(0x9E3779B97F4A7C15)
+
+
+class _Keys(dict):
+    """64-bit keys of words, the same in every task."""
+
+    def __missing__(self, word: str) -> int:
+        if len(self) >= HELD_WORDS:
+            self.clear()
+        self[word] = key = int.from_bytes(blake2b(word.encode(), digest_size=8).digest(), "little")
+        return key
 
-def _words(text: str | None) -> list[str]:
-    return (text or "").lower().split()
 
+def _read(texts: pa.Array | pa.ChunkedArray, keys: _Keys) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The number of words of each text; for each word in turn its key, that of the word before, and that of both."""
+    found = [(t.as_py() or "").lower().split() for t in texts]
+    sizes = np.array([len(x) for x in found], np.int64)
+    words = np.fromiter((keys[w] for x in found for w in x), np.uint64, int(sizes.sum()))
+    before = np.roll(words, 1)
+    before[(np.cumsum(sizes) - sizes)[sizes > 0]] = START
+    return sizes, words, before, before * _MIX + words
+
+
+def _deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Adds the block of each text."""
+    first, chars = TaskContext.get().partitionId() << 32, 0
+    for batch in batches:
+        ends = chars + np.cumsum([len(t.as_py() or "") for t in batch.column(1)], dtype=np.int64)
+        chars = int(ends[-1]) if len(ends) else chars
+        yield pa.record_batch([*batch.columns, pa.array(first + ends // BLOCK_CHARS)], ["row", "text", "block"])
 
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def table() -> pa.RecordBatch:
-        return pa.record_batch([pa.array(list(counts), pa.string()), pa.array(counts.values(), pa.int64())], ["word", "n"])
 
-    counts: Counter[str] = Counter()
+def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How often each block has each word, each pair and the start of a text (columns text, block)."""
+    keys = _Keys()
     for batch in batches:
-        for text in batch.column(0):
-            counts.update(_words(text.as_py()))
-            if len(counts) > HELD_WORDS:
-                yield table()
-                counts.clear()
-    yield table()
-
-
-def vocabulary(docs: DataFrame, text_col: str = "text", size: int = VOCABULARY) -> dict[str, int]:
-    """Ids from 1 for the ``size`` - 1 most frequent words of all texts; ties go to the lesser word."""
-    counts = docs.select(text_col).mapInArrow(_count_words, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    return {r.word: i for i, r in enumerate(counts.orderBy(F.desc("n"), "word").limit(size - 1).collect(), 1)}
-
-
-def _cells(text: str | None, ids: dict[str, int]) -> tuple[np.ndarray, np.ndarray]:
-    """The word ids of a text and the cell of each word with the one before it (0 before the first)."""
-    words = np.array([ids.get(w, 0) for w in _words(text)], np.uint64)
-    before = np.concatenate((np.zeros(min(1, len(words)), np.uint64), words[:-1]))
-    mixed = (before * np.uint64(VOCABULARY) + words + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15)
-    return words.astype(np.int64), (mixed >> np.uint64(40)).astype(np.int64) % CELLS
-
-
-class Model:
-    """Interpolated bigram counts; ``loss`` gives minus the log probability of each word."""
-
-    def __init__(self, docs: DataFrame, ids: dict[str, int], text_col: str = "text"):
-        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            totals = np.zeros(VOCABULARY + CELLS, np.int64)
-            for batch in batches:
-                for text in batch.column(0):
-                    words, cells = _cells(text.as_py(), ids)
-                    np.add.at(totals, words, 1)
-                    np.add.at(totals, cells + VOCABULARY, 1)
-            used = np.flatnonzero(totals)
-            yield pa.record_batch([pa.array(used.astype(np.int32)), pa.array(totals[used])], ["cell", "n"])
-
-        counted = docs.select(text_col).mapInArrow(count, "cell int, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
-        totals = np.zeros(VOCABULARY + CELLS)
-        totals[counted["cell"].to_numpy()] = counted["n"].to_numpy()
-        single = totals[:VOCABULARY]
-        self.single = ((single + 1) / (single.sum() + VOCABULARY)).astype(np.float32)
-        self.count = single.astype(np.float32)
-        self.pairs = totals[VOCABULARY:].astype(np.float32)
-
-    def loss(self, words: np.ndarray, cells: np.ndarray) -> np.ndarray:
-        before = np.concatenate((np.zeros(min(1, len(words)), np.int64), words[:-1]))
-        follows = np.minimum(self.pairs[cells] / np.maximum(self.count[before], 1), 1)
-        return -np.log(SMOOTHING * self.single[words] + (1 - SMOOTHING) * follows)
+        blocks = batch.column(1).to_numpy()
+        edges = [0, *(np.flatnonzero(np.diff(blocks)) + 1), len(blocks)]
+        for a, b in zip(edges, edges[1:], strict=False):
+            sizes, words, _, pairs = _read(batch.column(0)[a:b], keys)
+            for found, word in ((words, True), (np.append(pairs, np.repeat(START, np.count_nonzero(sizes))), False)):
+                key, n = np.unique(found, return_counts=True)
+                yield pa.record_batch([pa.array(np.repeat(blocks[a:b][:1], len(key))), pa.array(key.view(np.int64)),
+                                       pa.array(np.full(len(key), word)), pa.array(n.astype(np.int64))], ["block", "key", "word", "n"])
+
+
+def _totals(dealt: DataFrame, target: DataFrame) -> DataFrame:
+    """By block and key the counts over all documents (n) and over the target (m).
+
+    Pairs that occur once in all and never in the target are left out: what a block misses is such a pair.
+    """
+    shape = "block long, key long, word boolean, n long"
+    own = dealt.select("text", "block").mapInArrow(_count, shape).select("block", "key", "word", "n", F.lit(0).cast("long").alias("m"))
+    wanted = target.select("text", F.lit(-1).cast("long").alias("block")).mapInArrow(_count, shape)
+    both = own.union(wanted.select("block", "key", "word", F.lit(0).cast("long"), "n"))
+    same = Window.partitionBy("key", "word")
+    return both.select("block", "key", "word", F.sum("n").over(same).alias("n"), F.sum("m").over(same).alias("m")).where(
+        "word or block >= 0 and (n > 1 or m > 0)")
 
 
 def cross_entropy_difference(docs: DataFrame, target: DataFrame, text_col: str = "text") -> DataFrame:
     """How much better the language of ``target`` explains each document than that of ``docs`` as a whole.
 
-    Both models count every document of their side, over one vocabulary and with the same smoothing. Returns
+    Both models count every word and pair of their side, over one vocabulary and with the same smoothing. Returns
     ``row`` (the other columns of ``docs``), n_tokens, target_loss and background_loss (mean loss per word) and
     score, their difference: the lower, the closer to the target. Texts without words have 0 in all. An empty target
     knows no word, so that all are equally unlikely.
     """
-    ids = vocabulary(docs, text_col)
-    wanted, background = Model(target, ids, text_col), Model(docs, ids, text_col)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = []
-            for text in batch.column(1):
-                words, cells = _cells(text.as_py(), ids)
-                n = max(1, len(words))
-                found.append((len(words), float(wanted.loss(words, cells).sum() / n), float(background.loss(words, cells).sum() / n)))
-            n, a, b = (np.array(x) for x in zip(*found, strict=True)) if found else [np.zeros(0)] * 3
-            yield pa.record_batch([batch.column(0), pa.array(n, pa.int64()), pa.array(a), pa.array(b), pa.array(a - b)], names)
+    rows = docs.select(packed(docs.drop(text_col)).alias("row"), docs[text_col].alias("text"))
+    dealt = stored(rows.mapInArrow(_deal, rows.select("*", F.lit(0).cast("long").alias("block")).schema), "lm_blocks")
+    totals = stored(_totals(dealt, target.select(target[text_col].alias("text"))), "lm_totals")
+    words = totals.where("word").groupBy("key").agg(F.max("n").alias("n"), F.max("m").alias("m"))
+    size, *sums = words.agg(F.count("key"), F.coalesce(F.sum("m"), F.lit(0)), F.coalesce(F.sum("n"), F.lit(0))).first()
+
+    def score(texts: pa.Table, known: pa.Table) -> pa.Table:
+        lengths, own, before, pairs = _read(texts["text"], _Keys())
+        key = known["key"].to_numpy().view(np.uint64)
+        order = np.argsort(key)
+        key = key[order]
+        text = np.repeat(np.arange(len(lengths)), lengths)
+        losses = []
+        for name, total, unseen in (("m", sums[0], 0), ("n", sums[1], 1)):
+            counts = known[name].to_numpy()[order]
+
+            def count(wanted: np.ndarray, counts: np.ndarray = counts, unseen: int = unseen) -> np.ndarray:
+                at = np.minimum(np.searchsorted(key, wanted), len(key) - 1)
+                return np.where(key[at] == wanted, counts[at], unseen)
+            single = (count(own) + 1) / (total + size)
+            follows = np.minimum(count(pairs) / np.maximum(count(before), 1), 1)
+            loss = -np.log(SMOOTHING * single + (1 - SMOOTHING) * follows)
+            losses.append(np.bincount(text, loss, len(lengths)) / np.maximum(lengths, 1))
+        return pa.table([texts["row"], pa.array(lengths), *map(pa.array, losses), pa.array(losses[0] - losses[1])], names)
 
     names = ["row", "n_tokens", "target_loss", "background_loss", "score"]
-    rows = docs.select(packed(docs.drop(text_col)).alias("row"), docs[text_col].alias("text"))
     zero = F.lit(0.0)
-    return rows.mapInArrow(run, rows.select("row", F.lit(0).cast("long").alias(names[1]), *(zero.alias(x) for x in names[2:])).schema)
+    shape = rows.select("row", F.lit(0).cast("long").alias(names[1]), *(zero.alias(x) for x in names[2:])).schema
+    held = totals.where("block >= 0").groupBy("block")
+    return dealt.groupBy("block").cogroup(held).applyInArrow(score, shape)

@@ -7,27 +7,38 @@ from collections import Counter
 from govlens.llm import lm
 
 
+def losses(side, text, vocabulary):
+    """The same loss with dictionaries."""
+    words = [t.lower().split() for t in side]
+    single, pairs = Counter(w for t in words for w in ["", *t] if t), Counter(p for t in words for p in zip(["", *t], t))
+    own, out = text.lower().split(), 0.0
+    for a, b in zip(["", *own], own):
+        follows = min(1, pairs[a, b] / max(1, single[a]))
+        out -= math.log(0.3 * (single[b] + 1) / (sum(single.values()) - single[""] + vocabulary) + 0.7 * follows)
+    return out / max(1, len(own))
+
+
 def test_equals_plain_model(spark):
     rng = random.Random(8)
     texts = [" ".join(rng.choice("ABCdef" if d % 2 else "defghi") for _ in range(rng.randint(0, 30))) for d in range(60)]
     docs = spark.createDataFrame([(d, t, 0) for d, t in enumerate(texts)] + [(99, None, None)], "doc_id long, text string, score int")
     got = {r.row.doc_id: r for r in lm.cross_entropy_difference(docs, docs.where("doc_id % 2 = 1")).collect()}
-
-    def losses(side, text):
-        words = [t.lower().split() for t in side]
-        single, pairs = Counter(w for t in words for w in t), Counter(p for t in words for p in zip(["?", *t], t))
-        own, out = text.lower().split(), 0.0
-        for a, b in zip(["?", *own], own):
-            follows = min(1, pairs[a, b] / max(1, single[a]))
-            out -= math.log(0.3 * (single[b] + 1) / (sum(single.values()) + lm.VOCABULARY) + 0.7 * follows)
-        return out / max(1, len(own))
     for d, t in enumerate(texts):
-        want = losses(texts[1::2], t), losses(texts, t)
+        want = losses(texts[1::2], t, 9), losses(texts, t, 9)
         assert abs(got[d].target_loss - want[0]) < 1e-3 and abs(got[d].background_loss - want[1]) < 1e-3
         assert not t or (got[d].score < 0) == (d % 2 == 1)
     assert got[99].n_tokens == 0 == got[99].score
 
 
+def test_rare_words_keep_their_own_counts(spark):
+    texts = [" ".join(f"w{i}" for i in range(a, a + 1000) for _ in range(2)) for a in range(0, 40_000, 1000)] + ["rare one", "rare two", "odd one"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.row.doc_id: r for r in lm.cross_entropy_difference(docs, docs.where("doc_id in (3, 41)")).collect()}
+    for d in (3, 7, 40, 41, 42):
+        want = losses([texts[3], texts[41]], texts[d], 40_004), losses(texts, texts[d], 40_004)
+        assert abs(got[d].target_loss - want[0]) < 1e-6 and abs(got[d].background_loss - want[1]) < 1e-6
+
+
 def test_empty(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert lm.cross_entropy_difference(docs, docs).count() == 0
