@@ -56,3 +56,18 @@ def test_repeats_in_one_text_keep_the_first(spark):
     text = "One line that comes again and again.\n" * 7
     (row,) = dedup_lines(spark.createDataFrame([(1, text, "", "")], SCHEMA)).collect()
     assert row.text == "One line that comes again and again.\n" * 3 and row.removed_lines >= 4
+
+
+def test_passages_within_long_lines_and_lists(spark):
+    rng = random.Random(5)
+    words = [f"{rng.choice('bdfgklmnprst')}{rng.choice('aeiou')}{i}" for i in range(400)]
+    sentence, names = " ".join(words[:60]), "\n".join(words[100:160])
+    rows = [(1, f"It begins so {sentence} and ends so."), (2, f"Elsewhere they write {sentence} with another end."),
+            (3, f"First list\n{names}\nlast"), (4, f"Second list\n{names}\nend"),
+            (5, "A short part " + " ".join(words[:15]) + " stays.")]
+    got = {r.doc_id: r for r in dedup_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert all(got[d].text == t and got[d].removed_lines is None for d, t in rows if d in (1, 3, 5))
+    assert got[2].text.startswith("Elsewhere they write ") and got[2].text.endswith("with another end.")
+    assert len(got[2].text.split()) < 37 and got[2].kept_lines == 1
+    assert got[4].text.startswith("Second list\n") and got[4].text.endswith("end")
+    assert len(got[4].text.split()) < 33 and got[4].removed_lines > 30
