@@ -7,6 +7,7 @@ import math
 import re
 from collections import Counter
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -17,7 +18,7 @@ from .rows import packed
 #: Labelled pages (those that mark their article) from which the weights are learned.
 SAMPLE = 500
 
-#: Elements that never hold article text, whatever is inside.
+#: Elements that hold no article text, unless they are wrapped around the article.
 DROPPED = set("""script style noscript template head title nav footer aside form button select textarea
     iframe object svg canvas audio video dialog menu""".split())
 #: Words in a class, id or role that mark such elements as well.
@@ -74,21 +75,36 @@ def _ends(found: list[tuple[str, str, bool]]) -> dict[int, int]:
     return ends | dict.fromkeys(opened, len(found))
 
 
-def _kept(found: list[tuple[str, str, bool]], ends: dict[int, int]) -> list[int]:
-    """Positions outside dropped elements. A header counts as the article's own inside of it, else as the site's."""
+def _outside(found: list[tuple[str, str, bool]], ends: dict[int, int], words: list[int], lead: int) -> list[int]:
+    """Positions outside dropped elements; those around ``lead`` or most of the page's words are entered.
+
+    A header counts as the article's own inside of it, else as the site's.
+    """
     keep, i, main_end = [], 0, 0
     while i < len(found):
         tag, _, marked = found[i]
         if tag in MAIN:
             main_end = max(main_end, ends[i])
         elif tag and i in ends and tag not in ("html", "body") and (tag in DROPPED or marked or tag == "header" and i >= main_end):
-            i = ends[i] + (ends[i] < len(found) and found[ends[i]][0] == "/" + tag)
-            continue
+            wraps = (tag == "form" or tag not in DROPPED) and 2 * (words[ends[i]] - words[i]) > words[-1]
+            if not wraps and not i < lead < ends[i]:
+                i = ends[i] + (ends[i] < len(found) and found[ends[i]][0] == "/" + tag)
+                continue
         keep.append(i)
         i += 1
     return keep
 
 
+def _kept(found: list[tuple[str, str, bool]], ends: dict[int, int]) -> list[int]:
+    """Positions outside dropped elements, unless the page's article lies in one and is longer than all the rest."""
+    words = [0, *accumulate(0 if tag else len(text.split()) for tag, text, _ in found)]
+    keep = _outside(found, ends, words, -1)
+    size, lead = max(((words[ends[i]] - words[i], i) for i, x in enumerate(found) if x[0] in MAIN), default=(0, -1))
+    if size > sum(words[i + 1] - words[i] for i in keep):
+        keep = _outside(found, ends, words, lead)
+    return keep
+
+
 def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Counts of words and tags inside and outside the articles of labelled pages (column html)."""
     counts: Counter[tuple[str, bool]] = Counter()

@@ -20,6 +20,15 @@ def test_undeclared_article():
     assert pages.main_text(page, WEIGHT) == WANT
 
 
+def test_marked_wrappers_are_entered():
+    side = "<div class='sidebar'><p>Other things to read</p></div>"
+    for start, end in (("<div class='layout has-sidebar'>", "</div>"), ("<form action=x>", "</form>"), ("<aside>", "</aside>")):
+        assert pages.main_text(f"<body>{start}{side}<article>{TEXT}</article>{side}{end}</body>", WEIGHT) == WANT
+    assert pages.main_text(f"<body><form><div>{TEXT}</div>{side}</form></body>", WEIGHT) == WANT
+    teaser = "<aside><article><p>Read this too</p></article></aside>"
+    assert pages.main_text(f"<body><div>{TEXT}</div>{teaser}</body>", WEIGHT) == WANT
+
+
 def test_odd_pages(spark):
     assert [pages.main_text(x, WEIGHT) for x in (None, "", "<p", "<", "<script>x")] == ["", "", "", "<", ""]
     assert pages.main_text("just text " * 3, WEIGHT) == "just text just text just text"
