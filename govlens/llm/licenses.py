@@ -19,15 +19,45 @@ PHRASES = {
     "mit license": "mit",
 }
 
-#: Notices by label. ``[[...]]`` may be missing; ``{{n}}`` stands for up to n words of any kind.
-#: All other words must stand in the text exactly, in this order.
+
+def _gnu(name: str, version: str, date: str) -> str:
+    """The one-line notices, the notice that the license itself proposes, and the start of its full text."""
+    title = f"GNU {name} General Public License"
+    return " || ".join((
+        f"licensed under the {title} [[version]] [[v]] {version}",
+        f"licensed under the {title} [[version]] v{version}",
+        f"terms of the {title} as published by the Free Software Foundation, [[either]] version {version}",
+        f"terms of the {title} [[version]] [[v]] {version}",
+        f"terms of the {title} [[version]] v{version}",
+        f"{title} Version {version}, {date} {{{{30}}}} Everyone is permitted to copy and distribute verbatim copies of this license document"))
+
+
+#: Notices and license texts by label. ``[[...]]`` may be missing; ``{{n}}`` stands for up to n words of any
+#: kind; ``||`` parts alternatives. All other words must stand in the text exactly, in this order.
 TEMPLATES = {
-    "apache-2.0": "Licensed under the Apache License[[, Version]] 2.0",
-    "gpl-2.0": "licensed under the GNU General Public License[[,]] [[version]] [[v]] 2",
-    "gpl-3.0": "licensed under the GNU General Public License[[,]] [[version]] [[v]] 3",
-    "cc-by-4.0": "licensed under [[a]] [[the]] CC BY 4.0",
-    "cc-by-nc-4.0": "licensed under [[a]] [[the]] CC BY-NC 4.0",
-    "cc-by-sa-4.0": "licensed under [[a]] [[the]] CC BY-SA 4.0",
+    "apache-2.0": """Licensed under the Apache License[[, Version]] 2.0 || Apache License Version 2.0, January 2004 {{8}}
+        Terms and conditions for use, reproduction, and distribution""",
+    "gpl-2.0": _gnu("", "2", "June 1991"),
+    "gpl-3.0": _gnu("", "3", "29 June 2007"),
+    "lgpl-2.0": _gnu("Library", "2", "June 1991"),
+    "lgpl-2.1": _gnu("Lesser", "2.1", "February 1999"),
+    "lgpl-3.0": _gnu("Lesser", "3", "29 June 2007"),
+    "agpl-3.0": _gnu("Affero", "3", "19 November 2007"),
+    "mpl-2.0": """subject to the terms of the Mozilla Public License[[, version]] [[v.]] 2.0
+        || licensed under the Mozilla Public License[[, version]] [[v.]] 2.0
+        || Mozilla Public License Version 2.0 1. Definitions 1.1. Contributor means each individual or legal entity""",
+    "bsd": """Redistribution and use in source and binary forms, with or without modification, are permitted provided
+        that the following conditions are met: {{1}} Redistributions of source code must retain the above copyright
+        notice, this list of conditions and the following disclaimer. {{1}} Redistributions in binary form must
+        reproduce the above copyright notice, this list of conditions and the following disclaimer in the
+        documentation and/or other materials provided with the distribution""",
+    "bsd-3-clause": """Neither the name of {{12}} nor the names of {{4}} contributors may be used to endorse or promote
+        products derived from this software without specific prior written permission""",
+    "cc-by-4.0": "licensed under [[a]] [[the]] CC BY 4.0 || licensed under [[a]] [[the]] Creative Commons Attribution 4.0",
+    "cc-by-nc-4.0": """licensed under [[a]] [[the]] CC BY-NC 4.0
+        || licensed under [[a]] [[the]] Creative Commons Attribution-NonCommercial 4.0""",
+    "cc-by-sa-4.0": """licensed under [[a]] [[the]] CC BY-SA 4.0
+        || licensed under [[a]] [[the]] Creative Commons Attribution-ShareAlike 4.0""",
     "mit-notice": "Released under the [[terms of the]] MIT License",
     "mit-text": """Permission is hereby granted, free of charge, to any person obtaining a copy of {{12}}
         and associated documentation files (the {{2}}), to deal in the {{2}} without restriction, including
@@ -102,7 +132,7 @@ class Automaton:
 
 
 _BASE = [(label, Automaton(text)) for text, label in PHRASES.items()]
-_NOTICES = [(label, Automaton(text)) for label, text in TEMPLATES.items()]
+_NOTICES = [(label, Automaton(text)) for label, texts in TEMPLATES.items() for text in texts.split("||")]
 _STARTS = {a.first for _, a in _BASE + _NOTICES}
 
 

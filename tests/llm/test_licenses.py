@@ -6,7 +6,7 @@ from govlens.llm import licenses
 def test_phrases_and_notices():
     text = "Intro. Licensed under the Apache License, Version 2.0. The MIT-License and the mit license; CC  BY"
     assert licenses.scan(text) == (18, 4, 4, 16, "apache,cc-by,mit", "apache,apache-2.0,cc-by,mit", 0.5 + 0.5 / 4)
-    assert licenses.scan("licensed under the GNU General Public License v3")[5] == "gpl"
+    assert licenses.scan("licensed under the GNU General Public License v3")[5] == "gpl,gpl-3.0"
     assert licenses.scan("licensed under the GNU General Public License v 3")[5] == "gpl,gpl-3.0"
     assert licenses.scan("permit license, gnu general public") == (5, 0, None, None, "", "", 0.0)
     assert licenses.scan(None) == licenses.scan("") == (0, 0, None, None, "", "", 0.0)
@@ -27,6 +27,25 @@ def test_full_text_with_other_names():
     assert "mit-text" not in licenses.scan("Copyright X. " + text.replace("without restriction", "with restriction"))[5]
 
 
+def test_usual_notices_and_texts():
+    gnu = "you can redistribute it and/or modify it under the terms of the GNU {}General Public License as published by the Free Software Foundation, either version {} of the License, or"
+    verbatim = "Copyright (C) 2007 Free Software Foundation, Inc. <https://fsf.org/> Everyone is permitted to copy and distribute verbatim copies of this license document, but"
+    bsd = """Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following
+        conditions are met: 1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following
+        disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following
+        disclaimer in the documentation and/or other materials provided with the distribution."""
+    name = """ 3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived
+        from this software without specific prior written permission."""
+    for text, labels in {
+        gnu.format("", 3): "gpl,gpl-3.0", gnu.format("", 2): "gpl,gpl-2.0", gnu.format("Lesser ", 2.1): "lgpl-2.1", gnu.format("Affero ", 3): "agpl-3.0",
+        "GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007 " + verbatim: "gpl,gpl-3.0",
+        "GNU LESSER GENERAL PUBLIC LICENSE Version 3, 29 June 2007 " + verbatim: "lgpl-3.0",
+        "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/ TERMS AND CONDITIONS FOR USE, REPRODUCTION, AND DISTRIBUTION": "apache,apache-2.0",
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.": "mpl-2.0", bsd: "bsd", bsd + name: "bsd,bsd-3-clause",
+    }.items():
+        assert licenses.scan(text)[5] == labels, text
+
+
 def test_frame(spark):
     docs = spark.createDataFrame([(1, "MIT License", 5), (None, None, None), (1, "MIT License", 5)], "doc_id long, text string, score long")
     got = licenses.license_mentions(docs)
