@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ..session import scratch_path
 from ..sources.tables import read_relation
-from . import benchmark, fingerprints, licenses, lines, lm, pages, pieces, simhash, toxicity, warc
+from . import benchmark, codes, divergence, fingerprints, licenses, lines, lm, mixing, pages, pieces, simhash, toxicity, warc
 
 #: The tables don't say when a page was fetched; archives need a date.
 CAPTURE_DATE = "2026-12-01T00:00:00Z"
@@ -80,3 +80,23 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     model = toxicity.fit(docs, read_relation(spark, data_dir, "labels"))
     found = toxicity.toxicity(docs, model).select("row.doc_id", "score")
     return found.select("doc_id", toxicity.held_out(found).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the wording of each source is from that of the others, and the terms that mark it."""
+    return divergence.source_divergence(read_relation(spark, data_dir, "documents"))
+
+
+def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of every document go into a mix of all sources by weight."""
+    found = mixing.taken_words(mixing.mix(read_relation(spark, data_dir, "documents").select("doc_id", "text", "source")))
+    return found.select("row.doc_id", "size", "source_size", "target", "taken")
+
+
+def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A code of 16 bytes for every embedding, and the error that it leaves."""
+    vectors = codes.usable(read_relation(spark, data_dir, "embeddings"), "vec_id", "embedding")
+    books = codes.fit_codebooks(vectors)
+    coded = codes.encode(vectors, books).select("row.vec_id", "row.label", "code", "error")
+    return codes.errors_by(coded, "label").select("vec_id", "code", "error", F.col("group_error").alias("label_error"),
+                                                  F.lit(codes.digest(books)).alias("codebooks_sha256"))
