@@ -12,8 +12,9 @@ from pyspark.sql.types import BinaryType
 from ..functions.graph import stored
 
 END = "\r\n\r\n"
-#: Where a record ends and the next begins. A payload that holds this text is written in chunks.
-NEXT_RECORD = END + "WARC/1."
+#: Where a record begins. No part of this text but the first character can begin it anew, so readers can't miss it after
+#: other line ends. A payload that holds it is written in chunks.
+NEXT_RECORD = "\nWARC/1."
 #: Payloads of fewer bytes are written again rather than referred to.
 LEAST_REVISIT = 100
 
@@ -27,7 +28,7 @@ def _record(kind: str | Column, fields: dict[str, Column], block: Column) -> Col
 
 def _chunked(payload: Column) -> Column:
     """HTTP chunks that part the payload inside every ``NEXT_RECORD``."""
-    parts = F.split(payload, r"(?<=\r\n\r\n)(?=WARC/1\.)")
+    parts = F.split(payload, r"(?<=(?:^|\n)W)(?=ARC/1\.)")
     chunks = F.transform(parts, lambda x: F.concat(F.hex(F.octet_length(x).cast("long")), F.lit("\r\n"), x, F.lit("\r\n")))
     return F.concat(F.array_join(chunks, ""), F.lit("0" + END))
 

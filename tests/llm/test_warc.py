@@ -3,7 +3,9 @@
 import hashlib
 import tempfile
 
-from govlens.llm import warc
+from pyspark.sql import functions as F
+
+from govlens.llm import jobs, warc
 
 
 def test_round_trip(spark):
@@ -27,3 +29,19 @@ def test_empty(spark):
     path = tempfile.mkdtemp(prefix="warc-test-") + "/out"
     warc.write_archives(spark.createDataFrame([], "page_id long, url string, html string"), path, "2026-01-01T00:00:00Z")
     assert warc.captures(warc.read_records(spark, path)).count() == 0
+
+
+def test_many_pages_all_return(spark, workdir):
+    # Made-up pages that end in runs of line ends of every length, so that some cross the reader's buffers.
+    n = 60_000
+    html = F.concat(F.lit("<p>"), F.col("id").cast("string"), F.repeat(F.lit("\r\n"), (F.col("id") % 61).cast("int")), F.repeat(F.lit("x"), (F.col("id") % 7 * 30).cast("int")),
+                    F.repeat(F.lit("\n\r\n"), (F.col("id") % 23).cast("int")))
+    pages = spark.range(n).select(F.col("id").alias("page_id"), F.concat(F.lit("http://example.org/"), "id").alias("url"), html.alias("html"))
+    again = pages.where("page_id % 1000 = 999").withColumn("page_id", F.col("page_id") + n)
+    pages.union(again).write.parquet(workdir + "/pages.parquet")
+    found = jobs.archived_pages(spark, workdir)
+    want = pages.union(again).select("page_id", F.octet_length("html").cast("long").alias("payload_bytes"), F.sha2("html", 256).alias("payload_digest"))
+    kinds = found.groupBy("record_type").agg(F.count(F.lit(1)).alias("n"), F.min(F.col("page_id") - F.col("refers_to")), F.max(F.col("page_id") - F.col("refers_to")))
+    large = again.where(F.octet_length("html") >= 100).count()
+    assert sorted(map(tuple, kinds.collect())) == [("response", n + 60 - large, None, None), ("revisit", large, n, n)]
+    assert found.select(*want.columns).exceptAll(want).count() == 0
