@@ -4,7 +4,9 @@ Where there is no warehouse catalog, the table and column inventories are
 built from storage: file listings (size, modification time) come from the
 ``binaryFile`` source without reading file contents, row counts from Parquet
 metadata, and column lists from Parquet footers read on executors. Datasets
-are described by a list of (path, database, schema, table).
+are described by a list of (path, database, schema, table). However many
+there are, one plan lists and reads the files of all of them; each file then
+finds its dataset by the folders above it.
 """
 
 from __future__ import annotations
@@ -12,72 +14,65 @@ from __future__ import annotations
 import json
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from ..functions.graph import cut_lineage
 
 Dataset = tuple[str, str, str, str]
-# Datasets per planned batch: each batch is one job whose result is checkpointed, so
-# the plan stays bounded however many datasets are harvested.
-BATCH = 200
+
+
+def _location(path: Column) -> Column:
+    """A path as the file sources write it, with one slash after the scheme of local files."""
+    return F.regexp_replace(path, "^file:/+", "file:/")
 
 
 def _datasets_frame(spark: SparkSession, datasets: Sequence[Dataset]) -> DataFrame:
-    return spark.createDataFrame([(i, p, d, s, t) for i, (p, d, s, t) in enumerate(datasets)],
-                                 "DS long, PATH string, TABLE_CATALOG string, TABLE_SCHEMA string, "
-                                 "TABLE_NAME string")
+    """DS (its place in the list), the names, and LOCATION, the full path of each dataset."""
+    conf, path_of = spark._jsc.hadoopConfiguration(), spark._jvm.org.apache.hadoop.fs.Path
+    rows = []
+    for i, (path, *names) in enumerate(datasets):
+        where = path_of(path)
+        rows.append((i, where.getFileSystem(conf).makeQualified(where).toUri().toString(), *names))
+    found = spark.createDataFrame(rows, "DS long, LOCATION string, TABLE_CATALOG string, TABLE_SCHEMA string, TABLE_NAME string")
+    return found.withColumn("LOCATION", _location(F.col("LOCATION")))
+
+
+def _all_files(spark: SparkSession, source: str, schema: str | StructType | None, datasets: Sequence[Dataset]) -> DataFrame:
+    """The Parquet files of all datasets, read by one plan; many paths are listed by a job of their own."""
+    reader = spark.read.format(source).option("pathGlobFilter", "*.parquet").option("recursiveFileLookup", "true")
+    return (reader.schema(schema) if schema is not None else reader).load(sorted({d[0] for d in datasets}))
+
+
+def _by_dataset(files: DataFrame, ds: DataFrame) -> DataFrame:
+    """``files`` (FILE and more) with the DS of each dataset that the file lies in."""
+    parts = F.split(_location(F.col("FILE")), "/")
+    above = F.transform(F.sequence(F.lit(1), F.size(parts)), lambda n: F.array_join(F.slice(parts, F.lit(1), n), "/"))
+    return files.withColumn("LOCATION", F.explode(above)).join(ds.select("DS", "LOCATION"), "LOCATION").drop("LOCATION")
 
 
 def _files(spark: SparkSession, datasets: Sequence[Dataset]) -> DataFrame:
-    """One row per data file of each dataset: DS, FILE, LENGTH, MODIFIED (contents not read)."""
-    batches = []
-    for start in range(0, len(datasets), BATCH):
-        parts = None
-        for i in range(start, min(start + BATCH, len(datasets))):
-            listing = (spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet")
-                       .option("recursiveFileLookup", "true").load(datasets[i][0])
-                       .select(F.lit(i).cast("long").alias("DS"), F.col("path").alias("FILE"),
-                               F.col("length").alias("LENGTH"),
-                               F.col("modificationTime").alias("MODIFIED")))
-            parts = listing if parts is None else parts.unionByName(listing)
-        batches.append(cut_lineage(parts) if len(datasets) > BATCH else parts)
-    out = batches[0]
-    for b in batches[1:]:
-        out = out.unionByName(b)
-    return out
-
-
-def _row_counts(spark: SparkSession, datasets: Sequence[Dataset]) -> DataFrame:
-    parts = []
-    for start in range(0, len(datasets), BATCH):
-        counts = None
-        for i in range(start, min(start + BATCH, len(datasets))):
-            c = spark.read.parquet(datasets[i][0]).select(F.lit(i).cast("long").alias("DS"))
-            counts = c if counts is None else counts.unionByName(c)
-        batch = counts.groupBy("DS").agg(F.count(F.lit(1)).alias("ROW_COUNT"))
-        parts.append(cut_lineage(batch) if len(datasets) > BATCH else batch)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """One row per data file: FILE, BYTES, MODIFIED (contents not read)."""
+    return _all_files(spark, "binaryFile", None, datasets).select(
+        F.col("_metadata.file_path").alias("FILE"), F.col("length").alias("BYTES"), F.col("modificationTime").alias("MODIFIED"))
 
 
 def harvest_tables(spark: SparkSession, datasets: Sequence[Dataset]) -> DataFrame:
     """One catalog_tables-shaped row per dataset: rows, bytes and last change.
 
     Row counts use only Parquet metadata (no column data is decoded); an
-    empty dataset reports 0 rows. Datasets are planned in bounded batches.
+    empty dataset reports 0 rows.
     """
-    rows = _row_counts(spark, datasets)
-    files = _files(spark, datasets).groupBy("DS").agg(
-        F.sum("LENGTH").alias("BYTES"), F.max("MODIFIED").alias("LAST_ALTERED"))
     ds = _datasets_frame(spark, datasets)
-    return (ds.join(rows, "DS", "left").join(files, "DS", "left")
+    rows = (_all_files(spark, "parquet", StructType([]), datasets).groupBy(F.col("_metadata.file_path").alias("FILE"))
+            .agg(F.count(F.lit(1)).alias("ROW_COUNT")))
+    files = _files(spark, datasets).unionByName(rows, allowMissingColumns=True)
+    sums = _by_dataset(files, ds).groupBy("DS").agg(
+        F.sum("ROW_COUNT").alias("ROW_COUNT"), F.sum("BYTES").alias("BYTES"), F.max("MODIFIED").alias("LAST_ALTERED"))
+    return (ds.join(sums, "DS", "left")
             .select("TABLE_CATALOG", "TABLE_SCHEMA", "TABLE_NAME", F.lit("BASE TABLE").alias("TABLE_TYPE"),
-                    F.coalesce("ROW_COUNT", F.lit(0)).cast("long").alias("ROW_COUNT"),
-                    F.col("BYTES").cast("long").alias("BYTES"),
+                    F.coalesce("ROW_COUNT", F.lit(0)).alias("ROW_COUNT"), "BYTES",
                     F.col("LAST_ALTERED").cast("timestamp_ntz").alias("LAST_ALTERED"),
                     F.lit(None).cast("string").alias("COMMENT"),
                     F.lit(None).cast("timestamp_ntz").alias("DELETED")))
@@ -161,7 +156,8 @@ def harvest_columns(spark: SparkSession, datasets: Sequence[Dataset]) -> DataFra
                     out.append((int(ds), file, pos, name, dtype, comment, signature))
             yield pd.DataFrame(out, columns=[f.name for f in _FOOTER_SCHEMA.fields])
 
-    files = _files(spark, datasets).select("DS", "FILE").repartition("FILE")
+    ds = _datasets_frame(spark, datasets)
+    files = _by_dataset(_files(spark, datasets), ds).select("DS", "FILE").repartition("FILE")
     # Footer rows are few (one per field per file); materialise them once for the
     # schema check and the result.
     fields = cut_lineage(files.mapInPandas(read_footers, _FOOTER_SCHEMA))
@@ -170,7 +166,6 @@ def harvest_columns(spark: SparkSession, datasets: Sequence[Dataset]) -> DataFra
     if mixed:
         bad = [datasets[r["DS"]][0] for r in mixed]
         raise ValueError(f"files of these datasets have differing schemas: {bad}")
-    ds = _datasets_frame(spark, datasets)
     one = fields.groupBy("DS", "ORDINAL_POSITION", "COLUMN_NAME", "DATA_TYPE").agg(
         F.max("COMMENT").alias("COMMENT"))
     return (one.join(ds, "DS")

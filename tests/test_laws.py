@@ -119,13 +119,30 @@ def test_publish_masked_copy_keeps_rows(spark, small_dir):
     assert _rows(jobs.publish_masked_copy(spark, small_dir, role="ACCOUNTADMIN")) == _rows(src)
 
 
-def test_harvest_batches_give_the_same_rows(spark, small_dir, monkeypatch):
-    sets = [(relation_path(small_dir, n), "G", "RAW", n.upper())
-            for n in ("person_records", "tag_refs", "metric_refs")]
-    whole = _rows(harvest.harvest_tables(spark, sets).select("TABLE_NAME", "ROW_COUNT", "BYTES"))
-    monkeypatch.setattr(harvest, "BATCH", 2)
-    batched = _rows(harvest.harvest_tables(spark, sets).select("TABLE_NAME", "ROW_COUNT", "BYTES"))
-    assert whole == batched and len(whole) == 3
+def test_harvest_reads_many_datasets_with_one_plan(spark, workdir):
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+    sets, want = [], {}
+    for i in range(300):
+        folder = os.path.join(workdir, f"area {i % 7}", f"t{i}", "DAY=1")
+        os.makedirs(folder)
+        for part in range(i % 3):
+            pq.write_table(pa.table({f"c{i}": list(range(i + part))}), os.path.join(folder, f"{part}.parquet"))
+        sets.append((os.path.dirname(folder), "G", "RAW", f"T{i}"))
+        want[f"T{i}"] = sum(i + part for part in range(i % 3))
+    sets.append((os.path.join(workdir, "area 3"), "G", "RAW", "AREA"))  # holds other datasets
+    want["AREA"] = sum(want[f"T{i}"] for i in range(3, 300, 7))
+    sc = spark.sparkContext
+    sc.setJobGroup("harvest", "many datasets")
+    rows = harvest.harvest_tables(spark, sets).collect()
+    columns = harvest.harvest_columns(spark, sets[:-1]).collect()
+    jobs_run = len(sc.statusTracker().getJobIdsForGroup("harvest"))
+    sc.setJobGroup("", "")
+    assert {r["TABLE_NAME"]: r["ROW_COUNT"] for r in rows} == want
+    assert all((r["BYTES"] or 0) == sum(os.path.getsize(os.path.join(at, f)) for at, _, files in os.walk(sets[i][0]) for f in files)
+               for r in rows for i in [next(k for k, x in enumerate(sets) if x[3] == r["TABLE_NAME"])])
+    assert {(r["TABLE_NAME"], r["COLUMN_NAME"]) for r in columns} == {(f"T{i}", f"c{i}") for i in range(300) if i % 3}
+    assert jobs_run < 20
 
 
 def test_multi_table_forms_match_single_table(spark, small_dir):
