@@ -68,9 +68,7 @@ def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How close every document is to the language of the documents that are labelled as good."""
     docs = read_relation(spark, data_dir, "documents").select("doc_id", "text")
-    # The labels grow with the documents, so they aren't broadcast.
-    good = read_relation(spark, data_dir, "labels").where("quality = 1").select("doc_id").hint("merge")
-    found = lm.cross_entropy_difference(docs, docs.join(good, "doc_id", "left_semi"))
+    found = lm.cross_entropy_difference(docs, read_relation(spark, data_dir, "labels").where("quality = 1").select("doc_id"))
     return found.select("row.doc_id", *found.columns[1:])
 
 

@@ -1,19 +1,21 @@
 """Documents scored by the difference between their losses under two n-gram models.
 
-Both models keep exact counts of all words and pairs of words. The documents are dealt into blocks. Each block
-counts its own words and pairs, a shuffle sums them over all blocks, and every block gets back the totals of what
-it holds. So no task needs a whole model, and a frequent pair has one row a block however often it occurs.
+One model counts the words and pairs of words of the target documents, the other those of as much text drawn from
+the rest. Both share a vocabulary. A document that a model was made from is left out of that model when it is
+scored, so that it doesn't pass as close to the target only because the model knows it.
+
+The documents are dealt into blocks. Each block sends its keys (words and pairs) with its own counts to buckets of
+keys. A bucket sums them over all blocks and sends each block the totals of what it asked for. Both ways a row holds
+many keys, packed in order, so no task needs a whole model and a frequent pair is one number per block.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.graph import stored
@@ -21,14 +23,16 @@ from .rows import packed
 
 #: Share of a word's probability that comes from its overall frequency, the rest from the word before.
 SMOOTHING = 0.3
-#: Characters of text that are scored at once.
+#: Characters of text in a block, on average.
 BLOCK_CHARS = 8_000_000
-#: Words whose keys a task remembers.
+#: Words whose keys are remembered at once.
 HELD_WORDS = 500_000
 
-#: Stands before the first word of each text.
+#: Stands before the first word of each text. Keys of words are even; this one and those of pairs are odd.
 START = np.uint64(0xD1B54A32D192ED03)
 _MIX = np.uint64(0x9E3779B97F4A7C15)
+_ODD = np.uint64(1)
+_TARGET, _BACKGROUND = 1, 2
 
 
 class _Keys(dict):
@@ -37,92 +41,140 @@ class _Keys(dict):
     def __missing__(self, word: str) -> int:
         if len(self) >= HELD_WORDS:
             self.clear()
-        self[word] = key = int.from_bytes(blake2b(word.encode(), digest_size=8).digest(), "little")
+        self[word] = key = int.from_bytes(blake2b(word.encode(), digest_size=8).digest(), "little") & ~1
         return key
 
 
-def _read(texts: pa.Array | pa.ChunkedArray, keys: _Keys) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """The number of words of each text; for each word in turn its key, that of the word before, and that of both."""
-    found = [(t.as_py() or "").lower().split() for t in texts]
-    sizes = np.array([len(x) for x in found], np.int64)
-    words = np.fromiter((keys[w] for x in found for w in x), np.uint64, int(sizes.sum()))
-    before = np.roll(words, 1)
-    before[(np.cumsum(sizes) - sizes)[sizes > 0]] = START
-    return sizes, words, before, before * _MIX + words
+def _pack(numbers: np.ndarray) -> bytes:
+    """Whole numbers as the steps between them, all first bytes first, then all second ones: this compresses well."""
+    return np.diff(numbers.astype(np.int64), prepend=0).view(np.uint8).reshape(-1, 8).T.tobytes()
 
 
-def _deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Adds the block of each text."""
-    first, chars = TaskContext.get().partitionId() << 32, 0
-    for batch in batches:
-        ends = chars + np.cumsum([len(t.as_py() or "") for t in batch.column(1)], dtype=np.int64)
-        chars = int(ends[-1]) if len(ends) else chars
-        yield pa.record_batch([*batch.columns, pa.array(first + ends // BLOCK_CHARS)], ["row", "text", "block"])
+def _unpack(data: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(np.int64).ravel().cumsum()
 
 
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How often each block has each word, each pair and the start of a text (columns text, block)."""
-    keys = _Keys()
-    for batch in batches:
-        blocks = batch.column(1).to_numpy()
-        edges = [0, *(np.flatnonzero(np.diff(blocks)) + 1), len(blocks)]
-        for a, b in zip(edges, edges[1:], strict=False):
-            sizes, words, _, pairs = _read(batch.column(0)[a:b], keys)
-            for found, word in ((words, True), (np.append(pairs, np.repeat(START, np.count_nonzero(sizes))), False)):
-                key, n = np.unique(found, return_counts=True)
-                yield pa.record_batch([pa.array(np.repeat(blocks[a:b][:1], len(key))), pa.array(key.view(np.int64)),
-                                       pa.array(np.full(len(key), word)), pa.array(n.astype(np.int64))], ["block", "key", "word", "n"])
+class _Block:
+    """The words of some texts: ``keys`` has each key once, ``words``, ``before`` and ``pairs`` its place there for each word in turn."""
 
+    def __init__(self, texts: pa.ChunkedArray):
+        known = _Keys()
+        found = [(t.as_py() or "").lower().split() for t in texts]
+        self.sizes = np.array([len(x) for x in found], np.int64)
+        words = np.fromiter((known[w] for x in found for w in x), np.uint64, int(self.sizes.sum()))
+        del found, known
+        before = np.roll(words, 1)
+        before[(np.cumsum(self.sizes) - self.sizes)[self.sizes > 0]] = START
+        self.text = np.repeat(np.arange(len(self.sizes)), self.sizes)
+        self.keys, places = np.unique(np.concatenate([words, before, (before * _MIX + words) | _ODD]), return_inverse=True)
+        self.words, self.before, self.pairs = places.reshape(3, -1)
 
-def _totals(dealt: DataFrame, target: DataFrame) -> DataFrame:
-    """By block and key the counts over all documents (n) and over the target (m).
+    def counts(self, chosen: np.ndarray) -> np.ndarray:
+        """How often the ``chosen`` texts have each key; the start counts once a text."""
+        own = chosen[self.text]
+        starts = own & (self.keys[self.before] == START)
+        return sum(np.bincount(x, minlength=len(self.keys)) for x in (self.words[own], self.before[starts], self.pairs[own]))
 
-    Pairs that occur once in all and never in the target are left out: what a block misses is such a pair.
-    """
-    shape = "block long, key long, word boolean, n long"
-    own = dealt.select("text", "block").mapInArrow(_count, shape).select("block", "key", "word", "n", F.lit(0).cast("long").alias("m"))
-    wanted = target.select("text", F.lit(-1).cast("long").alias("block")).mapInArrow(_count, shape)
-    both = own.union(wanted.select("block", "key", "word", F.lit(0).cast("long"), "n"))
-    same = Window.partitionBy("key", "word")
-    return both.select("block", "key", "word", F.sum("n").over(same).alias("n"), F.sum("m").over(same).alias("m")).where(
-        "word or block >= 0 and (n > 1 or m > 0)")
-
-
-def cross_entropy_difference(docs: DataFrame, target: DataFrame, text_col: str = "text") -> DataFrame:
-    """How much better the language of ``target`` explains each document than that of ``docs`` as a whole.
-
-    Both models count every word and pair of their side, over one vocabulary and with the same smoothing. Returns
-    ``row`` (the other columns of ``docs``), n_tokens, target_loss and background_loss (mean loss per word) and
-    score, their difference: the lower, the closer to the target. Texts without words have 0 in all. An empty target
-    knows no word, so that all are equally unlikely.
-    """
-    rows = docs.select(packed(docs.drop(text_col)).alias("row"), docs[text_col].alias("text"))
-    dealt = stored(rows.mapInArrow(_deal, rows.select("*", F.lit(0).cast("long").alias("block")).schema), "lm_blocks")
-    totals = stored(_totals(dealt, target.select(target[text_col].alias("text"))), "lm_totals")
-    words = totals.where("word").groupBy("key").agg(F.max("n").alias("n"), F.max("m").alias("m"))
-    size, *sums = words.agg(F.count("key"), F.coalesce(F.sum("m"), F.lit(0)), F.coalesce(F.sum("n"), F.lit(0))).first()
 
+def _sides(texts: pa.Table, target: pa.Table) -> np.ndarray:
+    """Which model each text is part of, 0 for none. ``target`` lists the target documents of the block."""
+    ids = [x for row in target["target"].to_pylist() for x in row or ()]
+    return np.where(np.isin(texts["id"].to_numpy(), ids), _TARGET, np.where(texts["drawn"].to_numpy(), _BACKGROUND, 0))
+
+
+def _own_counts(places: np.ndarray, text: np.ndarray, size: int) -> np.ndarray:
+    """For each place, how often its own text has it."""
+    _, inverse, n = np.unique(text * size + places, return_inverse=True, return_counts=True)
+    return n[inverse]
+
+
+def _ask(buckets: int):
+    def ask(key: tuple, texts: pa.Table, target: pa.Table) -> pa.Table:
+        """The keys of a block by bucket, and how often its documents add them to either model."""
+        rows: list[tuple] = []
+        if texts.num_rows:
+            block, sides = _Block(texts["text"]), _sides(texts, target)
+            m, n = (block.counts(sides == side) for side in (_TARGET, _BACKGROUND))
+            bucket = (block.keys >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)
+            edges = [0, *(np.flatnonzero(np.diff(bucket)) + 1), len(bucket)]
+            rows = [(int(bucket[a]), key[0].as_py(), *(_pack(x[a:b]) for x in (block.keys.view(np.int64), m, n))) for a, b in zip(edges, edges[1:], strict=False) if b > a]
+        return pa.table([pa.array(x, t) for x, t in zip(zip(*rows, strict=True) if rows else [[]] * 5, _ASKED, strict=True)], ["bucket", "block", "keys", "m", "n"])
+    return ask
+
+
+_ASKED = [pa.int64(), pa.int64(), pa.binary(), pa.binary(), pa.binary()]
+
+
+def _answer(asked: pa.Table) -> pa.Table:
+    """The totals over all blocks, for each block in the order of its keys; and a row without a block that sums up the words."""
+    blocks = asked["block"].to_pylist()
+    keys, *own = ([_unpack(x.as_py()) for x in asked[c]] for c in ("keys", "m", "n"))
+    every, places = np.unique(np.concatenate(keys), return_inverse=True)
+    sums = [np.bincount(places, np.concatenate(x), len(every)).astype(np.int64) for x in own]
+    ends = np.cumsum([len(x) for x in keys])
+    word = (every & 1 == 0) & (sums[0] + sums[1] > 0)
+    totals = [np.count_nonzero(word), *(int(x[word].sum()) for x in sums)]
+    answers = [[_pack(x[places[b - len(k):b]]) for b, k in zip(ends, keys, strict=True)] for x in sums]
+    return pa.table([pa.array([*asked["bucket"].to_pylist(), None], pa.int64()), pa.array([*blocks, None], pa.int64()), *(pa.array([*x, None], pa.binary()) for x in answers),
+                     *(pa.array([None] * len(blocks) + [x], pa.int64()) for x in totals)], ["bucket", "block", "m", "n", "words", "m_words", "n_words"])
+
+
+def _scorer(vocabulary: int, totals: tuple[int, int]):
     def score(texts: pa.Table, known: pa.Table) -> pa.Table:
-        lengths, own, before, pairs = _read(texts["text"], _Keys())
-        key = known["key"].to_numpy().view(np.uint64)
-        order = np.argsort(key)
-        key = key[order]
-        text = np.repeat(np.arange(len(lengths)), lengths)
+        if not texts.num_rows:
+            return pa.table([texts["row"], *(pa.array([], t) for t in (pa.int64(), pa.float64(), pa.float64(), pa.float64(), pa.string()))], _SCORED)
+        block, sides = _Block(texts["text"]), _sides(texts, known)
+        answers = sorted((b, i) for i, b in enumerate(known["bucket"].to_pylist()) if b is not None)
+        sizes, size = block.sizes, len(block.keys)
+        modelled = np.flatnonzero(sides[block.text] > 0)  # words of texts that are part of a model
+        own = [np.zeros(len(block.text), np.int64) for _ in range(3)]
+        for counts, places in zip(own[::2], (block.words, block.pairs), strict=True):
+            counts[modelled] = _own_counts(places[modelled], block.text[modelled], size)
+        first = block.keys[block.before] == START
+        own[1] = np.where(first, sides[block.text] > 0, np.roll(own[0], 1))
         losses = []
-        for name, total, unseen in (("m", sums[0], 0), ("n", sums[1], 1)):
-            counts = known[name].to_numpy()[order]
-
-            def count(wanted: np.ndarray, counts: np.ndarray = counts, unseen: int = unseen) -> np.ndarray:
-                at = np.minimum(np.searchsorted(key, wanted), len(key) - 1)
-                return np.where(key[at] == wanted, counts[at], unseen)
-            single = (count(own) + 1) / (total + size)
-            follows = np.minimum(count(pairs) / np.maximum(count(before), 1), 1)
+        for name, side, total in (("m", _TARGET, totals[0]), ("n", _BACKGROUND, totals[1])):
+            counts = np.concatenate([_unpack(known[name][i].as_py()) for _, i in answers]) if answers else np.zeros(0, np.int64)
+            inside = sides[block.text] == side
+            word, before, pair = (counts[x] - np.where(inside, mine, 0) for x, mine in zip((block.words, block.before, block.pairs), own, strict=True))
+            single = (word + 1) / (total - np.where(inside, sizes[block.text], 0) + vocabulary)
+            follows = np.minimum(pair / np.maximum(before, 1), 1)
             loss = -np.log(SMOOTHING * single + (1 - SMOOTHING) * follows)
-            losses.append(np.bincount(text, loss, len(lengths)) / np.maximum(lengths, 1))
-        return pa.table([texts["row"], pa.array(lengths), *map(pa.array, losses), pa.array(losses[0] - losses[1])], names)
-
-    names = ["row", "n_tokens", "target_loss", "background_loss", "score"]
-    zero = F.lit(0.0)
-    shape = rows.select("row", F.lit(0).cast("long").alias(names[1]), *(zero.alias(x) for x in names[2:])).schema
-    held = totals.where("block >= 0").groupBy("block")
-    return dealt.groupBy("block").cogroup(held).applyInArrow(score, shape)
+            losses.append(np.bincount(block.text, loss, len(sizes)) / np.maximum(sizes, 1))
+        part = pa.array([[None, "target", "background"][x] for x in sides], pa.string())
+        return pa.table([texts["row"], pa.array(sizes), *map(pa.array, losses), pa.array(losses[0] - losses[1]), part], _SCORED)
+    return score
+
+
+_SCORED = ["row", "n_tokens", "target_loss", "background_loss", "score", "part_of"]
+
+
+def cross_entropy_difference(docs: DataFrame, target: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """How much better the language of some documents explains each document than that of the others.
+
+    ``target`` has the ids of the target documents; a document counts once however often it is named. The background
+    is drawn from the other documents until it has about as many characters, or is all of them if they are fewer.
+    Returns ``row`` (the other columns of ``docs``), n_tokens, target_loss and background_loss (mean loss per word),
+    score, their difference (the lower, the closer to the target), and part_of, the model that the document is part of.
+    Texts without words have 0 in all. Without a target no word is known, so that all are equally unlikely.
+    Repeated rows are documents of their own. A block takes some 15 times the memory of its texts.
+    """
+    text = F.coalesce(docs[text_col], F.lit(""))
+    number = F.xxhash64(F.coalesce(docs[id_col].cast("string"), text))  # rows without an id spread by their text
+    wanted = target.select(F.xxhash64(target[id_col].cast("string")).alias("id")).where(target[id_col].isNotNull()).distinct()
+    sizes = docs.select(number.alias("id"), F.length(text).alias("chars")).join(wanted.withColumn("good", F.lit(True)).hint("merge"), "id", "left")
+    rest, chosen = sizes.agg(F.sum(F.when(F.col("good").isNull(), F.col("chars"))), F.sum(F.when(F.col("good"), F.col("chars")))).first()
+    blocks = ((rest or 0) + (chosen or 0)) // BLOCK_CHARS + 1
+    rate = min(1.0, (chosen or 0) / max(rest or 0, 1))
+
+    def block(of: Column) -> Column:
+        return F.pmod(of, F.lit(blocks)).cast("long").alias("block")
+    drawn = F.pmod(F.xxhash64(number, text), F.lit(1 << 30)) < F.lit(rate * (1 << 30))
+    dealt = docs.select(packed(docs.drop(text_col)).alias("row"), docs[text_col].alias("text"), number.alias("id"), drawn.alias("drawn"), block(number))
+    listed = wanted.groupBy(block(F.col("id"))).agg(F.collect_list("id").alias("target"))
+    asked = dealt.groupBy("block").cogroup(listed.groupBy("block")).applyInArrow(_ask(blocks), "bucket long, block long, keys binary, m binary, n binary")
+    answered = stored(asked.groupBy("bucket").applyInArrow(_answer, "bucket long, block long, m binary, n binary, words long, m_words long, n_words long"), "lm_totals")
+    vocabulary, *totals = answered.where("block is null").agg(*(F.coalesce(F.sum(c), F.lit(0)) for c in ("words", "m_words", "n_words"))).first()
+    known = answered.where("block is not null").select("block", "bucket", "m", "n").unionByName(listed, allowMissingColumns=True)
+    shape = dealt.select("row", F.lit(0).cast("long").alias("n_tokens"), *(F.lit(0.0).alias(x) for x in _SCORED[2:5]), F.lit(None).cast("string").alias("part_of")).schema
+    return dealt.groupBy("block").cogroup(known.groupBy("block")).applyInArrow(_scorer(max(vocabulary, 1), tuple(totals)), shape)
