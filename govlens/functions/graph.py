@@ -2,15 +2,17 @@
 
 Graphs here (role hierarchies, lineage) are walked one hop per iteration:
 the frontier is joined to the edges, already-visited pairs are removed with
-an anti-join, and each hop's result is checkpointed to the shared
-checkpoint folder. Checkpointing bounds the plan's lineage (a lost executor
-recomputes at most one hop) and gives the emptiness test that ends the walk
-on cycles. Nothing is collected to the driver.
+an anti-join, and each hop's result is written to the shared checkpoint
+folder. This bounds the plan's lineage (a lost executor recomputes at most
+one hop) and gives the emptiness test that ends the walk on cycles. Nothing
+is collected to the driver. Graphs with long names are walked by numeric ids.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..session import ensure_checkpoint_dir, scratch_path
@@ -65,34 +67,53 @@ def _relinked(edges: DataFrame, larger: bool) -> DataFrame:
             .where("b != m").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct())
 
 
+def node_ids(names: DataFrame) -> tuple[DataFrame, Callable[[str], Column]]:
+    """(NAME, ID) for every distinct name in the only column of ``names``, and the expression that gives a name column's ids.
+
+    Ids are 64-bit hashes, so that edges need no join to get theirs. Should two names share one, all
+    are hashed again with another seed.
+    """
+    name = names.select(F.col(names.columns[0]).alias("NAME")).where(F.col("NAME").isNotNull())
+    seed = 0
+    while True:
+        def of(column: str, seed: int = seed) -> Column:
+            return F.xxhash64(F.lit(seed), F.col(column))
+        nodes = stored(name.groupBy(of("NAME").alias("ID")).agg(F.min("NAME").alias("NAME"), F.max("NAME").alias("_LAST")), "node_ids")
+        if nodes.where("NAME != _LAST").isEmpty():
+            return nodes.select("NAME", "ID"), of
+        seed += 1
+
+
 def reachable_pairs(starts: DataFrame, edges: DataFrame, max_hops: int | None = None) -> DataFrame:
     """All (START, NODE, DEPTH) with NODE reachable from START in fewest DEPTH hops.
 
     ``starts`` has columns START and NODE (usually equal: the start node
     itself, at depth 0); ``edges`` has SRC and DST. Pairs already reached are
-    never expanded again, so cycles end the walk. ``max_hops=None`` walks
-    until no new pair appears. Depth-0 rows are included in the result.
+    never expanded again, so cycles end the walk; nodes without edges of their
+    own are listed but not looked up again. ``max_hops=None`` walks until no
+    new pair appears. Depth-0 rows are included in the result.
     """
     edges = edges.select("SRC", "DST").distinct()
-    visited = cut_lineage(starts.select("START", "NODE").distinct()
-                          .withColumn("DEPTH", F.lit(0)))
+    onward = edges.select(F.col("SRC").alias("_S")).distinct().withColumn("GOES_ON", F.lit(True))
+    edges = stored(edges.join(onward, F.col("DST") == F.col("_S"), "left").select("SRC", "DST", F.coalesce("GOES_ON", F.lit(False)).alias("GOES_ON")),
+                   "graph_edges")
+    visited = stored(starts.select("START", "NODE").distinct().withColumn("DEPTH", F.lit(0)).withColumn("GOES_ON", F.lit(True)), "graph_hop")
     frontier = visited
     hop = 0
     while max_hops is None or hop < max_hops:
         hop += 1
-        step = (frontier.join(edges, frontier["NODE"] == edges["SRC"])
-                .select(frontier["START"], edges["DST"].alias("NODE"))
-                .distinct()
+        step = (frontier.where("GOES_ON").select("START", F.col("NODE").alias("_AT")).join(edges, F.col("_AT") == F.col("SRC"))
+                .select("START", F.col("DST").alias("NODE"), "GOES_ON").distinct()
                 .join(visited.select("START", "NODE"), ["START", "NODE"], "left_anti")
-                .withColumn("DEPTH", F.lit(hop)))
-        step = cut_lineage(step)
+                .select("START", "NODE", F.lit(hop).alias("DEPTH"), "GOES_ON"))
+        step = stored(step, "graph_hop")
         if step.isEmpty():
             break
-        # Every part of the visited set is already checkpointed, so the union adds
+        # Every part of the visited set is already written, so the union adds
         # no recomputation; only each new hop is written.
         visited = visited.unionByName(step)
         frontier = step
-    return visited
+    return visited.drop("GOES_ON")
 
 
 def union_in_batches(parts: list[DataFrame], batch: int = 50) -> DataFrame:

@@ -297,6 +297,15 @@ def column_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
                                   "V_CUSTOMER_360", "EMAIL", "UPSTREAM", 3)
 
 
+def lineage_around(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lineage within two hops of DIM_CUSTOMER, both ways, looked up in an index of all edges."""
+    path = scratch_path(spark, "lineage_index")
+    lineage.write_lineage_index(_r(spark, data_dir).lineage_edges, path)
+    up, down = (lineage.indexed_lineage(spark, path, "ANALYTICS.CORE.DIM_CUSTOMER", direction=way).select(F.lit(way).alias("DIRECTION"), "*")
+                for way in ("UPSTREAM", "DOWNSTREAM"))
+    return up.unionByName(down)
+
+
 def lineage_impact_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per object: direct targets and distinct objects within five hops."""
     return lineage.lineage_impact_counts(_r(spark, data_dir).lineage_edges)

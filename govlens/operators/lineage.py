@@ -8,10 +8,12 @@ Names are trimmed before matching and in the output.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.graph import cut_lineage, reachable_pairs
+from ..functions.graph import cut_lineage, node_ids, reachable_pairs, stored
 from ..functions.names import stripped
 from ..rules import LINEAGE_MAX_DISTANCE, LINEAGE_MIN_DISTANCE, SENSITIVITY_TAG, SENSITIVITY_VALUES
 
@@ -48,31 +50,65 @@ def object_lineage(edges: DataFrame, object_name: str, object_domain: str = "TAB
     no domain restriction (the start only once its name is reached again),
     so cycles and self-loops end the walk.
     """
-    direction = normalize_direction(direction)
-    distance = clamp_distance(distance)
-    start = object_name.strip()
     e = trimmed_edges(edges)
-    near, far = (("TARGET_OBJECT_NAME", "TARGET_DOMAIN"), "SOURCE_OBJECT_NAME") \
-        if direction == "UPSTREAM" else (("SOURCE_OBJECT_NAME", "SOURCE_DOMAIN"), "TARGET_OBJECT_NAME")
-    near_name, near_domain = near
-    hop_edges = cut_lineage(e.filter((F.col(near_name) == F.lit(start))
-                                     & (F.col(near_domain) == F.lit(object_domain)))
-                            .withColumn("DISTANCE", F.lit(1)))
+    return _walk(lambda nodes: e, edges.sparkSession, object_name, object_domain, direction, distance)
+
+
+def _walk(edges_at: Callable[[DataFrame], DataFrame], spark: SparkSession, object_name: str, object_domain: str,
+          direction: str, distance: int) -> DataFrame:
+    """The walk of ``object_lineage``; ``edges_at`` gives edges among which are all at the given nodes (column _N)."""
+    near, domain, far = ("TARGET_OBJECT_NAME", "TARGET_DOMAIN", "SOURCE_OBJECT_NAME") if normalize_direction(direction) == "UPSTREAM" else \
+        ("SOURCE_OBJECT_NAME", "SOURCE_DOMAIN", "TARGET_OBJECT_NAME")
+    start = object_name.strip()
+    first = edges_at(spark.range(1).select(F.lit(start).alias("_N")))
+    hop_edges = cut_lineage(first.filter((F.col(near) == F.lit(start)) & (F.col(domain) == F.lit(object_domain))).withColumn("DISTANCE", F.lit(1)))
     found = hop_edges
     expanded = None
-    for hop in range(2, distance + 1):
+    for hop in range(2, clamp_distance(distance) + 1):
         frontier = hop_edges.select(F.col(far).alias("_N")).distinct()
         if expanded is not None:
             frontier = frontier.join(expanded, "_N", "left_anti")
         frontier = cut_lineage(frontier)
         expanded = frontier if expanded is None else expanded.unionByName(frontier)
-        step = (e.join(frontier, e[near_name] == frontier["_N"], "left_semi")
-                .withColumn("DISTANCE", F.lit(hop)))
-        hop_edges = cut_lineage(step)
+        e = edges_at(frontier)
+        hop_edges = cut_lineage(e.join(frontier, e[near] == frontier["_N"], "left_semi").withColumn("DISTANCE", F.lit(hop)))
         if hop_edges.isEmpty():
             break
         found = found.unionByName(hop_edges)
-    return (found.groupBy(*EDGE_KEY).agg(F.min("DISTANCE").cast("int").alias("DISTANCE")))
+    return found.groupBy(*EDGE_KEY).agg(F.min("DISTANCE").cast("int").alias("DISTANCE"))
+
+
+#: Parts into which an index deals the nodes; a hop reads those of its nodes.
+INDEX_BUCKETS = 256
+
+
+def _bucket(name: str) -> Column:
+    return F.pmod(F.xxhash64(name), F.lit(INDEX_BUCKETS)).cast("int")
+
+
+def write_lineage_index(edges: DataFrame, path: str) -> None:
+    """Store every edge under its source and its target, so that walks needn't scan all edges.
+
+    Worth it where many walks follow, such as look-ups from a catalog page. The nodes are dealt to
+    numbered folders by a hash of their name; a node with very many edges spreads over several files.
+    """
+    e = trimmed_edges(edges)
+    both = e.select(*EDGE_KEY, F.lit("DOWNSTREAM").alias("DIRECTION"), _bucket("SOURCE_OBJECT_NAME").alias("BUCKET")).unionByName(
+        e.select(*EDGE_KEY, F.lit("UPSTREAM").alias("DIRECTION"), _bucket("TARGET_OBJECT_NAME").alias("BUCKET")))
+    both.hint("rebalance", "DIRECTION", "BUCKET").write.partitionBy("DIRECTION", "BUCKET").parquet(path)
+
+
+def edges_of(index: DataFrame, nodes: DataFrame, direction: str) -> DataFrame:
+    """The edges in the folders of ``nodes`` (column _N). The folders' numbers are collected, of which there are few."""
+    buckets = [r[0] for r in nodes.select(_bucket("_N")).distinct().collect()]
+    return index.where((F.col("DIRECTION") == normalize_direction(direction)) & F.col("BUCKET").isin(buckets)).select(*EDGE_KEY)
+
+
+def indexed_lineage(spark: SparkSession, path: str, object_name: str, object_domain: str = "TABLE",
+                    direction: str = "DOWNSTREAM", distance: int = 2) -> DataFrame:
+    """What ``object_lineage`` returns, from an index: each hop reads only the folders of its nodes."""
+    index = spark.read.parquet(path)
+    return _walk(lambda nodes: edges_of(index, nodes, direction), spark, object_name, object_domain, direction, distance)
 
 
 def column_lineage(edges: DataFrame, database: str, schema: str, table: str, column: str,
@@ -101,6 +137,9 @@ FROM walk GROUP BY ALL
 
 OBJECT_LINEAGE_SQL = _walk_sql("RAW.LANDING.EVENTS_RAW", "TABLE", "DOWNSTREAM", 2)
 COLUMN_LINEAGE_SQL = _walk_sql("ANALYTICS.REPORTING.V_CUSTOMER_360.EMAIL", "COLUMN", "UPSTREAM", 3)
+LINEAGE_AROUND_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{direction}' AS DIRECTION, * FROM ({_walk_sql('ANALYTICS.CORE.DIM_CUSTOMER', 'TABLE', direction, 2)})"
+    for direction in ("UPSTREAM", "DOWNSTREAM"))
 
 
 def _object_edges(edges: DataFrame) -> DataFrame:
@@ -131,11 +170,12 @@ def lineage_impact_counts(edges: DataFrame, max_hops: int = LINEAGE_MAX_DISTANCE
         return direct.join(reach, "OBJECT_NAME", "left").select(
             "OBJECT_NAME", "DIRECT_TARGETS",
             F.coalesce(F.hll_sketch_estimate("_REACH"), F.lit(0)).cast("long").alias("DOWNSTREAM_OBJECTS"))
-    starts = e.select(F.col("SRC").alias("START"), F.col("SRC").alias("NODE")).distinct()
-    reach = reachable_pairs(starts, e, max_hops)
-    down = (reach.filter(F.col("DEPTH") > 0)
-            .groupBy(F.col("START").alias("OBJECT_NAME"))
-            .agg(F.count(F.lit(1)).alias("DOWNSTREAM_OBJECTS")))
+    nodes, id_of = node_ids(e.select("SRC"))
+    reach = reachable_pairs(nodes.select(F.col("ID").alias("START"), F.col("ID").alias("NODE")),
+                            e.select(id_of("SRC").alias("SRC"), id_of("DST").alias("DST")), max_hops)
+    down = (reach.filter(F.col("DEPTH") > 0).groupBy(F.col("START").alias("ID"))
+            .agg(F.count(F.lit(1)).alias("DOWNSTREAM_OBJECTS"))
+            .join(nodes, "ID").select(F.col("NAME").alias("OBJECT_NAME"), "DOWNSTREAM_OBJECTS"))
     return direct.join(down, "OBJECT_NAME", "left").select(
         "OBJECT_NAME", "DIRECT_TARGETS",
         F.coalesce(F.col("DOWNSTREAM_OBJECTS"), F.lit(0)).cast("long").alias("DOWNSTREAM_OBJECTS"))
@@ -190,8 +230,15 @@ def pii_lineage_propagation(pii: DataFrame, edges: DataFrame, policy_refs: DataF
     e = (edges.filter((F.col("SOURCE_DOMAIN") == F.lit("COLUMN"))
                       & (F.col("TARGET_DOMAIN") == F.lit("COLUMN")))
          .select(stripped("SOURCE_OBJECT_NAME").alias("SRC"), stripped("TARGET_OBJECT_NAME").alias("DST")))
-    reach = reachable_pairs(starts.select("START", F.col("START").alias("NODE")), e, max_hops)
-    reached = reach.filter((F.col("DEPTH") > 0) & (F.col("NODE") != F.col("START")))
+    starts = stored(starts, "personal_columns")
+    names = starts.select("START").union(e.select("SRC")).union(e.select("DST"))
+    nodes, id_of = node_ids(names)
+    reach = reachable_pairs(starts.select(id_of("START").alias("START"), id_of("START").alias("NODE")),
+                            e.select(id_of("SRC").alias("SRC"), id_of("DST").alias("DST")), max_hops)
+    reached = (reach.filter((F.col("DEPTH") > 0) & (F.col("NODE") != F.col("START")))
+               .join(nodes.select(F.col("ID").alias("NODE"), F.col("NAME").alias("_N")), "NODE")
+               .join(starts.select(id_of("START").alias("START"), F.col("START").alias("_S")), "START")
+               .select(F.col("_S").alias("START"), F.col("_N").alias("NODE"), "DEPTH"))
     parts = F.split(F.col("NODE"), r"\.", 4)
     with_parts = reached.select("START", "NODE", "DEPTH",
                                 F.get(parts, F.lit(0)).alias("_DB"), F.get(parts, F.lit(1)).alias("_S"), F.get(parts, F.lit(2)).alias("_T"),
@@ -246,7 +293,7 @@ def lineage_graph(edges: DataFrame, load_history: DataFrame, focus: str,
            .select(F.col("STAGE_LOCATION").alias("SOURCE"), "TARGET",
                    F.lit("ingestion").alias("EDGE_KIND"), "LOADS"))
     both = (lin.unionByName(ing)
-            .withColumn("SOURCE", F.trim("SOURCE")).withColumn("TARGET", F.trim("TARGET"))
+            .withColumn("SOURCE", stripped("SOURCE")).withColumn("TARGET", stripped("TARGET"))
             .filter((F.col("SOURCE") != F.lit("")) & (F.col("TARGET") != F.lit("")))
             .groupBy("SOURCE", "TARGET", "EDGE_KIND").agg(F.sum("LOADS").alias("LOADS")))
 

@@ -11,7 +11,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from govlens import schemas
-from govlens.functions.graph import reachable_pairs
+from govlens.functions.graph import node_ids, reachable_pairs
 from govlens.functions.ranking import grouped_row_number
 from govlens.operators import access, lineage
 
@@ -169,3 +169,36 @@ def test_union_in_batches_keeps_all_rows(spark):
     from govlens.functions.graph import union_in_batches
     parts = [spark.createDataFrame([(i,)], "X long") for i in range(7)]
     assert sorted(r[0] for r in union_in_batches(parts, batch=3).collect()) == list(range(7))
+
+
+def test_indexed_lineage_reads_only_its_folders(spark, workdir):
+    rows = _random_edges(4, nodes=300, edges=500)
+    df = _edges_df(spark, rows)
+    lineage.write_lineage_index(df, workdir + "/index")
+    for start, direction in (("N0", "DOWNSTREAM"), ("N0", "upstream"), ("N7", "DOWNSTREAM"), ("NONE", "UPSTREAM")):
+        found = lineage.indexed_lineage(spark, workdir + "/index", start, "TABLE", direction, 3)
+        assert {tuple(r) for r in found.collect()} == {tuple(r) for r in lineage.object_lineage(df, start, "TABLE", direction, 3).collect()}
+    index = spark.read.parquet(workdir + "/index")
+    edges = lineage.edges_of(index, spark.createDataFrame([("N0",), ("N7",)], "_N string"), "DOWNSTREAM")
+    read = {f.rsplit("/", 2)[0] for f in edges.select("*", "_metadata.file_path").select("file_path").distinct().toPandas()["file_path"]}
+    assert len(read) == 1 and edges.count() < 30
+    plan = edges._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [" in plan and "BUCKET" in plan.split("PartitionFilters: [")[1].split("]")[0]
+
+
+def test_node_ids_change_their_seed_when_names_share_one(spark, monkeypatch):
+    names = spark.createDataFrame([(f"n{i}",) for i in range(50)] + [("n1",), (None,)], "N string")
+    nodes, of = node_ids(names)
+    assert {(r.NAME, r.ID) for r in nodes.collect()} == {(r[0], r[1]) for r in names.select("N", of("N")).where("N is not null").collect()}
+    hashed = F.xxhash64
+    # With the first seed, all names get one of three ids.
+    monkeypatch.setattr(F, "xxhash64", lambda seed, name: F.when(seed == 0, F.length(name).cast("long")).otherwise(hashed(seed, name)))
+    nodes, of = node_ids(names)
+    assert nodes.select("ID").distinct().count() == 50 == nodes.count()
+
+
+def test_dead_ends_are_reached_but_not_expanded(spark):
+    edges = spark.createDataFrame([(1, 2), (2, 3), (3, 1), (3, 4), (2, 4), (5, 5)], "SRC long, DST long")
+    starts = spark.createDataFrame([(1, 1), (4, 4), (5, 5)], "START long, NODE long")
+    got = {tuple(r) for r in reachable_pairs(starts, edges).collect()}
+    assert got == {(1, 1, 0), (1, 2, 1), (1, 3, 2), (1, 4, 2), (4, 4, 0), (5, 5, 0)}
