@@ -21,11 +21,16 @@ SAMPLE = 500
 #: Elements that hold no article text, unless they are wrapped around the article.
 DROPPED = set("""script style noscript template head title nav footer aside form button select textarea
     iframe object svg canvas audio video dialog menu""".split())
-#: Words in a class, id or role that mark such elements as well.
+#: Names that mark such elements as well, as a whole class or id, alone or with one of the words after them.
 MARKS = set("""ad ads advert advertisement adverts advertising alert banner breadcrumb breadcrumbs comment comments
     consent cookie cookies disqus footer form gdpr login menu modal nav navbar navigation newsletter notice notices
     pagination popup promo promoted promotion related replies reply respond search share sharing sidebar signup skip
     social sponsor sponsored subscribe toolbar widget""".split())
+BEFORE, AFTER = "main page post site top".split(), """area articles bar banner block box buttons container content form inner item items
+    left links list menu nav notice panel popup posts right section thread widget wrap wrapper""".split()
+ROLES = set("alert alertdialog banner complementary contentinfo dialog form menu menubar navigation search toolbar".split())
+#: Their ids name the place that a link leads to, not what they are.
+ANCHORED = set("a h1 h2 h3 h4 h5 h6 p section span".split())
 #: Elements whose edges don't end a block of text.
 INLINE = set("""a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp
     small span strike strong sub sup time tt u var wbr""".split())
@@ -35,7 +40,18 @@ MAIN = ("article", "main")
 _TAG = re.compile(
     r"""<!--.*?(?:-->|\Z)|<(script|style|textarea|title|noscript|iframe)\b[^>]*>.*?(?:</\1\s*>|\Z)"""
     r"""|<(/?)([a-zA-Z][\w:-]*)((?:"[^"]*"|'[^']*'|[^'">])*+)>|<[!?/a-zA-Z][^>]*(?:>|\Z)""", re.S | re.I)
-_MARKED = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
+_ATTRIBUTE = re.compile(r"""([^\s=>"'/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""")
+_MARK = re.compile(f"(?:(?:{'|'.join(BEFORE)})[-_]+)?(?:{'|'.join(sorted(MARKS))})(?:[-_]+(?:{'|'.join(AFTER)}))*")
+
+
+def is_marked(tag: str, attributes: str) -> bool:
+    """Whether the class, role or id of an element says that it holds no article text."""
+    for name, *values in _ATTRIBUTE.findall(attributes):
+        value = "".join(values).lower()
+        if name.lower() == "role" and value in ROLES or name.lower() == "class" and any(map(_MARK.fullmatch, value.split())) or (
+                name.lower() == "id" and tag not in ANCHORED and _MARK.fullmatch(value.strip())):
+            return True
+    return False
 
 
 def parts(page: str) -> list[tuple[str, str, bool]]:
@@ -46,8 +62,7 @@ def parts(page: str) -> list[tuple[str, str, bool]]:
             out.append(("", page[at:m.start()], False))
         at = m.end()
         if name := (m[3] or "").lower():
-            marked = not m[2] and any(MARKS & set(re.split(r"[^a-z]+", x.lower())) for x in _MARKED.findall(m[4]))
-            out.append((m[2] + name, "", marked))
+            out.append((m[2] + name, "", not m[2] and bool(m[4]) and is_marked(name, m[4])))
     if at < len(page):
         out.append(("", page[at:], False))
     return out
@@ -126,20 +141,25 @@ def weights(counts: dict[tuple[str, bool], int]) -> dict[str, float]:
     return {t: min(x, -0.01) for t, x in odds.items() if t} | {"": max(odds.get("", 0), 0.1)}
 
 
+def best_region(scores: list[float]) -> tuple[int, int] | None:
+    """The start and end of the contiguous run with the greatest sum, the first of equal ones; None if no sum is positive."""
+    best, region, total, start = 0.0, None, 0.0, 0
+    for k, score in enumerate(scores):
+        if total <= 0:
+            total, start = 0.0, k
+        total += score
+        if total > best:
+            best, region = total, (start, k + 1)
+    return region
+
+
 def main_text(page: str | None, weight: dict[str, float]) -> str:
     """The text of the best region, see ``extract_text``."""
     found = parts(page or "")
     ends = _ends(found)
     keep = _kept(found, ends)
-    best, region, total, start = 0.0, (0, 0), 0.0, 0
-    for k, i in enumerate(keep):
-        tag, text, _ = found[i]
-        if total <= 0:
-            total, start = 0.0, k
-        total += weight.get(tag.strip("/"), -1.0) if tag else weight[""] * len(text.split())
-        if total > best:
-            best, region = total, (start, k + 1)
-    if not best:
+    region = best_region([weight.get(found[i][0].strip("/"), -1.0) if found[i][0] else weight[""] * len(found[i][1].split()) for i in keep])
+    if not region:
         return ""
     first, last = keep[region[0]], keep[region[1] - 1]
     holds = [(i, ends[i]) for i in keep if found[i][0] in MAIN and i <= last and ends[i] >= first]
@@ -162,13 +182,14 @@ def main_text(page: str | None, weight: dict[str, float]) -> str:
 def extract_text(pages: DataFrame, id_col: str = "page_id", html_col: str = "html") -> DataFrame:
     """``row`` (the other columns of ``pages``) and ``text``, the main text of each page.
 
-    Words count for a region and tags against it, by weights learned from up to ``SAMPLE`` pages that declare
-    their article; a single pass finds the region with the greatest sum. If it lies in a declared article, that
+    Words count for a region and tags against it, by weights learned from the ``SAMPLE`` pages with the lowest ids that
+    declare their article; a single pass finds the region with the greatest sum. If it lies in a declared article, that
     is taken whole. Menus, adverts, forms, comments and the like are left out. Blocks are joined by a blank line.
-    Null and empty pages have an empty text. Without labelled pages, a tag outweighs ten words.
+    Null and empty pages have an empty text. Repeated rows each return. Without labelled pages, a tag outweighs ten words.
     """
     labelled = pages.where(F.col(html_col).rlike("(?i)<(article|main)[ >]")).select(F.col(id_col).alias("id"), F.col(html_col).alias("html"))
-    counted = labelled.orderBy("id", "html").limit(SAMPLE).mapInArrow(learn, "tag string, inside boolean, n long")
+    chosen = labelled.select("id").where("id is not null").distinct().orderBy("id").limit(SAMPLE)
+    counted = labelled.join(F.broadcast(chosen), "id", "left_semi").select("html").mapInArrow(learn, "tag string, inside boolean, n long")
     counts = {(r.tag, r.inside): r.n for r in counted.groupBy("tag", "inside").agg(F.sum("n").alias("n")).collect()}
     weight = weights(counts)
 
