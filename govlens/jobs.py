@@ -614,25 +614,21 @@ def tag_references(spark: SparkSession, data_dir: str) -> DataFrame:
     return tags.tag_references(_r(spark, data_dir).tag_refs)
 
 
-def assign_tags(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sensitivity and PII-type tags requested for personal-data columns, upserted."""
+def assign_tags(spark: SparkSession, data_dir: str, log_path: str | None = None) -> DataFrame:
+    """Sensitivity and PII-type tags requested for personal-data columns; those not set yet go to the log of changes."""
     r = _r(spark, data_dir)
     requests = tags.pii_tag_requests(pii.pii_columns_with_table_id(r.catalog_columns))
-    definitions = tags.tag_definitions(r.tag_refs, tags.DEFAULT_TAG_VALUES)
-    results, new_refs = tags.assign_tags(requests, r.tag_refs, definitions)
-    out = scratch_path(spark, "assign_tags")
-    definitions.write.parquet(f"{out}/tag_definitions")
-    new_refs.write.parquet(f"{out}/tag_refs")
+    definitions = stored(tags.tag_definitions(r.tag_refs, tags.DEFAULT_TAG_VALUES), "tag_definitions")
+    results = tags.assign_tags(requests, r.tag_refs, definitions, log_path or scratch_path(spark, "assign_tags"))
     return results.select("COLUMN_ID", "OBJECT_DATABASE", "OBJECT_SCHEMA", "OBJECT_NAME", "COLUMN_NAME",
                           "TAG_NAME", "TAG_VALUE", "RESULT")
 
 
-def auto_classify(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Classification tags for the governed table, upserted into the tag assignments."""
+def auto_classify(spark: SparkSession, data_dir: str, log_path: str | None = None) -> DataFrame:
+    """Classification tags for the governed table; those not set yet go to the log of changes."""
     r = _r(spark, data_dir)
-    rows, new_refs = classify_tags.auto_classify(r.person_records, r.catalog_tables, r.tag_refs,
-                                                 *GOVERNED_TABLE, EXPORT_AS_OF, min_age_days=0)
-    new_refs.write.parquet(scratch_path(spark, "auto_classify", "tag_refs"))
+    rows = classify_tags.auto_classify_tables({GOVERNED_TABLE: r.person_records}, r.catalog_tables, r.tag_refs,
+                                              log_path or scratch_path(spark, "auto_classify"), EXPORT_AS_OF)
     return rows.select("OBJECT_DATABASE", "OBJECT_SCHEMA", "OBJECT_NAME", "COLUMN_NAME", "TAG_DATABASE",
                        "TAG_SCHEMA", "TAG_NAME", "TAG_VALUE", "DOMAIN", "APPLY_METHOD")
 
@@ -699,15 +695,13 @@ def suggest_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
     return descriptions.suggest_descriptions(_r(spark, data_dir).catalog_columns)
 
 
-def apply_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Column comments filled from the suggestions, written to a new location."""
-    cols = _r(spark, data_dir).catalog_columns
-    suggested = descriptions.suggest_descriptions(cols).select(
+def apply_descriptions(spark: SparkSession, data_dir: str, log_path: str | None = None) -> DataFrame:
+    """Column comments filled from the suggestions, which go to a log that is read with the columns."""
+    cols, log_path = _r(spark, data_dir).catalog_columns, log_path or scratch_path(spark, "apply_descriptions")
+    suggested = descriptions.suggest_descriptions(descriptions.described_columns(cols, log_path)).select(
         "COLUMN_ID", F.col("SUGGESTED_DESCRIPTION").alias("DESCRIPTION"))
-    updated = descriptions.apply_descriptions(cols, suggested)
-    path = scratch_path(spark, "apply_descriptions", "catalog_columns")
-    updated.write.parquet(path)
-    return spark.read.schema(updated.schema).parquet(path)
+    descriptions.log_descriptions(cols, suggested, log_path)
+    return descriptions.described_columns(cols, log_path)
 
 
 # Learned column categories ---------------------------------------------------------------

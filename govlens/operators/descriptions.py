@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.ranking import grouped_row_number
+from ..sources import overlay
 from .catalog import documented, live
 
 Generator = Callable[[str, str, str], str]
@@ -86,6 +87,24 @@ def apply_descriptions(columns: DataFrame, descriptions: DataFrame) -> DataFrame
                            if c == "COMMENT" else F.col(c) for c in columns.columns])
 
 
+#: What ``log_descriptions`` keeps of each column.
+DESCRIPTIONS = "COLUMN_ID long, DESCRIPTION string"
+
+
+def log_descriptions(columns: DataFrame, descriptions: DataFrame, log_path: str) -> None:
+    """Log the non-empty ``descriptions`` (COLUMN_ID, DESCRIPTION) that change the comment of a column."""
+    old = described_columns(columns, log_path).select(F.col("COLUMN_ID").alias("_ID"), "COMMENT")
+    new = descriptions.filter(F.col("DESCRIPTION") != F.lit(""))
+    changed = new.join(old, (F.col("COLUMN_ID") == F.col("_ID")) & ~F.col("DESCRIPTION").eqNullSafe(F.col("COMMENT")), "left_semi")
+    overlay.upsert(columns.sparkSession.createDataFrame([], DESCRIPTIONS), log_path, changed, [F.col("COLUMN_ID")])
+
+
+def described_columns(columns: DataFrame, log_path: str) -> DataFrame:
+    """Catalog columns with the logged descriptions as their comments."""
+    logged = overlay.current(columns.sparkSession.createDataFrame([], DESCRIPTIONS), log_path, [F.col("COLUMN_ID")])
+    return apply_descriptions(columns, logged)
+
+
 def apply_table_descriptions(tables: DataFrame, descriptions: DataFrame) -> DataFrame:
     """Catalog tables with COMMENT replaced by a non-empty reviewed table description.
 

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.graph import union_in_batches
+from ..functions.graph import stored, union_in_batches
 from ..functions.timeutil import ntz
-from ..operators import classify, tags
+from ..operators import classify
+from ..sources import overlay
 
 CLASSIFICATION_TAG_DATABASE = "SYSTEM"
 CLASSIFICATION_TAG_SCHEMA = "CORE"
@@ -48,16 +49,28 @@ def classification_tag_rows(data: DataFrame, tables: DataFrame, database: str, s
         F.lit(None).cast("timestamp_ntz").alias("OBJECT_DELETED"), F.lit("CLASSIFIED").alias("APPLY_METHOD"))
 
 
-def auto_classify(data: DataFrame, tables: DataFrame, tag_refs: DataFrame, database: str, schema: str,
-                  table: str, as_of: datetime, min_age_days: int = 0,
-                  auto_tag: bool = True) -> tuple[DataFrame, DataFrame]:
-    """Classify a table's columns and upsert the tags; returns (emitted rows, new tag_refs).
+def _classified_key() -> list[Column]:
+    """One assignment per column and bare name of the tag; table-level assignments have no key and stay."""
+    return [*map(F.col, ("OBJECT_DATABASE", "OBJECT_SCHEMA", "OBJECT_NAME", "TAG_NAME")), F.upper("COLUMN_NAME")]
 
-    With ``auto_tag=False`` the classification rows are returned and the
-    assignments are left as they are.
+
+def auto_classify_tables(data: dict[tuple[str, str, str], DataFrame], tables: DataFrame, tag_refs: DataFrame, log_path: str,
+                         as_of: datetime, min_age_days: int = 0) -> DataFrame:
+    """Classify every table whose data is given (keyed by database, schema, table); returns the tag rows.
+
+    Each table is read once by its own aggregation. Rows that aren't set yet are logged in one upsert and
+    replace those of the same column and tag name; ``classified_tags`` reads the assignments with the log.
     """
-    rows = classification_tag_rows(data, tables, database, schema, table, as_of, min_age_days)
-    return rows, (tags.upsert_column_tags(tag_refs, rows) if auto_tag else tag_refs)
+    parts = [classification_tag_rows(df, tables, database, schema, table, as_of, min_age_days)
+             for (database, schema, table), df in data.items()]
+    rows = stored(union_in_batches(parts) if parts else tag_refs.limit(0), "classification_tags")
+    overlay.upsert(tag_refs, log_path, rows, _classified_key())
+    return rows
+
+
+def classified_tags(tag_refs: DataFrame, log_path: str) -> DataFrame:
+    """The tag assignments with those that ``auto_classify_tables`` logged in their place."""
+    return overlay.current(tag_refs, log_path, _classified_key())
 
 
 def _auto_classify_sql() -> str:
@@ -77,18 +90,3 @@ WHERE c.SEMANTIC_CATEGORY IS NOT NULL
 
 
 AUTO_CLASSIFY_SQL = _auto_classify_sql()
-
-
-def auto_classify_tables(data: dict[tuple[str, str, str], DataFrame], tables: DataFrame, tag_refs: DataFrame,
-                         as_of: datetime, min_age_days: int = 0) -> tuple[DataFrame, DataFrame]:
-    """Classify every table whose data is given (keyed by database, schema, table); one upsert.
-
-    Each table is read once by its own aggregation; the emitted tag rows of all
-    tables are combined and applied to the assignments in a single upsert.
-    """
-    parts = [classification_tag_rows(df, tables, database, schema, table, as_of, min_age_days)
-             for (database, schema, table), df in data.items()]
-    if not parts:
-        return tag_refs.limit(0), tag_refs
-    rows = union_in_batches(parts)
-    return rows, tags.upsert_column_tags(tag_refs, rows)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from govlens import jobs
 from govlens.operators import catalog, descriptions, pii, tags
 from govlens.plans import classify_tags, remediate
-from govlens.sources import harvest, metadata
+from govlens.sources import harvest, journal, metadata, overlay
 from govlens.sources.tables import Relations, relation_path
 
 AS_OF = datetime(2026, 12, 1)
@@ -40,28 +40,65 @@ def test_fix_then_rescan_never_lowers_scores(spark, small_dir, workdir):
     assert out and all(x["SCORE_AFTER"] >= x["SCORE_BEFORE"] for x in out)
 
 
-def test_assign_tags_rerun_is_stable(spark, small_dir):
+def _logged(spark, path, schema):
+    return journal.read(spark, path, schema).count()
+
+
+def test_assign_tags_logs_changes_once(spark, small_dir, workdir):
     r = Relations(spark, small_dir)
     requests = tags.pii_tag_requests(pii.pii_columns_with_table_id(r.catalog_columns))
     defs = tags.tag_definitions(r.tag_refs, tags.DEFAULT_TAG_VALUES)
-    first, refs = tags.assign_tags(requests, r.tag_refs, defs)
-    refs = spark.createDataFrame(refs.collect(), refs.schema)
-    second, refs2 = tags.assign_tags(requests, refs, defs)
+    first = tags.assign_tags(requests, r.tag_refs, defs, workdir)
+    applied = first.where("RESULT = 'applied'").count()
+    assert first.count() == requests.count() and 0 < applied == _logged(spark, workdir, r.tag_refs.schema)
+    refs = _rows(tags.assigned_tags(r.tag_refs, workdir))
+    second = tags.assign_tags(requests, r.tag_refs, defs, workdir)
     assert {x["RESULT"] for x in second.collect()} <= {"unchanged", "rejected"}
-    assert _rows(refs) == _rows(refs2)
-    assert first.count() == 2 * pii.pii_columns(r.catalog_columns).count()
+    assert _rows(tags.assigned_tags(r.tag_refs, workdir)) == refs and applied == _logged(spark, workdir, r.tag_refs.schema)
+    # Another value for one column takes the place of the first, and nothing else changes.
+    one = requests.where("TAG_NAME = 'PII_TYPE'").limit(1).withColumn("TAG_VALUE", F.lit("OTHER"))
+    tags.assign_tags(one, r.tag_refs, defs, workdir)
+    changed = _rows(tags.assigned_tags(r.tag_refs, workdir))
+    assert _logged(spark, workdir, r.tag_refs.schema) == applied + 1 and len(changed) == len(refs)
+    assert len(set(refs) - set(changed)) == 1 == len(set(changed) - set(refs))
 
 
-def test_auto_classify_is_idempotent(spark, small_dir):
+def test_auto_classify_logs_changes_once(spark, small_dir, workdir):
     r = Relations(spark, small_dir)
-    args = ("CRM", "CORE", "PERSON_RECORDS", AS_OF)
-    rows, once = classify_tags.auto_classify(r.person_records, r.catalog_tables, r.tag_refs, *args)
-    once = spark.createDataFrame(once.collect(), once.schema)
-    _, twice = classify_tags.auto_classify(r.person_records, r.catalog_tables, once, *args)
-    assert _rows(once) == _rows(twice)
-    _, too_young = classify_tags.auto_classify(r.person_records, r.catalog_tables, r.tag_refs, *args[:3],
-                                               AS_OF, min_age_days=100_000)
-    assert _rows(too_young) == _rows(r.tag_refs)
+    data = {("CRM", "CORE", "PERSON_RECORDS"): r.person_records}
+    young = classify_tags.auto_classify_tables(data, r.catalog_tables, r.tag_refs, workdir, AS_OF, min_age_days=100_000)
+    assert young.count() == 0 and _rows(classify_tags.classified_tags(r.tag_refs, workdir)) == _rows(r.tag_refs)
+    rows = classify_tags.auto_classify_tables(data, r.catalog_tables, r.tag_refs, workdir, AS_OF)
+    once = classify_tags.classified_tags(r.tag_refs, workdir)
+    key = ("OBJECT_DATABASE", "OBJECT_SCHEMA", "OBJECT_NAME", "TAG_NAME")
+    new = {(*(x[k] for k in key), x["COLUMN_NAME"].upper()) for x in rows.collect()}
+    kept = [x for x in r.tag_refs.collect() if (*(x[k] for k in key), (x["COLUMN_NAME"] or "").upper()) not in new]
+    assert _rows(once) == _rows(spark.createDataFrame(kept, r.tag_refs.schema).unionByName(rows))
+    logged, state = _logged(spark, workdir, r.tag_refs.schema), _rows(once)
+    classify_tags.auto_classify_tables(data, r.catalog_tables, r.tag_refs, workdir, AS_OF)
+    assert logged == rows.count() == _logged(spark, workdir, r.tag_refs.schema) and _rows(classify_tags.classified_tags(r.tag_refs, workdir)) == state
+
+
+def test_overlay_merges_changes_and_keeps_rows_without_a_key(spark, workdir):
+    base = spark.createDataFrame([(1, "a"), (1, "b"), (2, "c"), (None, "d"), (None, "d")], "ID long, V string")
+    keys = [F.col("ID")]
+    want = {1: "a", 2: "c"}
+    for i in range(20):
+        new = {i % 3 + 1: f"v{i // 2}", 9: "same"}
+        want |= new
+        overlay.upsert(base, workdir, spark.createDataFrame([*new.items(), (None, "x")], base.schema), keys)
+        if i % 6 == 5:
+            rows = overlay.current(base, workdir, keys).collect()
+            assert sorted((r.ID or 0, r.V) for r in rows) == sorted([(0, "d"), (0, "d"), *want.items()])
+    assert len(journal._live(spark, workdir)) < 8
+
+
+def test_descriptions_are_logged_once(spark, small_dir, workdir):
+    once = jobs.apply_descriptions(spark, small_dir, workdir)
+    logged = _logged(spark, workdir, descriptions.DESCRIPTIONS)
+    missing = Relations(spark, small_dir).catalog_columns.where("DELETED is null and coalesce(COMMENT, '') = ''").count()
+    assert logged == missing > 0
+    assert _rows(jobs.apply_descriptions(spark, small_dir, workdir)) == _rows(once) and _logged(spark, workdir, descriptions.DESCRIPTIONS) == logged
 
 
 def test_apply_descriptions_documents_every_live_column(spark, small_dir):
@@ -149,9 +186,6 @@ def test_multi_table_forms_match_single_table(spark, small_dir):
     from govlens.operators import quality
     r = Relations(spark, small_dir)
     key = ("CRM", "CORE", "PERSON_RECORDS")
-    one_rows, _ = classify_tags.auto_classify(r.person_records, r.catalog_tables, r.tag_refs, *key, AS_OF)
-    many_rows, _ = classify_tags.auto_classify_tables({key: r.person_records}, r.catalog_tables, r.tag_refs, AS_OF)
-    assert _rows(one_rows) == _rows(many_rows)
     single = quality.run_attached_metrics(r.metric_refs, r.person_records, *key, AS_OF)
     many = quality.run_attached_metrics_tables(r.metric_refs, {key: r.person_records}, AS_OF)
     assert _rows(single) == _rows(many)
