@@ -530,6 +530,18 @@ def metric_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.metric_coverage(r.metric_refs, r.catalog_tables)
 
 
+def classify_new_files(spark: SparkSession, data_dir: str, store_path: str | None = None) -> DataFrame:
+    """The governed table's columns judged by their values; with the ``store_path`` of an earlier run, only new files are read."""
+    return classify.classify_new_files(spark, relation_path(data_dir, "person_records"), schemas.PERSON_RECORDS,
+                                       store_path or scratch_path(spark, "value_matches"))
+
+
+def scheduled_metrics(spark: SparkSession, data_dir: str, store_path: str | None = None) -> DataFrame:
+    """The governed table's attached metrics; with the ``store_path`` of an earlier run, only new files are read."""
+    return quality.scheduled_metrics(_r(spark, data_dir).metric_refs, relation_path(data_dir, "person_records"), schemas.PERSON_RECORDS,
+                                     store_path or scratch_path(spark, "column_stats"), *GOVERNED_TABLE, EXPORT_AS_OF)
+
+
 def run_attached_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every started metric attachment of the governed table, evaluated and appended."""
     r = _r(spark, data_dir)
