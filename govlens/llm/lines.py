@@ -17,9 +17,12 @@ WINDOW = 3
 LINE = r"[^\n.!?]++[\n.!?]*+\s*+|[\n.!?]++\s*+"
 #: Words of a window that may begin and end inside a line.
 RUN = 20
-#: One in so many words begins such a window. The word and the next one decide it, so that all copies of a
+#: One in so many words begins such a window. The word and the next three decide it, so that all copies of a
 #: passage have the same windows: about four in 50 words.
 APART = 8
+#: Where one word or two in turn are repeated, the words can't decide, and any alignment will do: a window begins at every
+#: so many places, an odd number so that both words get their turn.
+STEADY = 9
 WORD = r"\S++\s*+|\s++"
 
 
@@ -36,7 +39,9 @@ def _run_keys(text: Column) -> Column:
     marks = F.transform(split_words(text), lambda x: F.xxhash64(F.btrim(x, F.lit(" \t\r\n"))))
     return let(marks, lambda m: F.transform(
         F.slice(m, 1, F.greatest(F.size(m) - (RUN - 1), F.lit(0))),
-        lambda a, i: F.when(F.pmod(F.xxhash64(a, F.get(m, i + 1)), F.lit(APART)) == 0, F.xxhash64(F.slice(m, i + 1, RUN)))))
+        lambda a, i: F.when((F.pmod(F.xxhash64(a, F.get(m, i + 1), F.get(m, i + 2), F.get(m, i + 3)), F.lit(APART)) == 0)
+                            | ((i % STEADY == 0) & (a == F.get(m, i + 2)) & (F.get(m, i + 1) == F.get(m, i + 3))),
+                            F.xxhash64(F.slice(m, i + 1, RUN)))))
 
 
 def _window_keys(text: Column, min_chars: int) -> Column:
@@ -104,15 +109,20 @@ def _cut(rows: DataFrame, id_col: str, text_col: str, split: Callable[[Column],
                  F.when(F.col("ref") == F.col("first_ref"), F.greatest("pos", F.col("first_pos") + size))
                  .otherwise(F.col("pos")).alias("start")).alias("cut")))
     cuts = later.groupBy("ref").agg(F.array_sort(F.collect_set("cut")).alias("cuts"))
-    parts = F.when(F.col("cuts").isNotNull(), let(split(F.col(text_col)), lambda x: _kept(x, F.col("cuts"))))
+    parts = F.when(F.col("cuts").isNotNull(), let(split(F.col(text_col)), lambda x: _kept(x, F.col("cuts"), size)))
     return rows.withColumn("ref", ref).join(cuts, "ref", "left").select("row", parts.alias("parts"))
 
 
-def _kept(lines: Column, cuts: Column) -> Column:
-    """What lies between the merged cuts; they are sorted by their ends."""
+def _kept(lines: Column, cuts: Column, size: int) -> Column:
+    """What lies between the cuts; they are sorted by their ends and at most ``size`` long.
+
+    A cut may begin before earlier ones do, but only if it is one of the next ``size``.
+    """
+    def begins(j: Column) -> Column:
+        return F.array_min(F.transform(F.slice(cuts, j + 1, size), lambda cut: cut["start"]))
     gaps = F.transform(F.sequence(F.lit(0), F.size(cuts)), lambda j: let(
         F.coalesce(F.get(cuts, j - 1)["end"], F.lit(0)), lambda start: F.slice(
-            lines, start + 1, F.greatest(F.coalesce(F.get(cuts, j)["start"], F.size(lines)) - start, F.lit(0)))))
+            lines, start + 1, F.greatest(F.coalesce(begins(j), F.size(lines)) - start, F.lit(0)))))
     return let(F.flatten(gaps), lambda kept: F.struct(
         F.array_join(kept, "").alias("text"), (F.size(lines) - F.size(kept)).alias("removed"),
         F.size(kept).alias("kept")))

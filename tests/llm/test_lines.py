@@ -71,3 +71,19 @@ def test_passages_within_long_lines_and_lists(spark):
     assert len(got[2].text.split()) < 37 and got[2].kept_lines == 1
     assert got[4].text.startswith("Second list\n") and got[4].text.endswith("end")
     assert len(got[4].text.split()) < 33 and got[4].removed_lines > 30
+
+
+def test_few_different_lines_equal_the_plain_version(spark):
+    texts = [(1, "Z\nA\nA\nB\n"), (2, "A\nA\nA\nA\nB\n")]
+    rng = random.Random(6)
+    texts += [(d, "".join(rng.choice("ABCD") + "\n" for _ in range(rng.randint(3, 14)))) for d in range(3, 80)]
+    got = {r.doc_id: r.text for r in dedup_lines(spark.createDataFrame(texts, "doc_id long, text string"), min_chars=3).collect()}
+    assert got == plain(texts, 3)
+    assert got[2] == "A\nA\n"
+
+
+def test_passages_of_one_or_two_words(spark):
+    one, two, mixed = "and " * 60, "and then " * 30, " ".join(random.Random(1).choices(["or", "not"], k=60))
+    rows = [(1, f"Start {one}end"), (2, f"Another start of {one}and more"), (3, f"Start {two}end"), (4, f"Start a {two}more"), (5, f"x {mixed} y"), (6, f"here is {mixed} too")]
+    got = {r.doc_id: len(r.text.split()) for r in dedup_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert max(got[d] for d in (2, 4, 6)) < 32
