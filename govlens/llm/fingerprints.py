@@ -11,13 +11,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions.graph import stored
+from ..functions.ranking import grouped_row_number
 from .rows import let, row_ref
 
 SAMPLES = 32
 #: Characters of text that one task takes on.
 TASK_CHARS = 16_000_000
-#: Ranges of ids are counted out from a quantile summary of this many steps at most.
-MOST_RANGES = 20_000
+#: Consecutive documents that are put in order together: few, so that tasks get about equal numbers of parts.
+PART = 256
 
 _RANK_STEP = float(1 << 24)
 
@@ -60,33 +62,28 @@ def _weighted_words(text: Column) -> Column:
             F.get(h, i).alias("word"), F.ln((end - i).cast("double")).alias("log_n")))))
 
 
-def _ranges(docs: DataFrame, id_col: str, text_col: str) -> tuple[list, int]:
-    """Ids that part the documents into ranges of about equal number, and the number of tasks."""
-    size = docs.agg(F.coalesce(F.sum(F.octet_length(text_col).cast("double")), F.lit(0.0))).first()[0]
-    tasks = 1 + int(size // TASK_CHARS)
-    ranges = min(4 * tasks, MOST_RANGES)
-    bounds = docs.agg(F.percentile_approx(id_col, [i / ranges for i in range(1, ranges)] or [0.5], 10 * ranges)).first()[0]
-    return sorted(set(bounds or [])), tasks
-
-
 def _with_next(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """(part, place, own, id, text, next): each document and the text of the next in order of ids.
 
-    Documents are dealt out by ranges of ids. The first one of each range is also listed at the end of the
-    range before (``own`` false), so nothing has to be ordered in one task.
+    The documents are numbered by their ids and references alone, and dealt to parts of ``PART`` consecutive ones.
+    The first of each part is also listed at the end of the part before (``own`` false), so nothing has to be
+    ordered in one task.
     """
-    bounds, tasks = _ranges(docs, id_col, text_col)
-    part = F.size(F.filter(F.array(*map(F.lit, bounds)).cast("array<long>"), lambda x: x <= F.coalesce(F.col("id"), F.lit(-(1 << 63)))))
-    rows = docs.select(docs[id_col].cast("long").alias("id"), F.coalesce(docs[text_col], F.lit("")).alias("text"))
-    rows = rows.select(part.alias("part"), "id", row_ref(F.col("id"), F.col("text")).alias("ref"), "text")
-    heads = rows.groupBy("part").agg(F.min(F.struct("id", "ref", "text")).alias("head"))
-    order = heads.select("part", F.row_number().over(Window.orderBy("part")).alias("n"))  # one small row per range
-    before = order.select((F.col("n") + 1).alias("n"), F.col("part").alias("to")).union(
-        order.groupBy().agg(F.lit(1).alias("n"), F.max("part").alias("to")))
-    tails = (heads.join(order, "part").join(before, "n")
-             .select(F.col("to").alias("part"), "head.id", "head.ref", "head.text", F.lit(False).alias("own")))
-    dealt = rows.withColumn("own", F.lit(True)).unionByName(tails).repartition(tasks, "part")
-    line = Window.partitionBy("part").orderBy(F.desc("own"), "id", "ref")
+    text = F.coalesce(docs[text_col], F.lit(""))
+    rows = docs.select(docs[id_col].cast("long").alias("id"), text.alias("text"))
+    rows = rows.select("id", "text", row_ref(F.col("id"), F.col("text")).alias("ref"))
+    numbered = grouped_row_number(rows.select("id", "ref").distinct(), [], [F.col("id").asc_nulls_first(), F.col("ref")], "at")
+    numbers = stored(numbered.select(F.col("ref").alias("same"), (F.col("at") - 1).alias("at")), "fingerprint_order")
+    last = numbers.agg(F.coalesce(F.max("at"), F.lit(0))).first()[0]
+    tasks = 1 + int((rows.agg(F.sum(F.octet_length("text").cast("double"))).first()[0] or 0) // TASK_CHARS)
+
+    def part(at: Column) -> Column:
+        return F.floor(at / PART)
+    before = F.when(F.col("at") % PART == 0, part(F.when(F.col("at") == 0, F.lit(last)).otherwise(F.col("at") - 1)))
+    places = F.filter(F.array(F.struct(part(F.col("at")).alias("part"), F.lit(True).alias("own")), F.struct(before.alias("part"), F.lit(False).alias("own"))),
+                      lambda x: x["part"].isNotNull())
+    dealt = rows.join(numbers, F.col("ref") == F.col("same")).select("id", "text", "at", F.inline(places)).repartition(tasks, "part")
+    line = Window.partitionBy("part").orderBy(F.desc("own"), "at")
     return dealt.select("part", F.row_number().over(line).alias("place"), "own", "id", "text", F.coalesce(F.lead("text").over(line), F.lit("")).alias("next"))
 
 

@@ -14,6 +14,7 @@ def jaccard(a, b):
 
 def test_likeness_and_edits(spark, monkeypatch):
     monkeypatch.setattr(fingerprints, "TASK_CHARS", 9000)
+    monkeypatch.setattr(fingerprints, "PART", 7)
     rng = random.Random(2)
     vocab = [f"w{i}" for i in range(40)]
     texts = {7 * d + 1: " ".join(rng.choice(vocab[d % 9:d % 9 + 30]) for _ in range(rng.randint(1, 120))) for d in range(300)}
