@@ -7,6 +7,7 @@ most toxic window; windows overlap by half and cover the whole text.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,11 +19,15 @@ from .rows import packed
 
 #: Labelled documents that the model learns from, at most.
 SAMPLE = 4000
+LONGEST = 50_000
 #: A fifth of the documents (by the checksum of their id) is never learned from.
 FOLDS = 5
 WINDOW, STRIDE = 32, 16
 STATE = 8
 TURNS = 24
+#: Characters that are scored at once.
+SLICE = 1_000_000
+_GAP = re.compile(r"\s")
 _CELLS = 1 << 18
 _BATCH = 4096
 
@@ -187,19 +192,37 @@ class Model:
 
     def scores(self, texts: list[str | None]) -> np.ndarray:
         """For each text the chance that its most toxic window is toxic."""
-        out = np.zeros(len(texts))
-        at = 0
-        while at < len(texts):  # some texts at a time, to bound the memory
-            to, size = at, 0
-            while to < len(texts) and (to == at or size + len(texts[to] or "") < 1_000_000):
-                size += len(texts[to] or "")
-                to += 1
-            x, filled, owner = _windows([_inputs(t, self.odds) for t in texts[at:to]])
-            best = np.full(to - at, -np.inf)
-            np.maximum.at(best, owner, self._levels(x, filled))
-            out[at:to] = _sigmoid(best)
-            at = to
-        return out
+        best = np.full(len(texts), -np.inf)
+        held: list[tuple[int, str]] = []
+
+        def score() -> None:
+            x, filled, owner = _windows([_inputs(part, self.odds) for _, part in held])
+            np.maximum.at(best, np.array([i for i, _ in held])[owner], self._levels(x, filled))
+            held.clear()
+        size = 0
+        for i, text in enumerate(texts):  # some slices at a time, to bound the memory
+            for part in _slices(text or ""):
+                if held and size + len(part) > SLICE:
+                    score()
+                    size = 0
+                held.append((i, part))
+                size += len(part)
+        if held:
+            score()
+        return _sigmoid(best)
+
+
+def _slices(text: str, size: int | None = None) -> Iterator[str]:
+    """A text in slices that overlap by at least a window, so that each window of words lies whole in one of them."""
+    size, start = size or SLICE, 0
+    while len(text) - start > size:
+        gap = _GAP.search(text, start + size)
+        stop = gap.start() if gap else len(text)
+        yield text[start:stop]
+        if stop == len(text):
+            return
+        start += max(len(text[start:stop].rsplit(None, WINDOW)[0]), size // 2)
+    yield text[start:]
 
 
 def held_out(ids: DataFrame, id_col: str = "doc_id"):
@@ -208,17 +231,20 @@ def held_out(ids: DataFrame, id_col: str = "doc_id"):
 
 
 def fit(documents: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic") -> Model:
-    """A model of up to ``SAMPLE`` labelled documents outside the held-out fifth; rows without a label don't count."""
+    """A model of up to ``SAMPLE`` labelled documents outside the held-out fifth; rows without a label don't count.
+
+    Texts of over ``LONGEST`` characters aren't learned from, as all that are go through the driver.
+    """
     known = labels.where(labels[label_col].isin(0, 1) & labels[id_col].isNotNull() & ~held_out(labels, id_col))
     chosen = (known.select(labels[id_col].alias("id"), labels[label_col].cast("int").alias("toxic"))
               .orderBy(F.xxhash64("id"), "toxic").limit(SAMPLE))
-    rows = (documents.select(documents[id_col].alias("own_id"), documents[text_col].alias("text"))
+    rows = (documents.select(documents[id_col].alias("own_id"), documents[text_col].alias("text")).where(F.coalesce(F.length("text"), F.lit(0)) <= LONGEST)
             .join(F.broadcast(chosen), F.col("own_id") == F.col("id")).select("id", "text", "toxic").toArrow().sort_by("id"))
     return Model(rows["text"].to_pylist(), rows["toxic"].to_numpy().astype(np.int64))
 
 
 def toxicity(docs: DataFrame, model: Model, text_col: str = "text") -> DataFrame:
-    """``row`` (the other columns of ``docs``) and ``score`` from 0 to 1. Null and empty texts are scored as one blank word."""
+    """``row`` (the other columns of ``docs``) and ``score`` from 0 to 1. Null and empty texts are scored as one blank word; repeated rows each return."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield pa.record_batch([batch.column(0), pa.array(model.scores(batch.column(1).to_pylist()))], ["row", "score"])

@@ -56,3 +56,18 @@ def test_odd_rows(spark):
     none = spark.createDataFrame([], "doc_id long, toxic int")
     assert [0 <= r.score < 0.5 for r in toxicity.toxicity(docs, toxicity.fit(docs, none)).collect()] == [True] * 4
     assert toxicity.without_toxic(docs.limit(0), docs, none).count() == 0
+
+
+def test_long_texts_are_scored_in_slices(monkeypatch):
+    rows = invented(600, 6)
+    model = toxicity.Model([t for _, t, _ in rows], np.array([y for _, _, y in rows]))
+    clean = " ".join(t for _, t, y in rows if not y)
+    texts = [clean, clean[:9000] + " grobbels you zwicker grobbel " + clean[9000:], "x" * 5000, None, "", "grobbel zwicker"]
+    monkeypatch.setattr(toxicity, "SLICE", 2000)
+    scores = model.scores(texts)
+    assert scores[1] > 0.5 > scores[4] and abs(scores[1] - model.scores([texts[1][8000:10_000]])[0]) < 0.2
+    parts = list(toxicity._slices(clean))
+    assert max(map(len, parts)) < 2100 and "".join(parts[0]) == clean[:len(parts[0])] and parts[-1] == clean[-len(parts[-1]):]
+    for a, b in zip(parts, parts[1:], strict=False):
+        shared = next(n for n in range(len(b), 0, -1) if a.endswith(b[:n]))
+        assert len(b[:shared].split()) >= toxicity.WINDOW
