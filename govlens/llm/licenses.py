@@ -20,39 +20,46 @@ PHRASES = {
 }
 
 
-def _gnu(name: str, version: str, date: str) -> str:
-    """The one-line notices, the notice that the license itself proposes, and the start of its full text."""
+def _gnu(name: str, version: str) -> str:
+    """The one-line notices, and the notice that the license itself proposes, which its full text holds as well."""
     title = f"GNU {name} General Public License"
     return " || ".join((
         f"licensed under the {title} [[version]] [[v]] {version}",
         f"licensed under the {title} [[version]] v{version}",
         f"terms of the {title} as published by the Free Software Foundation, [[either]] version {version}",
         f"terms of the {title} [[version]] [[v]] {version}",
-        f"terms of the {title} [[version]] v{version}",
-        f"{title} Version {version}, {date} {{{{30}}}} Everyone is permitted to copy and distribute verbatim copies of this license document"))
-
-
-#: Notices and license texts by label. ``[[...]]`` may be missing; ``{{n}}`` stands for up to n words of any
+        f"terms of the {title} [[version]] v{version}"))
+
+
+_BSD_CLAUSES = """Redistribution and use in source and binary forms, with or without modification, are permitted provided
+    that the following conditions are met: {{1}} Redistributions of source code must retain the above copyright
+    notice, this list of conditions and the following disclaimer. {{1}} Redistributions in binary form must
+    reproduce the above copyright notice, this list of conditions and the following disclaimer in the
+    documentation and/or other materials provided with the distribution. """
+_BSD_NAMES = """{{1}} Neither the name of {{12}} nor the names of {{4}} contributors may be used to endorse or promote
+    products derived from this software without specific prior written permission."""
+_BSD_DISCLAIMER = """ THIS SOFTWARE IS PROVIDED BY {{12}} "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT
+    LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. IN NO
+    EVENT SHALL {{12}} BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES
+    (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR
+    BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT
+    (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE
+    POSSIBILITY OF SUCH DAMAGE."""
+
+#: Notices and complete license texts by label. ``[[...]]`` may be missing; ``{{n}}`` stands for up to n words of any
 #: kind; ``||`` parts alternatives. All other words must stand in the text exactly, in this order.
 TEMPLATES = {
-    "apache-2.0": """Licensed under the Apache License[[, Version]] 2.0 || Apache License Version 2.0, January 2004 {{8}}
-        Terms and conditions for use, reproduction, and distribution""",
-    "gpl-2.0": _gnu("", "2", "June 1991"),
-    "gpl-3.0": _gnu("", "3", "29 June 2007"),
-    "lgpl-2.0": _gnu("Library", "2", "June 1991"),
-    "lgpl-2.1": _gnu("Lesser", "2.1", "February 1999"),
-    "lgpl-3.0": _gnu("Lesser", "3", "29 June 2007"),
-    "agpl-3.0": _gnu("Affero", "3", "19 November 2007"),
+    "apache-2.0": "Licensed under the Apache License[[, Version]] 2.0",
+    "gpl-2.0": _gnu("", "2"),
+    "gpl-3.0": _gnu("", "3"),
+    "lgpl-2.0": _gnu("Library", "2"),
+    "lgpl-2.1": _gnu("Lesser", "2.1"),
+    "lgpl-3.0": _gnu("Lesser", "3"),
+    "agpl-3.0": _gnu("Affero", "3"),
     "mpl-2.0": """subject to the terms of the Mozilla Public License[[, version]] [[v.]] 2.0
-        || licensed under the Mozilla Public License[[, version]] [[v.]] 2.0
-        || Mozilla Public License Version 2.0 1. Definitions 1.1. Contributor means each individual or legal entity""",
-    "bsd": """Redistribution and use in source and binary forms, with or without modification, are permitted provided
-        that the following conditions are met: {{1}} Redistributions of source code must retain the above copyright
-        notice, this list of conditions and the following disclaimer. {{1}} Redistributions in binary form must
-        reproduce the above copyright notice, this list of conditions and the following disclaimer in the
-        documentation and/or other materials provided with the distribution""",
-    "bsd-3-clause": """Neither the name of {{12}} nor the names of {{4}} contributors may be used to endorse or promote
-        products derived from this software without specific prior written permission""",
+        || licensed under the Mozilla Public License[[, version]] [[v.]] 2.0""",
+    "bsd": _BSD_CLAUSES + f"[[{_BSD_NAMES}]]" + _BSD_DISCLAIMER,
+    "bsd-3-clause": _BSD_CLAUSES + _BSD_NAMES + _BSD_DISCLAIMER,
     "cc-by-4.0": "licensed under [[a]] [[the]] CC BY 4.0 || licensed under [[a]] [[the]] Creative Commons Attribution 4.0",
     "cc-by-nc-4.0": """licensed under [[a]] [[the]] CC BY-NC 4.0
         || licensed under [[a]] [[the]] Creative Commons Attribution-NonCommercial 4.0""",
@@ -64,10 +71,18 @@ TEMPLATES = {
         without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or
         sell copies of the {{2}}, and to permit persons to whom the {{2}} is furnished to do so, subject to
         the following conditions: The above copyright notice and this permission notice [[(including the next
-        paragraph)]] shall be included in all copies or substantial portions of the {{2}}""",
+        paragraph)]] shall be included in all copies or substantial portions of the {{2}}
+        THE {{2}} IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE
+        WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL {{12}} BE
+        LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM,
+        OUT OF OR IN CONNECTION WITH THE {{2}} OR THE USE OR OTHER DEALINGS IN THE {{2}}""",
     "isc-text": """Permission to use, copy, modify, [[and]] [[and/or]] distribute this software for any purpose with or
         without fee is hereby granted, provided that the above copyright notice and this permission notice
-        appear in all copies""",
+        appear in all copies. THE SOFTWARE IS PROVIDED "AS IS" AND {{12}} DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE
+        INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL {{12}} BE LIABLE FOR ANY SPECIAL,
+        DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS,
+        WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR
+        PERFORMANCE OF THIS SOFTWARE""",
 }
 
 _WORDS = bytes(c + 32 if 65 <= c <= 90 else c if c >= 128 or chr(c).isalnum() else 32 for c in range(256))
@@ -160,7 +175,7 @@ def license_mentions(docs: DataFrame, text_col: str = "text") -> DataFrame:
     ``row`` has the other columns of ``docs``. n_base counts the places of ``PHRASES``, first_word and last_word
     are the least and greatest of them (null without any), labels adds the accepted ``TEMPLATES``. The score is 0
     without a license, 0.5 if it is only mentioned, and rises to 1 with the share of mentions inside a full notice.
-    Null and empty texts have no words.
+    Null and empty texts have no words. Repeated rows each return.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -1,5 +1,7 @@
 """License phrases and notices."""
 
+import pytest
+
 from govlens.llm import licenses
 
 
@@ -21,27 +23,29 @@ def test_automaton_by_all_short_sequences():
             assert a.end(list(w), 0) == min(ends, default=None), w
 
 
-def test_full_text_with_other_names():
-    text = " ".join(licenses.TEMPLATES["mit-text"].replace("{{12}}", "this software").replace("{{2}}", "Work").replace("[[", "").replace("]]", "").split())
-    assert "mit-text" in licenses.scan("Copyright X. " + text)[5]
-    assert "mit-text" not in licenses.scan("Copyright X. " + text.replace("without restriction", "with restriction"))[5]
+def filled(label):
+    """A complete license text with names in place of the replaceable parts."""
+    text = licenses.TEMPLATES[label].replace("{{12}}", "this software").replace("{{4}}", "its").replace("{{2}}", "Work").replace("{{1}}", "*")
+    return " ".join(text.replace("[[", "").replace("]]", "").split())
+
+
+@pytest.mark.parametrize(("label", "last"), [("mit-text", "DEALINGS"), ("isc-text", "PERFORMANCE"), ("bsd", "ADVISED"), ("bsd-3-clause", "ADVISED")])
+def test_every_word_of_a_license_text_counts(label, last):
+    text = "Copyright X. " + filled(label) + " Signed Y."
+    assert label in licenses.scan(text)[5].split(",")
+    for word in ("notice", "FITNESS", last):
+        assert label not in licenses.scan(text.replace(word, "other"))[5].split(",")
+    assert text.count(last) == 1
 
 
 def test_usual_notices_and_texts():
     gnu = "you can redistribute it and/or modify it under the terms of the GNU {}General Public License as published by the Free Software Foundation, either version {} of the License, or"
-    verbatim = "Copyright (C) 2007 Free Software Foundation, Inc. <https://fsf.org/> Everyone is permitted to copy and distribute verbatim copies of this license document, but"
-    bsd = """Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following
-        conditions are met: 1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following
-        disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following
-        disclaimer in the documentation and/or other materials provided with the distribution."""
-    name = """ 3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived
-        from this software without specific prior written permission."""
     for text, labels in {
         gnu.format("", 3): "gpl,gpl-3.0", gnu.format("", 2): "gpl,gpl-2.0", gnu.format("Lesser ", 2.1): "lgpl-2.1", gnu.format("Affero ", 3): "agpl-3.0",
-        "GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007 " + verbatim: "gpl,gpl-3.0",
-        "GNU LESSER GENERAL PUBLIC LICENSE Version 3, 29 June 2007 " + verbatim: "lgpl-3.0",
-        "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/ TERMS AND CONDITIONS FOR USE, REPRODUCTION, AND DISTRIBUTION": "apache,apache-2.0",
-        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.": "mpl-2.0", bsd: "bsd", bsd + name: "bsd,bsd-3-clause",
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.": "mpl-2.0", filled("bsd"): "bsd,bsd-3-clause",
+        filled("bsd").replace("Neither the name of this software nor the names of its contributors may be used to endorse or promote products derived "
+                              "from this software without specific prior written permission.", "").replace("* THIS", "THIS"): "bsd",
+        'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file': "apache,apache-2.0",
     }.items():
         assert licenses.scan(text)[5] == labels, text
 
