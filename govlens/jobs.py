@@ -363,8 +363,10 @@ def remediation_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def remediation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fixes per priority for each plan."""
-    return remediation.remediation_summary(_plan(spark, data_dir))
+    """Fixes per priority for each plan; counting needs no ranking."""
+    r = _r(spark, data_dir)
+    return remediation.remediation_summary(
+        remediate.items_with_actions(r.catalog_tables, r.catalog_columns, r.policy_refs, r.user_grants))
 
 
 def apply_remediations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -792,7 +794,7 @@ def load_stream_monitor(spark: SparkSession, data_dir: str, work_dir: str | None
 
 
 def pii_exposure_by_role(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Roles that can read tables holding unmasked personal columns."""
+    """Roles that can read unmasked personal columns, by grants of their own or inherited ones, with the columns."""
     r = _r(spark, data_dir)
     exposed = pii.unmasked_pii(pii.pii_mask_status(pii.pii_columns(r.catalog_columns), r.policy_refs,
                                                    match="qualified"))

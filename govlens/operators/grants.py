@@ -185,33 +185,40 @@ def dormant_privileged_users(privileged: DataFrame, access_history: DataFrame,
 READ_PRIVILEGES = ["SELECT", "OWNERSHIP"]
 
 
-def pii_exposure_by_role(user_grants: DataFrame, role_grants: DataFrame, exposed: DataFrame,
-                         roles: Sequence[str] = PRIVILEGED_ROLES) -> DataFrame:
-    """Roles that can read tables holding unmasked personal columns, and who holds them.
+def pii_exposure_by_role(user_grants: DataFrame, role_grants: DataFrame, exposed: DataFrame) -> DataFrame:
+    """Roles that can read tables holding unmasked personal columns, and how many users hold them.
 
     ``exposed`` lists unmasked personal-data columns (TABLE_CATALOG,
-    TABLE_SCHEMA, TABLE_NAME, PII_CATEGORY). One row per (role, table) with a
-    live SELECT or OWNERSHIP grant: the unmasked columns and categories there,
-    and HOLDERS, the users who hold the role directly or through the
-    hierarchy. Exposure is reported per role, not per user, so the result
-    never multiplies users by tables; join to effective_role_grants for
-    names. Each side is aggregated to its key before the joins.
+    TABLE_SCHEMA, TABLE_NAME, COLUMN_NAME, PII_CATEGORY). One row per table and
+    role that has a live SELECT or OWNERSHIP grant on it or inherits one from
+    a role it holds: the PRIVILEGES, whether any is the role's own (DIRECT),
+    the unmasked columns and their categories, and HOLDERS, the users who hold
+    the role directly or through the hierarchy. Exposure is reported per role,
+    not per user, so the result never multiplies users by tables. Grants are
+    limited to exposed tables before they meet the roles that inherit them.
     """
     per_table = (exposed.groupBy("TABLE_CATALOG", "TABLE_SCHEMA", "TABLE_NAME")
                  .agg(F.count(F.lit(1)).alias("UNMASKED_PII_COLUMNS"),
+                      F.array_sort(F.collect_set("COLUMN_NAME")).alias("COLUMN_NAMES"),
                       F.array_sort(F.collect_set("PII_CATEGORY")).alias("PII_CATEGORIES")))
-    reads = (role_grants.filter(F.col("DELETED_ON").isNull() & F.col("GRANTED_ON").isin("TABLE", "VIEW")
-                                & F.col("PRIVILEGE").isin(READ_PRIVILEGES))
-             .select(F.col("GRANTEE_NAME").alias("ROLE_NAME"), "TABLE_CATALOG", "TABLE_SCHEMA",
-                     F.col("NAME").alias("TABLE_NAME"), "PRIVILEGE")
-             .groupBy("ROLE_NAME", "TABLE_CATALOG", "TABLE_SCHEMA", "TABLE_NAME")
-             .agg(F.array_sort(F.collect_set("PRIVILEGE")).alias("PRIVILEGES")))
-    holders = (effective_role_grants(user_grants, role_grants, roles)
-               .groupBy("ROLE_NAME").agg(F.count(F.lit(1)).alias("HOLDERS")))
-    return (reads.join(per_table, ["TABLE_CATALOG", "TABLE_SCHEMA", "TABLE_NAME"])
-            .join(holders, "ROLE_NAME", "left")
-            .select("ROLE_NAME", "TABLE_CATALOG", "TABLE_SCHEMA", "TABLE_NAME",
-                    F.array_join("PRIVILEGES", ",").alias("PRIVILEGES"), "UNMASKED_PII_COLUMNS",
+    live = role_grants.filter(F.col("DELETED_ON").isNull())
+    reads = (live.filter(F.col("GRANTED_ON").isin("TABLE", "VIEW") & F.col("PRIVILEGE").isin(READ_PRIVILEGES))
+             .select(F.col("GRANTEE_NAME").alias("_ROLE"), "TABLE_CATALOG", "TABLE_SCHEMA",
+                     F.col("NAME").alias("TABLE_NAME"), "PRIVILEGE").distinct())
+    direct = (user_grants.filter(F.col("DELETED_ON").isNull())
+              .select(F.col("GRANTEE_NAME").alias("USER_NAME"), "ROLE").distinct())
+    roles = direct.select("ROLE").union(live.select("GRANTEE_NAME")).distinct()
+    closure = role_closure(role_grants, roles).select(F.col("START").alias("ROLE_NAME"), F.col("NODE").alias("_ROLE"))
+    held = (direct.join(closure, F.col("ROLE") == F.col("ROLE_NAME")).select("USER_NAME", "_ROLE").distinct()
+            .groupBy(F.col("_ROLE").alias("ROLE_NAME")).agg(F.count(F.lit(1)).alias("HOLDERS")))
+    table = ["TABLE_CATALOG", "TABLE_SCHEMA", "TABLE_NAME"]
+    readable = (reads.join(per_table.select(*table), table, "left_semi").join(closure, "_ROLE")
+                .groupBy("ROLE_NAME", *table)
+                .agg(F.array_sort(F.collect_set("PRIVILEGE")).alias("PRIVILEGES"),
+                     F.bool_or(F.col("_ROLE") == F.col("ROLE_NAME")).alias("DIRECT")))
+    return (readable.join(per_table, table).join(held, "ROLE_NAME", "left")
+            .select("ROLE_NAME", *table, F.array_join("PRIVILEGES", ",").alias("PRIVILEGES"), "DIRECT",
+                    "UNMASKED_PII_COLUMNS", F.array_join("COLUMN_NAMES", ", ").alias("COLUMN_NAMES"),
                     F.array_join("PII_CATEGORIES", ", ").alias("PII_CATEGORIES"),
                     F.coalesce(F.col("HOLDERS"), F.lit(0)).cast("long").alias("HOLDERS")))
 
@@ -219,21 +226,29 @@ def pii_exposure_by_role(user_grants: DataFrame, role_grants: DataFrame, exposed
 def _exposure_by_role_sql() -> str:
     from .pii import PII_COLUMNS_SQL
     return f"""
-WITH pii AS ({PII_COLUMNS_SQL}),
+WITH RECURSIVE pii AS ({PII_COLUMNS_SQL}),
 exposed AS (SELECT * FROM pii WHERE NOT EXISTS (
     SELECT 1 FROM policy_refs p WHERE p.POLICY_KIND = 'MASKING_POLICY' AND p.REF_DATABASE_NAME = pii.TABLE_CATALOG
       AND p.REF_SCHEMA_NAME = pii.TABLE_SCHEMA AND p.REF_ENTITY_NAME = pii.TABLE_NAME
       AND upper(p.REF_COLUMN_NAME) = upper(pii.COLUMN_NAME))),
 per_table AS (SELECT TABLE_CATALOG, TABLE_SCHEMA, TABLE_NAME, count(*) AS UNMASKED_PII_COLUMNS,
+                     array_to_string(list_sort(list_distinct(list(COLUMN_NAME))), ', ') AS COLUMN_NAMES,
                      array_to_string(list_sort(list_distinct(list(PII_CATEGORY))), ', ') AS PII_CATEGORIES
               FROM exposed GROUP BY ALL),
-reads AS (SELECT GRANTEE_NAME AS ROLE_NAME, TABLE_CATALOG, TABLE_SCHEMA, NAME AS TABLE_NAME,
-                 array_to_string(list_sort(list_distinct(list(PRIVILEGE))), ',') AS PRIVILEGES
-          FROM role_grants WHERE DELETED_ON IS NULL AND GRANTED_ON IN ('TABLE', 'VIEW')
-            AND PRIVILEGE IN ('SELECT', 'OWNERSHIP') GROUP BY ALL),
-holders AS (SELECT ROLE_NAME, count(*) AS HOLDERS FROM ({EFFECTIVE_ROLE_GRANTS_SQL}) GROUP BY ROLE_NAME)
-SELECT r.ROLE_NAME, r.TABLE_CATALOG, r.TABLE_SCHEMA, r.TABLE_NAME, r.PRIVILEGES, t.UNMASKED_PII_COLUMNS,
-       t.PII_CATEGORIES, coalesce(h.HOLDERS, 0) AS HOLDERS
+closure(ROLE_NAME, HELD) AS (
+  SELECT r, r FROM (SELECT ROLE AS r FROM user_grants WHERE DELETED_ON IS NULL
+                    UNION SELECT GRANTEE_NAME FROM role_grants WHERE DELETED_ON IS NULL)
+  UNION SELECT c.ROLE_NAME, g.NAME FROM closure c JOIN role_grants g ON g.GRANTEE_NAME = c.HELD
+  WHERE g.DELETED_ON IS NULL AND g.GRANTED_ON = 'ROLE'),
+reads AS (SELECT c.ROLE_NAME, TABLE_CATALOG, TABLE_SCHEMA, NAME AS TABLE_NAME,
+                 array_to_string(list_sort(list_distinct(list(PRIVILEGE))), ',') AS PRIVILEGES,
+                 bool_or(c.ROLE_NAME = GRANTEE_NAME) AS DIRECT
+          FROM role_grants JOIN closure c ON c.HELD = GRANTEE_NAME
+          WHERE DELETED_ON IS NULL AND GRANTED_ON IN ('TABLE', 'VIEW') AND PRIVILEGE IN ('SELECT', 'OWNERSHIP') GROUP BY ALL),
+holders AS (SELECT c.HELD AS ROLE_NAME, count(DISTINCT GRANTEE_NAME) AS HOLDERS
+            FROM user_grants u JOIN closure c ON c.ROLE_NAME = u.ROLE WHERE DELETED_ON IS NULL GROUP BY c.HELD)
+SELECT r.ROLE_NAME, r.TABLE_CATALOG, r.TABLE_SCHEMA, r.TABLE_NAME, r.PRIVILEGES, r.DIRECT, t.UNMASKED_PII_COLUMNS,
+       t.COLUMN_NAMES, t.PII_CATEGORIES, coalesce(h.HOLDERS, 0) AS HOLDERS
 FROM reads r JOIN per_table t USING (TABLE_CATALOG, TABLE_SCHEMA, TABLE_NAME) LEFT JOIN holders h USING (ROLE_NAME)
 """
 
@@ -308,8 +323,10 @@ def access_recertification(role_grants: DataFrame, user_grants: DataFrame, table
     """Every read and write privilege on a live table, with its holders and their use of it in the window.
 
     The log is reduced to the latest use per user, table and kind (read or
-    write) before it meets any grant. A use counts for each privilege and
-    role that permits it.
+    write), then counted under every role that the user holds, before it
+    meets any grant. So a table with many users and many grants multiplies
+    neither by the other. A use counts for each privilege and role that
+    permits it.
     """
     live = tables.filter(F.col("DELETED").isNull()).select("TABLE_ID", "TABLE_CATALOG", "TABLE_SCHEMA", "TABLE_NAME")
     reviewed = cut_lineage(
@@ -328,10 +345,11 @@ def access_recertification(role_grants: DataFrame, user_grants: DataFrame, table
     each = F.inline(F.concat(uses("DIRECT_OBJECTS_ACCESSED", False), uses("OBJECTS_MODIFIED", True)))
     used = (window.select("USER_NAME", "QUERY_START_TIME", each).filter(F.col("TABLE_ID").isNotNull())
             .groupBy("USER_NAME", "TABLE_ID", "WRITES").agg(F.max("QUERY_START_TIME").alias("LAST_USED")))
-    key = ["TABLE_ID", "ROLE_NAME", "PRIVILEGE"]
-    active = (reviewed.select(*key, (F.col("PRIVILEGE") != "SELECT").alias("WRITES")).join(used, ["TABLE_ID", "WRITES"])
-              .join(held, ["USER_NAME", "ROLE_NAME"], "left_semi")
-              .groupBy(*key).agg(F.count(F.lit(1)).alias("ACTIVE_HOLDERS"), F.max("LAST_USED").alias("LAST_USED")))
+    granted = held.join(reviewed.select("ROLE_NAME").distinct(), "ROLE_NAME", "left_semi")
+    key = ["TABLE_ID", "ROLE_NAME", "WRITES"]
+    active = (used.join(granted, "USER_NAME").groupBy(*key)
+              .agg(F.count(F.lit(1)).alias("ACTIVE_HOLDERS"), F.max("LAST_USED").alias("LAST_USED")))
+    reviewed = reviewed.withColumn("WRITES", F.col("PRIVILEGE") != F.lit("SELECT"))
     holders = held.groupBy("ROLE_NAME").agg(F.count(F.lit(1)).alias("HOLDERS"))
     return (reviewed.join(holders, "ROLE_NAME", "left").join(active, key, "left")
             .select("TABLE_ID", "TABLE_CATALOG", "TABLE_SCHEMA", "TABLE_NAME", "ROLE_NAME", "PRIVILEGE",

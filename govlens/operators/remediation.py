@@ -115,9 +115,9 @@ def remediation_plan(items: DataFrame) -> DataFrame:
     return ranked.drop("_P", "_S")
 
 
-def remediation_summary(plan: DataFrame) -> DataFrame:
-    """Items per priority for each plan, zeros included."""
-    return plan.groupBy("DATABASE_NAME").agg(
+def remediation_summary(items: DataFrame) -> DataFrame:
+    """Items per priority for each plan, zeros included; they needn't be ranked."""
+    return items.groupBy("DATABASE_NAME").agg(
         *[F.count_if(F.col("PRIORITY") == F.lit(p)).alias(p) for p in PRIORITY_ORDER])
 
 

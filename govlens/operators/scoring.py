@@ -20,7 +20,6 @@ from ..functions.scope import (SCOPE_DB, SCOPE_SCHEMA, expand_scopes, outside_in
 from ..rules import (GRADE_BANDS, LOWEST_GRADE, LOWEST_PILLAR_STATUS, MAX_HEALTHY_ADMINS,
                      MAX_HEALTHY_PUBLIC_GRANTS, PILLAR_STATUS_BANDS, PRIVILEGED_ROLES)
 from ..functions.names import pii_category
-from ..schemas import POLICY_REFS as POLICY_REFS_SCHEMA
 from .catalog import documented, live
 from .grants import privileged_users, public_grants
 from .policies import policy_coverage
@@ -119,8 +118,10 @@ def pii_pillar_parts(columns: DataFrame, policy_refs: DataFrame, match: str = "n
 
 def doc_pillar_parts(columns: DataFrame) -> DataFrame:
     """Per scope: documented and total live columns (the sums over doc_coverage rows)."""
-    return column_pillar_parts(columns, columns.sparkSession.createDataFrame([], POLICY_REFS_SCHEMA)) \
-        .select(SCOPE_DB, SCOPE_SCHEMA, "DOC_D", "DOC_T")
+    rows = (live(columns).filter(outside_information_schema(F.col("TABLE_SCHEMA")) & F.col("TABLE_CATALOG").isNotNull())
+            .select("TABLE_CATALOG", "TABLE_SCHEMA", documented().alias("_DOC")))
+    return (expand_scopes(rows, "TABLE_CATALOG", "TABLE_SCHEMA").groupBy(SCOPE_DB, SCOPE_SCHEMA)
+            .agg(F.count_if("_DOC").alias("DOC_D"), F.count(F.lit(1)).alias("DOC_T")))
 
 
 def policy_pillar_parts(policy_refs: DataFrame) -> DataFrame:

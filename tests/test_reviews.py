@@ -122,3 +122,21 @@ def test_contacts_come_from_the_nearest_object(spark):
     assert {(r.TABLE_ID, r.PURPOSE): (r.CONTACT_NAME, r.EMAIL, r.SET_ON) for r in found.collect() if r.CONTACT_NAME} == {
         (1, "STEWARD"): ("NEXT", None, "TABLE"), (1, "SUPPORT"): ("DESK", None, "SCHEMA"), (2, "SUPPORT"): ("DESK", None, "DATABASE")}
     assert found.count() == 8
+
+
+def test_exposure_includes_inherited_access_and_names_columns(spark):
+    # Made-up grants: TOP holds MID, MID holds LOW, and only LOW was granted the table; OWNER owns it.
+    def grant(role, on, name, privilege, deleted=None):
+        area = (None, None) if on == "ROLE" else ("D", "S")
+        return (None, None, privilege, on, name, *area, "ROLE", role, False, None, deleted)
+    gone = datetime(2026, 1, 1)
+    roles = spark.createDataFrame(
+        [grant("TOP", "ROLE", "MID", "USAGE"), grant("MID", "ROLE", "LOW", "USAGE"), grant("OLD", "ROLE", "LOW", "USAGE", gone), grant("LOW", "TABLE", "T", "SELECT"),
+         grant("LOW", "TABLE", "T", "SELECT"), grant("OWNER", "TABLE", "T", "OWNERSHIP"), grant("TOP", "TABLE", "T", "OWNERSHIP"), grant("LOW", "TABLE", "CLEAN", "SELECT")],
+        schemas.ROLE_GRANTS)
+    users = spark.createDataFrame([(None, None, r, "USER", u, None) for u, r in (("ANN", "TOP"), ("BOB", "MID"), ("BOB", "LOW"), ("CY", "OLD"))], schemas.USER_GRANTS)
+    exposed = spark.createDataFrame([("D", "S", "T", "EMAIL", "Email"), ("D", "S", "T", "PHONE", "Phone")],
+                                    "TABLE_CATALOG string, TABLE_SCHEMA string, TABLE_NAME string, COLUMN_NAME string, PII_CATEGORY string")
+    got = {r.ROLE_NAME: (r.PRIVILEGES, r.DIRECT, r.COLUMN_NAMES, r.HOLDERS) for r in grants.pii_exposure_by_role(users, roles, exposed).collect()}
+    names = "EMAIL, PHONE"
+    assert got == {"TOP": ("OWNERSHIP,SELECT", True, names, 1), "MID": ("SELECT", False, names, 2), "LOW": ("SELECT", True, names, 2), "OWNER": ("OWNERSHIP", True, names, 0)}
