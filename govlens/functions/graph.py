@@ -24,15 +24,15 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+def stored(df: DataFrame, name: str, **options: str) -> DataFrame:
     """Write ``df`` to a new folder in the shared checkpoint storage and read it back.
 
     The result no longer depends on the jobs before it, so a lost executor repeats only the
     read. A join with it shuffles both sides anew, which lets adaptive execution split a key
-    that holds a large share of the rows.
+    that holds a large share of the rows. ``options`` are those of Spark's Parquet writer.
     """
     path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.options(**options).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
