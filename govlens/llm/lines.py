@@ -17,7 +17,7 @@ WINDOW = 3
 LINE = r"[^\n.!?]++[\n.!?]*+\s*+|[\n.!?]++\s*+"
 #: Words of a window that may begin and end inside a line.
 RUN = 20
-#: One in so many words begins such a window. The word and the next three decide it, so that all copies of a
+#: One in so many words begins such a window. The word and the next one decide it, so that all copies of a
 #: passage have the same windows: about four in 50 words.
 APART = 8
 #: Where one word or two in turn are repeated, the words can't decide, and any alignment will do: a window begins at every
@@ -39,7 +39,7 @@ def _run_keys(text: Column) -> Column:
     marks = F.transform(split_words(text), lambda x: F.xxhash64(F.btrim(x, F.lit(" \t\r\n"))))
     return let(marks, lambda m: F.transform(
         F.slice(m, 1, F.greatest(F.size(m) - (RUN - 1), F.lit(0))),
-        lambda a, i: F.when((F.pmod(F.xxhash64(a, F.get(m, i + 1), F.get(m, i + 2), F.get(m, i + 3)), F.lit(APART)) == 0)
+        lambda a, i: F.when((F.pmod(F.xxhash64(a, F.get(m, i + 1)), F.lit(APART)) == 0)
                             | ((i % STEADY == 0) & (a == F.get(m, i + 2)) & (F.get(m, i + 1) == F.get(m, i + 3))),
                             F.xxhash64(F.slice(m, i + 1, RUN)))))
 
@@ -77,7 +77,7 @@ def dedup_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     by_line = _cut(rows, f"row.doc.`{id_col}`", f"row.doc.`{text_col}`", split_lines, lambda text: _window_keys(text, min_chars), WINDOW)
     again = stored(by_line.select(F.struct(
         F.struct(*(changed(c, F.col("row.doc"), F.col("parts")).alias(c) for c in docs.columns)).alias("doc"),
-        F.col("parts.removed").alias("removed"), F.col("parts.kept").alias("kept")).alias("row")), "line_cuts")
+        F.col("parts.removed").alias("removed"), F.col("parts.kept").alias("kept")).alias("row")), "line_cuts", compression="zstd")
     found = _cut(again, f"row.doc.`{id_col}`", f"row.doc.`{text_col}`", split_words, _run_keys, RUN)
     # Before the second search, a text has as many lines as the first one removed and kept.
     lines = F.coalesce(F.col("row.removed") + F.col("row.kept"), F.size(split_lines(F.col("row.doc")[text_col])))
