@@ -5,6 +5,7 @@ from __future__ import annotations
 from datetime import datetime
 
 from govlens import schemas
+from govlens.functions.unions import disjoint_parts
 from govlens.operators import access, descriptions, grants, lineage, masking, stewardship, subjects
 
 from .builders import frame, role_grants, tables, user_grants
@@ -140,3 +141,22 @@ def test_exposure_includes_inherited_access_and_names_columns(spark):
     got = {r.ROLE_NAME: (r.PRIVILEGES, r.DIRECT, r.COLUMN_NAMES, r.HOLDERS) for r in grants.pii_exposure_by_role(users, roles, exposed).collect()}
     names = "EMAIL, PHONE"
     assert got == {"TOP": ("OWNERSHIP,SELECT", True, names, 1), "MID": ("SELECT", False, names, 2), "LOW": ("SELECT", True, names, 2), "OWNER": ("OWNERSHIP", True, names, 0)}
+
+
+def test_tables_of_a_powerful_role_are_listed_once_for_all_readers(spark, monkeypatch):
+    # Made-up grants: every user holds ALL, which reads 30 tables, and one role that reads one of these.
+    def read(role, table):
+        return {"GRANTEE_NAME": role, "GRANTED_ON": "TABLE", "PRIVILEGE": "SELECT", "TABLE_CATALOG": "DB", "TABLE_SCHEMA": "S", "NAME": table}
+    roles = role_grants(spark, [read("ALL", f"T{i}") for i in range(30)] + [read(f"R{i}", f"T{i}") for i in range(8)])
+    users = user_grants(spark, [{"GRANTEE_NAME": f"U{i}", "ROLE": role} for i in range(8) for role in ("ALL", f"R{i}")])
+    exposed = spark.createDataFrame([(2 * i + j, "DB", "S", f"T{i}", "EMAIL") for i in range(30) for j in range(2)],
+                                    "COLUMN_ID long, TABLE_CATALOG string, TABLE_SCHEMA string, TABLE_NAME string, PII_CATEGORY string")
+    listed = []
+
+    def split(members, sets):
+        parts, contents = disjoint_parts(members, sets)
+        listed.append(contents.count())
+        return parts, contents
+    monkeypatch.setattr(grants, "disjoint_parts", split)
+    assert _rows(grants.effective_pii_readers(users, roles, exposed)) == [(f"U{i}", "EMAIL", 60, 30) for i in range(8)]
+    assert listed == [30]
