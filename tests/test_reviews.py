@@ -4,6 +4,9 @@ from __future__ import annotations
 
 from datetime import datetime
 
+import pytest
+from pyspark.sql import functions as F
+
 from govlens import schemas
 from govlens.functions.unions import disjoint_parts
 from govlens.operators import access, descriptions, grants, lineage, masking, stewardship, subjects
@@ -160,3 +163,16 @@ def test_tables_of_a_powerful_role_are_listed_once_for_all_readers(spark, monkey
     monkeypatch.setattr(grants, "disjoint_parts", split)
     assert _rows(grants.effective_pii_readers(users, roles, exposed)) == [(f"U{i}", "EMAIL", 60, 30) for i in range(8)]
     assert listed == [30]
+
+
+@pytest.mark.parametrize("broadcast", [0, 1000])
+def test_each_task_expands_a_limited_number_of_roles(spark, monkeypatch, broadcast):
+    # Made-up grants: 40 users of a role that leads through ten others.
+    monkeypatch.setattr(grants, "ROLES_PER_TASK", 50)
+    monkeypatch.setattr(grants, "MAX_BROADCAST_ROLES", broadcast)
+    roles = role_grants(spark, [{"GRANTEE_NAME": f"R{i}", "GRANTED_ON": "ROLE", "PRIVILEGE": "USAGE", "NAME": f"R{i + 1}"} for i in range(10)])
+    users = user_grants(spark, [{"GRANTEE_NAME": f"U{i}", "ROLE": role} for i in range(40) for role in ("R0", "R5")])
+    found = grants.effective_role_grants(users, roles).withColumn("TASK", F.spark_partition_id()).collect()
+    assert {(r.USER_NAME, r.ROLE_NAME): r.DEPTH for r in found} == {(f"U{i}", f"R{k}"): k % 5 if k < 10 else 5 for i in range(40) for k in range(11)}
+    assert len({r.TASK for r in found}) > 5
+    assert len({(r.USER_NAME, r.TASK) for r in found}) == 40
