@@ -360,26 +360,31 @@ def propagate_sensitivity(edges: DataFrame, tag_refs: DataFrame) -> DataFrame:
 
     Levels flow along column lineage of any length. The walk carries a
     column's level, not its name, so it visits each column at most once per
-    level. OWN_LEVEL is null for untagged columns and for tags that name no
-    known level.
+    level. It takes numeric ids and only the tagged columns that have lineage.
+    OWN_LEVEL is null for untagged columns and for tags that name no known
+    level.
     """
     level = F.array_position(F.array(*map(F.lit, SENSITIVITY_VALUES)), F.upper(stripped("TAG_VALUE")))
     database, schema, name = SENSITIVITY_TAG
     parts = ("OBJECT_DATABASE", "OBJECT_SCHEMA", "OBJECT_NAME", "COLUMN_NAME")
-    own = cut_lineage(
+    tagged = (
         tag_refs.filter(F.col("OBJECT_DELETED").isNull() & (F.col("DOMAIN") == "COLUMN") & (F.col("TAG_DATABASE") == database)
                         & (F.col("TAG_SCHEMA") == schema) & (F.col("TAG_NAME") == name))
         .select(F.concat(*(x for p in parts for x in (F.lit("."), stripped(p)))).substr(F.lit(2), F.lit(1 << 30)).alias("NODE"),
                 level.alias("START"))
         .filter((F.col("START") > 0) & F.col("NODE").isNotNull()).groupBy("NODE").agg(F.max("START").alias("START")))
-    steps = (trimmed_edges(edges).filter((F.col("SOURCE_DOMAIN") == "COLUMN") & (F.col("TARGET_DOMAIN") == "COLUMN"))
+    steps = (trimmed_edges(edges.filter((F.col("SOURCE_DOMAIN") == "COLUMN") & (F.col("TARGET_DOMAIN") == "COLUMN")))
              .select(F.col("SOURCE_OBJECT_NAME").alias("SRC"), F.col("TARGET_OBJECT_NAME").alias("DST")))
-    found = reachable_pairs(own, steps).groupBy("NODE").agg(F.max("START").alias("INHERITED"))
+    nodes, id_of = node_ids(steps.select("SRC").union(steps.select("DST")))
+    own = stored(tagged.join(nodes, F.col("NODE") == F.col("NAME")).select(F.col("ID").alias("NODE"), "START"), "own_levels")
+    found = (reachable_pairs(own, steps.select(id_of("SRC").alias("SRC"), id_of("DST").alias("DST")))
+             .groupBy("NODE").agg(F.max("START").alias("INHERITED")))
 
     def named(rank: str) -> Column:
         return F.get(F.array(*map(F.lit, SENSITIVITY_VALUES)), (F.col(rank) - 1).cast("int"))
     return (found.join(own, "NODE", "left").filter(F.col("START").isNull() | (F.col("INHERITED") > F.col("START")))
-            .select(F.col("NODE").alias("COLUMN_FULL_NAME"), named("START").alias("OWN_LEVEL"),
+            .join(nodes, F.col("NODE") == F.col("ID"))
+            .select(F.col("NAME").alias("COLUMN_FULL_NAME"), named("START").alias("OWN_LEVEL"),
                     named("INHERITED").alias("INHERITED_LEVEL")))
 
 

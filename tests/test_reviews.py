@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from govlens import schemas
+from govlens.functions.graph import reachable_pairs
 from govlens.functions.unions import disjoint_parts
 from govlens.operators import access, descriptions, grants, lineage, masking, stewardship, subjects
 
@@ -176,3 +177,21 @@ def test_each_task_expands_a_limited_number_of_roles(spark, monkeypatch, broadca
     assert {(r.USER_NAME, r.ROLE_NAME): r.DEPTH for r in found} == {(f"U{i}", f"R{k}"): k % 5 if k < 10 else 5 for i in range(40) for k in range(11)}
     assert len({r.TASK for r in found}) > 5
     assert len({(r.USER_NAME, r.TASK) for r in found}) == 40
+
+
+def test_sensitivity_walks_start_at_columns_with_lineage(spark, monkeypatch):
+    refs = frame(spark, schemas.TAG_REFS, [
+        {"TAG_ID": 1, "OBJECT_ID": 1, "APPLY_METHOD": "MANUAL", "TAG_DATABASE": "GOVERNANCE_DB", "TAG_SCHEMA": "TAGS", "TAG_NAME": "SENSITIVITY",
+         "TAG_VALUE": "RESTRICTED", "DOMAIN": "COLUMN", "OBJECT_DATABASE": "D", "OBJECT_SCHEMA": "S", "OBJECT_NAME": "T", "COLUMN_NAME": f"C{i}"}
+        for i in range(20)])
+    edges = frame(spark, schemas.LINEAGE_EDGES, [
+        {"SOURCE_OBJECT_NAME": "D.S.T.C1", "TARGET_OBJECT_NAME": "D.S.T.X", "SOURCE_DOMAIN": "COLUMN", "TARGET_DOMAIN": "COLUMN",
+         "SOURCE_STATUS": "ACTIVE", "TARGET_STATUS": "ACTIVE", "LAST_SEEN": DAY}])
+    walked = []
+
+    def walk(starts, steps):
+        walked.append((starts.count(), dict(steps.dtypes)))
+        return reachable_pairs(starts, steps)
+    monkeypatch.setattr(lineage, "reachable_pairs", walk)
+    assert _rows(lineage.propagate_sensitivity(edges, refs)) == [("D.S.T.X", None, "RESTRICTED")]
+    assert walked == [(1, {"SRC": "bigint", "DST": "bigint"})]
